@@ -256,7 +256,7 @@ def drop_work_columns(df: DataFrame) -> DataFrame:
 
 def payload(df: DataFrame) -> Column:
     """The parsed message of an enriched frame, as a variant (null unless status is object)."""
-    return F.when(F.col("status") == jt.STATUS_OBJECT, F.try_variant_get(F.col("_wrapped"), "$[0]"))
+    return F.when(F.col("status") == jt.STATUS_OBJECT, F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
 
 
 def error_filter_keeps(message: Column) -> Column:

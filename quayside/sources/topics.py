@@ -47,19 +47,25 @@ def read_records(spark: SparkSession, path: str, topic: str | None = None) -> Da
     return df
 
 
-def distinct_records(df: DataFrame) -> DataFrame:
+def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (topic, partition, offset): rows at one position are copies of one record.
 
-    The shuffle is keyed by the full position, which is unique per record, so no
-    key can be hot however skewed the message keys are.
+    Copies are equal in every column, so a hash ``distinct`` over the columns a
+    job needs removes them: map-side partial aggregation drops copies read by
+    the same task before the shuffle, and the shuffle hashes whole rows, so no
+    key can be hot however skewed the message keys are. ``headers`` (an array)
+    is left out unless asked for.
     """
-    return df.dropDuplicates(POSITION)
+    if columns is None:
+        columns = [c for c in df.columns if c != "headers"]
+    return df.select(*columns).distinct()
 
 
 def distinct_records_in_stream(df: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Streaming form of ``distinct_records``: copies carry the same record time, so a watermark
     on it bounds the de-duplication state."""
-    return df.withWatermark("timestamp", delay).dropDuplicatesWithinWatermark(POSITION)
+    arrival = df.withColumn("_arrival", F.col("timestamp").cast("timestamp"))
+    return arrival.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(POSITION).drop("_arrival")
 
 
 def decoded(df: DataFrame) -> DataFrame:
