@@ -42,6 +42,17 @@ STATUS_MALFORMED = "malformed"
 STATUS_NULL = "null"
 
 
+def fenced(c: Column) -> Column:
+    """``c`` behind an optimizer fence: a cheap non-deterministic guard that is always true.
+
+    Filters on a fenced column stay where the column is computed. Without it
+    Catalyst pushes them below shuffles (for instance the record de-duplication)
+    and inlines the expression there, so a JSON parse would run twice, the first
+    time with only the scan's parallelism.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)
+
+
 def decode_utf8(value: Column) -> Column:
     """Bytes to text, each ill-formed UTF-8 sequence replaced by U+FFFD; null stays null."""
     return F.make_valid_utf8(value.cast("string"))
@@ -109,20 +120,42 @@ def number_is_canonical(token: Column) -> Column:
     return integer | fraction
 
 
+# Number spellings that may not be canonical: an exponent, a fraction ending in 0 (other than
+# ".0"), an integer -0, magnitudes below 1e-3, 17 or more digits, or 16 digits led by 4-9
+# (below that, a 16-digit decimal is the only shortest spelling of its double).
+SUSPECT_NUMBER = (
+    r"[eE]|\.[0-9]+0(?![0-9])|(?<![0-9])-0(?![.0-9])|(?<![0-9])0\.000|[0-9.]{18}"
+    r"|(?<![0-9.])-?[4-9][0-9.]{16}"
+)
+
+
 def numbers_are_canonical(structure: Column) -> Column:
-    return F.forall(number_tokens(structure), number_is_canonical)
+    """All number tokens are canonical; the per-token check runs only on texts with a suspect token."""
+    return ~structure.rlike(SUSPECT_NUMBER) | F.forall(number_tokens(structure), number_is_canonical)
 
 
 def has_noncanonical_escape(trimmed: Column) -> Column:
     return trimmed.rlike(NONCANONICAL_ESCAPE)
 
 
+def _count_chars(text: Column, chars: str) -> Column:
+    """How many characters of ``text`` are among ``chars`` (a character map, no regex)."""
+    return F.length(text) - F.length(F.translate(text, chars, ""))
+
+
 def canonical_size(trimmed: Column, structure: Column) -> Column:
     """Canonical length of a valid JSON text whose escapes and numbers are canonical."""
-    outside_space = F.regexp_count(structure, F.lit(r"[ \t\r\n]"))
-    separators = F.regexp_count(structure, F.lit(r"[,:]"))
-    beyond_ascii = F.regexp_count(trimmed, F.lit(r"[^\x{00}-\x{7E}]"))
-    supplementary = F.regexp_count(trimmed, F.lit(r"[\x{10000}-\x{10FFFF}]"))
+    outside_space = _count_chars(structure, JSON_SPACE)
+    separators = _count_chars(structure, ",:")
+    # Characters outside printable ASCII cost 6 (12 above U+FFFF); pure-ASCII texts, the
+    # common case, skip the regex scans and only count DEL.
+    ascii_only = F.octet_length(trimmed) == F.length(trimmed)
+    beyond_ascii = F.when(ascii_only, _count_chars(trimmed, "\x7f")).otherwise(
+        F.regexp_count(trimmed, F.lit(r"[^\x{00}-\x{7E}]"))
+    )
+    supplementary = F.when(ascii_only, F.lit(0)).otherwise(
+        F.regexp_count(trimmed, F.lit(r"[\x{10000}-\x{10FFFF}]"))
+    )
     return (
         F.length(trimmed).cast("long")
         - outside_space

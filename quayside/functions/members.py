@@ -18,7 +18,7 @@ def parse_object(text: Column) -> Column:
     trimmed = jt.strip_json_space(text)
     wrapped = jt.wrapped_variant(trimmed)
     ok = jt.is_single_value(trimmed, wrapped) & (F.substring(trimmed, 1, 1) == "{")
-    return F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant"))
+    return jt.fenced(F.when(ok, F.try_variant_get(wrapped, "$[0]", "variant")))
 
 
 def member(payload: Column, name: str) -> Column:

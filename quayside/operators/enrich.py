@@ -66,7 +66,7 @@ ERROR_DETAILS = {
 }
 
 # Columns enrich_records adds; callers drop or keep them as they need.
-WORK_COLUMNS = ("_trimmed", "_wrapped", "_structure", "_keys", "_exact", "_fast_size", "_exact_out")
+WORK_COLUMNS = ("_trimmed", "_wrapped", "_structure", "_keys", "_exact", "_has_id")
 
 
 def _lit(value) -> Column:
@@ -114,7 +114,8 @@ def enrich_records(
 
     df = records.withColumn("text", text).withColumn("_trimmed", jt.strip_json_space(F.col("text")))
     df = df.withColumn("_wrapped", jt.wrapped_variant(F.col("_trimmed")))
-    df = df.withColumn("status", jt.classify(F.col("text"), F.col("_trimmed"), F.col("_wrapped")))
+    # Status and the exact-path flag are fenced, so filters on them stay after the parse.
+    df = df.withColumn("status", jt.fenced(jt.classify(F.col("text"), F.col("_trimmed"), F.col("_wrapped"))))
 
     is_object = F.col("status") == jt.STATUS_OBJECT
     df = df.withColumn("_structure", F.when(is_object, jt.structure_text(F.col("_trimmed"))))
@@ -128,7 +129,7 @@ def enrich_records(
         | jt.has_noncanonical_escape(F.col("_trimmed"))
         | ~jt.numbers_are_canonical(F.col("_structure"))
     )
-    df = df.withColumn("_exact", is_object & needs_exact)
+    df = df.withColumn("_exact", jt.fenced(is_object & needs_exact))
     df = df.withColumn("_has_id", is_object & F.array_contains(keys, "message_id"))
 
     df = (
@@ -148,25 +149,40 @@ def enrich_records(
     )
     generated_id = clk.generated_message_id(F.col("processing_timestamp"))
 
-    extra_json = F.to_json(F.struct(*[c.alias(n) for n, c in extra.items()])) if extra else exact.null_text()
-    df = df.withColumn(
-        "_exact_out",
-        exact.enrich_exactly(
-            F.when(F.col("_exact"), F.col("_trimmed")),
+    metadata_members = [
+        F.col("processed_at"),
+        F.col("processing_timestamp"),
+        F.when(~F.col("_has_id"), generated_id).alias("message_id"),
+        F.col("source_topic"),
+        F.col("destination_topic"),
+        F.col("enrichment_version"),
+        F.col("enrichment_type"),
+        F.col("original_message_size"),
+        F.col("enriched_message_size"),
+        F.col("processing_node"),
+        *[c.alias(name) for name, c in extra.items()],
+    ]
+    error_record = F.to_json(
+        F.struct(
+            F.lit(ERROR_TEXT).alias("error"),
+            F.col("text").alias("original_message"),
+            F.col("error_details"),
             F.col("processed_at"),
             F.col("processing_timestamp"),
-            F.col("enrichment_version"),
-            F.col("enrichment_type"),
             F.col("source_topic"),
             F.col("destination_topic"),
-            F.col("processing_node"),
-            extra_json,
+            F.col("enrichment_version"),
+            F.col("enrichment_type"),
         ),
+        {"ignoreNullFields": "false"},
     )
+    error_details = F.when(~is_object, _error_details(F.col("status")))
 
-    fast_original = jt.canonical_size(F.col("_trimmed"), F.col("_structure"))
-    df = df.withColumn("_fast_size", F.when(is_object & ~F.col("_exact"), fast_original))
-    n = F.col("_fast_size")
+    # Most rows: sizes from the text, payload spliced with the metadata, all in the JVM.
+    fast = df.where(~F.col("_exact"))
+    n = jt.canonical_size(F.col("_trimmed"), F.col("_structure"))
+    fast = fast.withColumn("original_message_size", F.when(is_object, n))
+    n = F.col("original_message_size")
     added = (
         _member_cost("processed_at", F.length("processed_at") + 2)
         + _member_cost("processing_timestamp", _digits(F.col("processing_timestamp")))
@@ -180,67 +196,50 @@ def enrich_records(
         + _member_cost("original_message_size", _digits(n))
         - F.when(jt.is_empty_object(F.col("_structure")), F.lit(2)).otherwise(F.lit(0))
     )
-    df = (
-        df.withColumn(
-            "original_message_size",
-            F.when(F.col("_exact"), F.col("_exact_out.original_size")).otherwise(n),
-        )
-        .withColumn(
-            "enriched_message_size",
-            F.when(F.col("_exact"), F.col("_exact_out.enriched_size")).otherwise((n + added).cast("long")),
-        )
+    trimmed = F.col("_trimmed")
+    metadata = F.to_json(F.struct(*metadata_members))
+    spliced = F.concat(
+        F.substring(trimmed, F.lit(1), F.length(trimmed) - 1),
+        F.when(jt.is_empty_object(F.col("_structure")), F.lit("")).otherwise(F.lit(", ")),
+        F.substring(metadata, F.lit(2), F.lit(1 << 30)),
+    )
+    fast = (
+        fast.withColumn("enriched_message_size", F.when(is_object, (n + added).cast("long")))
         .withColumn(
             "message_id",
             F.when(~is_object, F.lit(None).cast("string"))
-            .when(F.col("_exact"), F.col("_exact_out.message_id"))
-            .when(F.col("_has_id"), F.get_json_object(F.col("_trimmed"), "$.message_id"))
+            .when(F.col("_has_id"), F.get_json_object(trimmed, "$.message_id"))
             .otherwise(generated_id),
         )
-        .withColumn("error_details", F.when(~is_object, _error_details(F.col("status"))))
+        .withColumn("error_details", error_details)
+        .withColumn("message", F.when(is_object, spliced).otherwise(error_record))
     )
 
-    metadata = F.to_json(
-        F.struct(
+    # The few rows whose own members must change: rewritten exactly in an Arrow-batched UDF.
+    extra_json = F.to_json(F.struct(*[c.alias(k) for k, c in extra.items()])) if extra else exact.null_text()
+    slow = df.where(F.col("_exact")).withColumn(
+        "_exact_out",
+        exact.enrich_exactly(
+            F.col("_trimmed"),
             F.col("processed_at"),
             F.col("processing_timestamp"),
-            F.when(~F.col("_has_id"), generated_id).alias("message_id"),
-            F.col("source_topic"),
-            F.col("destination_topic"),
             F.col("enrichment_version"),
             F.col("enrichment_type"),
-            F.col("original_message_size"),
-            F.col("enriched_message_size"),
-            F.col("processing_node"),
-            *[c.alias(name) for name, c in extra.items()],
-        )
-    )
-    trimmed = F.col("_trimmed")
-    spliced = F.concat(
-        F.substring(trimmed, F.lit(1), F.length(trimmed) - 1),
-        F.when(jt.is_empty_object(F.col("_structure")), F.lit("")).otherwise(F.lit(", ")),
-        F.substring(metadata, F.lit(2), F.lit(1 << 30)),
-    )
-    error_record = F.to_json(
-        F.struct(
-            F.lit(ERROR_TEXT).alias("error"),
-            F.col("text").alias("original_message"),
-            F.col("error_details"),
-            F.col("processed_at"),
-            F.col("processing_timestamp"),
             F.col("source_topic"),
             F.col("destination_topic"),
-            F.col("enrichment_version"),
-            F.col("enrichment_type"),
+            F.col("processing_node"),
+            extra_json,
         ),
-        {"ignoreNullFields": "false"},
     )
-    df = df.withColumn(
-        "message",
-        F.when(~is_object, error_record)
-        .when(F.col("_exact"), F.col("_exact_out.value"))
-        .otherwise(spliced),
+    slow = (
+        slow.withColumn("original_message_size", F.col("_exact_out.original_size"))
+        .withColumn("enriched_message_size", F.col("_exact_out.enriched_size"))
+        .withColumn("message_id", F.col("_exact_out.message_id"))
+        .withColumn("error_details", F.lit(None).cast("string"))
+        .withColumn("message", F.col("_exact_out.value"))
+        .drop("_exact_out")
     )
-    return df
+    return fast.unionByName(slow)
 
 
 def _error_details(status: Column) -> Column:
@@ -251,7 +250,7 @@ def _error_details(status: Column) -> Column:
 
 
 def drop_work_columns(df: DataFrame) -> DataFrame:
-    return df.drop(*WORK_COLUMNS, "_has_id")
+    return df.drop(*WORK_COLUMNS)
 
 
 def payload(df: DataFrame) -> Column:

@@ -58,7 +58,13 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
     """
     if columns is None:
         columns = [c for c in df.columns if c != "headers"]
-    return df.select(*columns).distinct()
+    spark = df.sparkSession
+    partitions = max(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
+    # An explicit count: the rows after this shuffle carry the per-record JSON work, which
+    # is CPU-bound, so they must not be coalesced by size into fewer tasks than cores.
+    return df.select(*columns).repartition(partitions, *POSITION).distinct()
 
 
 def distinct_records_in_stream(df: DataFrame, delay: str = "1 hour") -> DataFrame:
