@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 
 def json_string(s: Column) -> Column:
-    """A JSON string literal holding ``s`` (quotes and escapes as Spark's JSON writer makes them)."""
+    """A JSON string literal holding ``s`` (quotes and escapes as Spark's JSON writer makes them);
+    null when ``s`` is null."""
     arr = F.to_json(F.array(s))
-    return F.substring(arr, F.lit(2), F.length(arr) - 2)
+    return F.when(s.isNotNull(), F.substring(arr, F.lit(2), F.length(arr) - 2))
 
 
 def _let(value: Column, body) -> Column:
