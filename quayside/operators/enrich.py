@@ -112,14 +112,27 @@ def enrich_records(
     value_type = dict(records.dtypes)[value_col]
     text = jt.decode_utf8(raw) if value_type == "binary" else raw
 
-    df = records.withColumn("text", text).withColumn("_trimmed", jt.strip_json_space(F.col("text")))
-    df = df.withColumn("_wrapped", jt.wrapped_variant(F.col("_trimmed")))
+    # Each stage is one projection; later stages read the columns earlier ones computed.
+    df = records.withColumns({"text": text})
+    df = df.withColumns({"_trimmed": jt.strip_json_space(F.col("text"))})
+    df = df.withColumns({"_wrapped": jt.wrapped_variant(F.col("_trimmed"))})
     # Status and the exact-path flag are fenced, so filters on them stay after the parse.
-    df = df.withColumn("status", jt.fenced(jt.classify(F.col("text"), F.col("_trimmed"), F.col("_wrapped"))))
+    df = df.withColumns({"status": jt.fenced(jt.classify(F.col("text"), F.col("_trimmed"), F.col("_wrapped")))})
 
     is_object = F.col("status") == jt.STATUS_OBJECT
-    df = df.withColumn("_structure", F.when(is_object, jt.structure_text(F.col("_trimmed"))))
-    df = df.withColumn("_keys", F.when(is_object, F.json_object_keys(F.col("_trimmed"))))
+    df = df.withColumns(
+        {
+            "_structure": F.when(is_object, jt.structure_text(F.col("_trimmed"))),
+            "_keys": F.when(is_object, F.json_object_keys(F.col("_trimmed"))),
+            "processed_at": clk.processed_at(clock_col),
+            "processing_timestamp": clk.processing_timestamp(clock_col),
+            "source_topic": source,
+            "destination_topic": _lit(sink_topic),
+            "enrichment_version": F.when(is_object, version_col).otherwise(F.lit(ENRICHMENT_VERSION)),
+            "enrichment_type": F.when(is_object, F.lit(ENRICHMENT_TYPE)).otherwise(F.lit(ERROR_TYPE)),
+            "processing_node": F.when(is_object, node_col),
+        }
+    )
     keys = F.col("_keys")
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
     collides = F.arrays_overlap(keys, F.array(*[F.lit(n) for n in overwrite_names]))
@@ -129,23 +142,11 @@ def enrich_records(
         | jt.has_noncanonical_escape(F.col("_trimmed"))
         | ~jt.numbers_are_canonical(F.col("_structure"))
     )
-    df = df.withColumn("_exact", jt.fenced(is_object & needs_exact))
-    df = df.withColumn("_has_id", is_object & F.array_contains(keys, "message_id"))
-
-    df = (
-        df.withColumn("processed_at", clk.processed_at(clock_col))
-        .withColumn("processing_timestamp", clk.processing_timestamp(clock_col))
-        .withColumn("source_topic", source)
-        .withColumn("destination_topic", _lit(sink_topic))
-        .withColumn(
-            "enrichment_version",
-            F.when(is_object, version_col).otherwise(F.lit(ENRICHMENT_VERSION)),
-        )
-        .withColumn(
-            "enrichment_type",
-            F.when(is_object, F.lit(ENRICHMENT_TYPE)).otherwise(F.lit(ERROR_TYPE)),
-        )
-        .withColumn("processing_node", F.when(is_object, node_col))
+    df = df.withColumns(
+        {
+            "_exact": jt.fenced(is_object & needs_exact),
+            "_has_id": is_object & F.array_contains(keys, "message_id"),
+        }
     )
     generated_id = clk.generated_message_id(F.col("processing_timestamp"))
 
@@ -178,10 +179,33 @@ def enrich_records(
     )
     error_details = F.when(~is_object, _error_details(F.col("status")))
 
-    # Most rows: sizes from the text, payload spliced with the metadata, all in the JVM.
-    fast = df.where(~F.col("_exact"))
-    n = jt.canonical_size(F.col("_trimmed"), F.col("_structure"))
-    fast = fast.withColumn("original_message_size", F.when(is_object, n))
+    # Most rows: sizes from the text, payload spliced with the metadata, all in the JVM. The few
+    # rows whose own members must change are rewritten exactly by an Arrow-batched UDF, which
+    # receives nulls for every other row.
+    extra_json = F.to_json(F.struct(*[c.alias(k) for k, c in extra.items()])) if extra else exact.null_text()
+    df = df.withColumns(
+        {
+            "_exact_out": exact.enrich_exactly(
+                F.when(F.col("_exact"), F.col("_trimmed")),
+                F.col("processed_at"),
+                F.col("processing_timestamp"),
+                F.col("enrichment_version"),
+                F.col("enrichment_type"),
+                F.col("source_topic"),
+                F.col("destination_topic"),
+                F.col("processing_node"),
+                extra_json,
+            )
+        }
+    )
+    exact_row = F.col("_exact")
+    df = df.withColumns(
+        {
+            "original_message_size": F.when(exact_row, F.col("_exact_out.original_size")).when(
+                is_object, jt.canonical_size(F.col("_trimmed"), F.col("_structure"))
+            )
+        }
+    )
     n = F.col("original_message_size")
     added = (
         _member_cost("processed_at", F.length("processed_at") + 2)
@@ -197,49 +221,26 @@ def enrich_records(
         - F.when(jt.is_empty_object(F.col("_structure")), F.lit(2)).otherwise(F.lit(0))
     )
     trimmed = F.col("_trimmed")
+    df = df.withColumns(
+        {
+            "enriched_message_size": F.when(exact_row, F.col("_exact_out.enriched_size")).when(
+                is_object, (n + added).cast("long")
+            ),
+            "message_id": F.when(~is_object, F.lit(None).cast("string"))
+            .when(exact_row, F.col("_exact_out.message_id"))
+            .when(F.col("_has_id"), F.get_json_object(trimmed, "$.message_id"))
+            .otherwise(generated_id),
+            "error_details": error_details,
+        }
+    )
     metadata = F.to_json(F.struct(*metadata_members))
     spliced = F.concat(
         F.substring(trimmed, F.lit(1), F.length(trimmed) - 1),
         F.when(jt.is_empty_object(F.col("_structure")), F.lit("")).otherwise(F.lit(", ")),
         F.substring(metadata, F.lit(2), F.lit(1 << 30)),
     )
-    fast = (
-        fast.withColumn("enriched_message_size", F.when(is_object, (n + added).cast("long")))
-        .withColumn(
-            "message_id",
-            F.when(~is_object, F.lit(None).cast("string"))
-            .when(F.col("_has_id"), F.get_json_object(trimmed, "$.message_id"))
-            .otherwise(generated_id),
-        )
-        .withColumn("error_details", error_details)
-        .withColumn("message", F.when(is_object, spliced).otherwise(error_record))
-    )
-
-    # The few rows whose own members must change: rewritten exactly in an Arrow-batched UDF.
-    extra_json = F.to_json(F.struct(*[c.alias(k) for k, c in extra.items()])) if extra else exact.null_text()
-    slow = df.where(F.col("_exact")).withColumn(
-        "_exact_out",
-        exact.enrich_exactly(
-            F.col("_trimmed"),
-            F.col("processed_at"),
-            F.col("processing_timestamp"),
-            F.col("enrichment_version"),
-            F.col("enrichment_type"),
-            F.col("source_topic"),
-            F.col("destination_topic"),
-            F.col("processing_node"),
-            extra_json,
-        ),
-    )
-    slow = (
-        slow.withColumn("original_message_size", F.col("_exact_out.original_size"))
-        .withColumn("enriched_message_size", F.col("_exact_out.enriched_size"))
-        .withColumn("message_id", F.col("_exact_out.message_id"))
-        .withColumn("error_details", F.lit(None).cast("string"))
-        .withColumn("message", F.col("_exact_out.value"))
-        .drop("_exact_out")
-    )
-    return fast.unionByName(slow)
+    message = F.when(~is_object, error_record).when(exact_row, F.col("_exact_out.value")).otherwise(spliced)
+    return df.withColumns({"message": message}).drop("_exact_out")
 
 
 def _error_details(status: Column) -> Column:

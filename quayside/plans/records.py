@@ -77,24 +77,53 @@ def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def compact_topic_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest value per (topic, partition, key) as a compacted topic keeps it; tombstones delete."""
-    records = _records(spark, folder, ["topic", "partition", "offset", "key", "value", "timestamp"])
+COMPACTED_KEY = ["topic", "partition", "key"]
+
+
+def latest_per_key(records: DataFrame) -> DataFrame:
+    """The record with the largest offset per (topic, partition, key), tombstones included.
+
+    ``max_by`` combines map-side, so a hot key costs one row per task before the shuffle.
+    """
     latest = (
         records.where(F.col("key").isNotNull())
-        .groupBy("topic", "partition", "key")
+        .groupBy(*COMPACTED_KEY)
         .agg(F.max_by(F.struct("offset", "value", "timestamp"), F.col("offset")).alias("w"))
     )
-    return latest.where(F.col("w.value").isNotNull()).select(
-        "topic",
-        "partition",
-        "key",
+    return latest.select(
+        *COMPACTED_KEY,
         F.col("w.offset").alias("offset"),
         F.col("w.value").alias("value"),
         F.col("w.timestamp").alias("record_time"),
     )
 
 
+def compact_into(spark: SparkSession, table: str, records: DataFrame) -> DataFrame:
+    """Upsert the latest value per key into a compacted key-value store; a tombstone deletes its key."""
+    from quayside.plans import stores
+
+    path = stores.upsert(
+        spark,
+        table,
+        latest_per_key(records),
+        COMPACTED_KEY,
+        newest_first=[F.col("offset")],
+        deleted=F.col("value").isNull(),
+    )
+    return spark.read.parquet(path)
+
+
+def compact_topic_by_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest value per (topic, partition, key) as a compacted topic keeps it; tombstones delete."""
+    from quayside.session import run_folder
+
+    records = _records(spark, folder, ["topic", "partition", "offset", "key", "value", "timestamp"])
+    table = f"{run_folder(spark, 'compact_topic_by_key')}/compacted"
+    return compact_into(spark, table, records).select(
+        "topic", "partition", "key", "offset", "value", "record_time"
+    )
+
+
 def _current_commits(commits: DataFrame) -> DataFrame:
     """The current commit of each (group, topic, partition): latest commit_time, ties the larger offset."""
     return commits.groupBy("group_id", "topic", "partition").agg(
@@ -145,8 +174,9 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def commit_progress(spark: SparkSession, folder: str, group: str = "enrich-main") -> DataFrame:
-    """Offsets a group should commit after processing everything: last offset + 1 per partition."""
+def next_commits(spark: SparkSession, folder: str, group: str) -> DataFrame:
+    """Per partition present: the offset to commit after processing everything, and the group's
+    current commit (null when it has none)."""
     records = _records(spark, folder, ["topic", "partition", "offset"])
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     commits = tables.load(spark, folder, "committed_offsets").where(F.col("group_id") == group)
@@ -158,6 +188,24 @@ def commit_progress(spark: SparkSession, folder: str, group: str = "enrich-main"
     )
 
 
+def store_commits(spark: SparkSession, store: str, commits: DataFrame) -> str:
+    """Upsert commits into a group offset store keyed by (group_id, topic, partition)."""
+    from quayside.plans import stores
+
+    now = F.current_timestamp().cast("timestamp_ntz")
+    rows = commits.select("group_id", "topic", "partition", "committed_offset", now.alias("commit_time"))
+    return stores.upsert(spark, store, rows, ["group_id", "topic", "partition"])
+
+
+def commit_progress(spark: SparkSession, folder: str, group: str = "enrich-main") -> DataFrame:
+    """Offsets a group should commit after processing everything, stored in its offset store."""
+    from quayside.session import run_folder
+
+    commits = next_commits(spark, folder, group)
+    store_commits(spark, f"{run_folder(spark, 'commit_progress')}/offsets", commits)
+    return commits
+
+
 # ---------------------------------------------------------------- bytes and status
 
 

@@ -1,9 +1,135 @@
 """Reference SQL for reports whose result plain SQL can state, used to test the DataFrame versions.
 
 Each statement reads the tables as views named after them (``topic_records``,
-``committed_offsets``, ...) and returns the report's columns.
+``committed_offsets``, ...) and returns the report's columns. The dialect is
+DuckDB's; the statements favour clarity over speed.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+PROCESSING_TIME_PER_RECORD = """
+SELECT DISTINCT topic, partition, "offset",
+       strftime(timestamp, '%Y-%m-%dT%H:%M:%S')
+         || CASE WHEN epoch_us(timestamp) % 1000000 = 0 THEN ''
+                 ELSE '.' || lpad(CAST(epoch_us(timestamp) % 1000000 AS VARCHAR), 6, '0') END
+         AS processed_at,
+       epoch_us(timestamp) // 1000 AS processing_timestamp
+FROM topic_records
+"""
+
+RECORDS_AND_BYTES_PER_PARTITION_MINUTE = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", timestamp, key, value FROM topic_records)
+SELECT topic, partition, date_trunc('minute', timestamp) AS minute, count(*) AS records,
+       sum(coalesce(octet_length(value), 0)) AS value_bytes,
+       sum(coalesce(octet_length(key), 0)) AS key_bytes
+FROM r GROUP BY ALL
+"""
+
+MISSING_OFFSET_RUNS = """
+WITH o AS (SELECT DISTINCT topic, partition, "offset" FROM topic_records),
+l AS (SELECT topic, partition, "offset",
+             lag("offset") OVER (PARTITION BY topic, partition ORDER BY "offset") AS prev
+      FROM o)
+SELECT topic, partition, prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM l WHERE "offset" - prev > 1
+"""
+
+CURRENT_COMMITS = """
+SELECT group_id, topic, partition, committed_offset AS current_offset
+FROM (SELECT *, row_number() OVER (PARTITION BY group_id, topic, partition
+                                   ORDER BY commit_time DESC, committed_offset DESC) AS rn
+      FROM committed_offsets)
+WHERE rn = 1
+"""
+
+LAG_PER_GROUP_PARTITION = f"""
+WITH r AS (SELECT DISTINCT topic, partition, "offset" FROM topic_records),
+b AS (SELECT topic, partition, min("offset") AS first_offset, max("offset") + 1 AS log_end FROM r GROUP BY ALL),
+c AS ({CURRENT_COMMITS}),
+s AS (SELECT c.*, b.log_end,
+             coalesce(c.current_offset > b.log_end OR c.current_offset < b.first_offset, false) AS out_of_range
+      FROM c LEFT JOIN b USING (topic, partition))
+SELECT s.group_id, s.topic, s.partition, s.current_offset, s.log_end, s.out_of_range,
+       (SELECT count(*) FROM r WHERE r.topic = s.topic AND r.partition = s.partition
+          AND (s.out_of_range OR r."offset" >= s.current_offset)) AS lag
+FROM s
+"""
+
+NEXT_COMMITS_OF_MAIN_GROUP = f"""
+WITH r AS (SELECT topic, partition, max("offset") + 1 AS committed_offset FROM topic_records GROUP BY ALL),
+c AS ({CURRENT_COMMITS})
+SELECT 'enrich-main' AS group_id, r.topic, r.partition, r.committed_offset, c.current_offset AS previous_offset
+FROM r LEFT JOIN (SELECT * FROM c WHERE group_id = 'enrich-main') c USING (topic, partition)
+"""
+
+TOP_TEN_KEYS_PER_TOPIC = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", key FROM topic_records),
+t AS (SELECT topic, count(*) AS n FROM r GROUP BY topic),
+k AS (SELECT topic, key, count(*) AS records FROM r WHERE key IS NOT NULL GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY records DESC, key ASC) AS rank FROM k)
+SELECT ranked.topic, rank, key, records, records / n AS share
+FROM ranked JOIN t USING (topic) WHERE rank <= 10
+"""
+
+TWENTY_LARGEST_VALUES_PER_TOPIC = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", octet_length(value) AS value_bytes
+           FROM topic_records WHERE value IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY topic ORDER BY value_bytes DESC, partition, "offset") AS rank
+           FROM r)
+SELECT topic, rank, partition, "offset", value_bytes FROM ranked WHERE rank <= 20
+"""
+
+FIRST_DELIVERY_PER_SINK_MESSAGE = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", timestamp, value FROM sink_records),
+g AS (SELECT *, count(*) OVER (PARTITION BY topic, value) AS copies,
+             row_number() OVER (PARTITION BY topic, value ORDER BY partition, "offset") AS rn
+      FROM r)
+SELECT topic, partition, "offset", timestamp AS first_time, copies FROM g WHERE rn = 1
+"""
+
+RETRY_OF_PREVIOUS_RECORD = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", key, value FROM topic_records),
+l AS (SELECT *, lag(key) OVER w AS pk, lag(value) OVER w AS pv, lag("offset") OVER w AS po
+      FROM r WINDOW w AS (PARTITION BY topic, partition ORDER BY "offset"))
+SELECT topic, partition, "offset",
+       coalesce(po IS NOT NULL AND key IS NOT DISTINCT FROM pk AND value IS NOT DISTINCT FROM pv, false) AS is_retry
+FROM l
+"""
+
+LATEST_VALUE_PER_KEY = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", key, value, timestamp FROM topic_records WHERE key IS NOT NULL),
+w AS (SELECT *, row_number() OVER (PARTITION BY topic, partition, key ORDER BY "offset" DESC) AS rn FROM r)
+SELECT topic, partition, key, "offset", value, timestamp AS record_time FROM w WHERE rn = 1 AND value IS NOT NULL
+"""
+
+PURCHASES_PER_DAY = """
+WITH a AS (SELECT DISTINCT ON (action_id) * FROM user_actions)
+SELECT CAST(make_timestamp(CAST(round(ts * 1000000) AS BIGINT)) AS DATE) AS day,
+       count(*) AS purchases, sum(amount) AS amount, count(DISTINCT user_id) AS buyers
+FROM a WHERE lower(trim(action)) = 'purchase' GROUP BY ALL
+"""
+
+SESSIONS_PER_USER = """
+WITH a AS (SELECT DISTINCT ON (action_id) * FROM user_actions WHERE user_id IS NOT NULL),
+g AS (SELECT *, CASE WHEN ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800 THEN 1 ELSE 0 END AS brk
+      FROM a),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS actions,
+       count(*) FILTER (WHERE lower(trim(action)) = 'purchase') AS purchases
+FROM s GROUP BY user_id, sid
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "processing_time": PROCESSING_TIME_PER_RECORD,
+    "partition_throughput": RECORDS_AND_BYTES_PER_PARTITION_MINUTE,
+    "offset_gaps": MISSING_OFFSET_RUNS,
+    "consumer_lag": LAG_PER_GROUP_PARTITION,
+    "commit_progress": NEXT_COMMITS_OF_MAIN_GROUP,
+    "hot_keys_top": TOP_TEN_KEYS_PER_TOPIC,
+    "largest_messages": TWENTY_LARGEST_VALUES_PER_TOPIC,
+    "dedupe_sink_redeliveries": FIRST_DELIVERY_PER_SINK_MESSAGE,
+    "dedupe_producer_retries": RETRY_OF_PREVIOUS_RECORD,
+    "compact_topic_by_key": LATEST_VALUE_PER_KEY,
+    "purchase_totals_daily": PURCHASES_PER_DAY,
+    "user_sessions": SESSIONS_PER_USER,
+}

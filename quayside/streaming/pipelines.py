@@ -27,6 +27,7 @@ from quayside.session import configure, run_folder
 from quayside.sources import topics
 
 TOPIC_DUMP = "topic_records.parquet"
+COUNTERS = "enrichment_counters"
 
 
 @dataclass
@@ -53,6 +54,14 @@ def enrichment_outputs(records: DataFrame, settings: EnrichmentSettings) -> Data
         version=settings.version,
         extra_fields=settings.extra_fields,
     )
+    is_object = F.col("status") == jt.STATUS_OBJECT
+    df = df.observe(
+        COUNTERS,
+        F.count(F.lit(1)).alias("received"),
+        F.count_if(is_object).alias("enriched"),
+        F.count_if(~is_object).alias("error_records"),
+        F.count_if(~en.error_filter_keeps(F.col("message"))).alias("filtered_out"),
+    )
     if settings.drop_errors:
         df = df.where(en.error_filter_keeps(F.col("message")))
     if settings.objects_only:
@@ -102,6 +111,22 @@ def _ordered_batch_writer(settings: EnrichmentSettings, sink_folder: str):
     return write
 
 
+def stream_counters(query: StreamingQuery) -> dict[str, int]:
+    """Records received, enriched, turned into error records and removed by the textual filter,
+    summed over the query's recent micro-batches (the ``enrichment_counters`` observed metrics)."""
+    totals = {"received": 0, "enriched": 0, "error_records": 0, "filtered_out": 0}
+    for progress in query.recentProgress:
+        observed = progress["observedMetrics"] or {}
+        metrics = observed.get(COUNTERS)
+        if metrics is None:
+            continue
+        values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
+        for name in totals:
+            if values.get(name) is not None:
+                totals[name] += int(values[name])
+    return totals
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an availableNow query to drain its input, surfacing any failure."""
     query.awaitTermination()

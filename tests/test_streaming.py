@@ -102,3 +102,12 @@ def test_filters_and_parallel_order(spark, scratch):
         for p in {r.source_partition for r in part}:
             offsets = [r.source_offset for r in part if r.source_partition == p]
             assert offsets == sorted(offsets)
+
+
+def test_counters_are_metrics_of_the_running_stream(spark, scratch):
+    topic_dir = os.path.join(scratch, "topic")
+    texts = ['{"action":"error"}', '{"ok":1}', "[1]", None, "nope"]
+    _land(spark, topic_dir, [_row("a", 0, o, t, o) for o, t in enumerate(texts)])
+    records = topics.read_topic_stream(spark, topic_dir, topic="a")
+    query = sp.run_to_end(sp.start_enrichment(records, sp.EnrichmentSettings(source_topic="a"), f"{scratch}/sink", f"{scratch}/ckpt"))
+    assert sp.stream_counters(query) == {"received": 5, "enriched": 2, "error_records": 3, "filtered_out": 4}
