@@ -47,9 +47,10 @@ def read_enriched_topic(spark: SparkSession, folder: str) -> DataFrame:
     df = sink_messages(spark, folder, ["topic", "partition", "offset", "value"])
     p, t = F.col("payload"), F.col("text")
     etype = _enrichment_type(p)
+    type_kind = m.kind(m.member(p, "enrichment_type"))
     kind = (
-        F.when(p.isNull() | etype.isNull(), F.lit("other"))
-        .when(etype == en.ERROR_TYPE, F.lit("error"))
+        F.when(p.isNull() | type_kind.isNull() | (type_kind == "null"), F.lit("other"))
+        .when(F.coalesce(etype == en.ERROR_TYPE, F.lit(False)), F.lit("error"))
         .otherwise(F.lit("enriched"))
     )
     return df.select(
