@@ -51,7 +51,7 @@ def topic_source(spark: SparkSession, folder: str, topic: str | None = None) ->
     records = tables.load(spark, folder, "topic_records")
     if topic is not None:
         records = records.where(F.col("topic") == topic)
-    return topics.topic_source(topics.distinct_records(records))
+    return topics.topic_source(topics.distinct_records(records, topics.ENRICH_COLUMNS))
 
 
 def dedupe_producer_retries(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,6 +37,8 @@ RECORD_SCHEMA = T.StructType(
     ]
 )
 POSITION = ["topic", "partition", "offset"]
+# What enrichment reads of a record: its position, value bytes and record time.
+ENRICH_COLUMNS = ["topic", "partition", "offset", "timestamp", "value"]
 
 
 def read_records(spark: SparkSession, path: str, topic: str | None = None) -> DataFrame:
