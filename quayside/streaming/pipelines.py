@@ -235,3 +235,56 @@ def drain_topic(
     if largest > cap:
         raise RuntimeError(f"a round read {largest} records, more than the cap of {cap}")
     return sink_contents(spark, sink_folder)
+
+
+def pipeline_counters(
+    spark: SparkSession, folder: str, sink_topic: str = en.DEFAULT_SINK_TOPIC, topic_limit: int = 10_000
+) -> DataFrame:
+    """Per source topic: received, enriched, error records and filtered out, read from the
+    observed metrics of one enrichment stream over every topic.
+
+    The topic names (a short list, checked against ``topic_limit``) are read first so
+    that each topic gets its own conditional counters in the stream's observed metrics.
+    """
+    configure(spark)
+    names = [
+        r["topic"]
+        for r in spark.read.parquet(f"{folder}/{TOPIC_DUMP}").select("topic").distinct().limit(topic_limit + 1).collect()
+    ]
+    if len(names) > topic_limit:
+        raise ValueError("too many topics for per-topic stream metrics")
+    base = run_folder(spark, "pipeline_counters")
+    records = topics.distinct_records_in_stream(topic_dump_stream(spark, folder, None))
+    outputs = en.enrich_records(records, sink_topic=sink_topic)
+    is_object = F.col("status") == jt.STATUS_OBJECT
+    dropped = ~en.error_filter_keeps(F.col("message"))
+    metrics = []
+    for i, name in enumerate(names):
+        mine = F.col("topic") == name
+        metrics += [
+            F.count_if(mine).alias(f"received_{i}"),
+            F.count_if(mine & is_object).alias(f"enriched_{i}"),
+            F.count_if(mine & ~is_object).alias(f"error_records_{i}"),
+            F.count_if(mine & dropped).alias(f"filtered_out_{i}"),
+        ]
+    observed = outputs.observe("per_topic", *metrics)
+    query = run_to_end(
+        topics.as_sink_records(observed, sink_topic)
+        .writeStream.format("parquet")
+        .option("path", f"{base}/sink")
+        .option("checkpointLocation", f"{base}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    totals = {name: [0, 0, 0, 0] for name in names}
+    for progress in query.recentProgress:
+        values = (progress["observedMetrics"] or {}).get("per_topic")
+        if values is None:
+            continue
+        values = values.asDict() if hasattr(values, "asDict") else dict(values)
+        for i, name in enumerate(names):
+            for j, field in enumerate(("received", "enriched", "error_records", "filtered_out")):
+                totals[name][j] += int(values.get(f"{field}_{i}") or 0)
+    rows = [(name, *counts) for name, counts in totals.items()]
+    schema = "topic string, received long, enriched long, error_records long, filtered_out long"
+    return spark.createDataFrame(rows, schema)

@@ -31,6 +31,7 @@ OBJECTS = [
     ('{"user_id": "789", "action": "logout", "session_duration": 3600, "timestamp": 1700000000.5}', 91, 365, True),
 ]
 
+# Broken messages below are made up for the test.
 OTHERS = [
     ("", "malformed"),
     ('{"a":', "malformed"),
@@ -114,6 +115,7 @@ def test_extra_fields_come_last_and_do_not_count_in_sizes(spark):
 
 
 def test_invalid_utf8_is_replaced_before_parsing(spark):
+    # Deliberately corrupted bytes, made up for the test.
     rows = [(0, b'{"a":"x\xffy"}', "topic-a", CLOCK)]
     df = spark.createDataFrame(rows, "offset long, value binary, topic string, timestamp timestamp_ntz")
     row = en.enrich_records(df).first()

@@ -100,6 +100,7 @@ def test_compaction_hot_keys_and_largest(spark, tmp_path):
 
 
 def test_invalid_utf8_first_bad_byte(spark, tmp_path):
+    # Deliberately corrupted byte strings, made up for the test.
     values = [b"ok", b"a\xffb", b"\xe2\x82", b"ab\xc0\xaf", b"\xed\xa0\x80x", "é".encode() + b"\xf5"]
     rows = [(None, v, "t", 0, i, T0, 0, None) for i, v in enumerate(values)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(str(tmp_path / "topic_records.parquet"))

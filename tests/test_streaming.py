@@ -111,3 +111,11 @@ def test_counters_are_metrics_of_the_running_stream(spark, scratch):
     records = topics.read_topic_stream(spark, topic_dir, topic="a")
     query = sp.run_to_end(sp.start_enrichment(records, sp.EnrichmentSettings(source_topic="a"), f"{scratch}/sink", f"{scratch}/ckpt"))
     assert sp.stream_counters(query) == {"received": 5, "enriched": 2, "error_records": 3, "filtered_out": 4}
+
+
+def test_pipeline_counters_match_the_batch_counters(spark, sf001):
+    from quayside.plans import enrichment
+
+    streamed = {r.topic: tuple(r)[1:] for r in sp.pipeline_counters(spark, sf001).collect()}
+    batch = {r.topic: tuple(r)[1:] for r in enrichment.enrichment_counters(spark, sf001).collect()}
+    assert streamed == batch
