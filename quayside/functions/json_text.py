@@ -134,6 +134,20 @@ def numbers_are_canonical(structure: Column) -> Column:
     return ~structure.rlike(SUSPECT_NUMBER) | F.forall(number_tokens(structure), number_is_canonical)
 
 
+def has_nested_repeated_key(structure: Column, wrapped: Column) -> Column:
+    """True when some nested object repeats a key (top-level repeats are found from the key list).
+
+    Every member of the text has one ':' outside strings; the parsed variant keeps one
+    member per key, and in its compact JSON each member name is a '"' followed by ':'
+    (a '"' inside a string is always escaped). Fewer members after parsing means a
+    repeated key. Only texts with a nested object pay for the re-serialisation.
+    """
+    nested = _count_chars(structure, "{") > 1
+    written = _count_chars(structure, ":")
+    parsed = F.regexp_count(F.to_json(F.try_variant_get(wrapped, "$[0]", "variant")), F.lit(r'(?<!\\)":'))
+    return nested & (parsed < written)
+
+
 def has_noncanonical_escape(trimmed: Column) -> Column:
     return trimmed.rlike(NONCANONICAL_ESCAPE)
 

@@ -139,6 +139,7 @@ def enrich_records(
     needs_exact = (
         repeated
         | collides
+        | jt.has_nested_repeated_key(F.col("_structure"), F.col("_wrapped"))
         | jt.has_noncanonical_escape(F.col("_trimmed"))
         | ~jt.numbers_are_canonical(F.col("_structure"))
     )

@@ -8,8 +8,6 @@ reports rank inside hash buckets first, so no topic's keys meet in one task.
 
 from __future__ import annotations
 
-import json
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +15,6 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from quayside.functions import json_text as jt
-from quayside.operators import enrich as en
 from quayside.operators.sequence import with_previous
 from quayside.sources import tables, topics
 

@@ -19,18 +19,6 @@ from quayside.functions import members as m
 from quayside.operators import enrich as en
 from quayside.sources import tables, topics
 
-LONG_FIELDS = ("processing_timestamp", "original_message_size", "enriched_message_size")
-STRING_FIELDS = (
-    "processed_at",
-    "source_topic",
-    "destination_topic",
-    "enrichment_version",
-    "enrichment_type",
-    "processing_node",
-    "error_details",
-)
-
-
 def sink_messages(spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
     """Sink records, one per position, with ``text`` and ``payload`` (variant; null unless an object)."""
     records = topics.distinct_records(tables.load(spark, folder, "sink_records"), columns)

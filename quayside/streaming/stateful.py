@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json_text as jt
 from quayside.functions import members as m
-from quayside.operators import enrich as en
 from quayside.session import configure, run_folder
 from quayside.sources import tables, topics
 from quayside.streaming import pipelines as sp

@@ -93,6 +93,7 @@ def test_collisions_overwrite_in_place_and_keep_ids(spark):
         '{"a":1,"a":2,"b":3}',
         '{"x":"\\u0041\\/"}',
         '{"n":1.50,"m":1e3,"k":-0}',
+        '{"a":{"b":1,"c":[{"d":1,"d":2}],"b":2},"e":"x\\\\"}',
     ]
     df = en.enrich_records(_frame(spark, texts), sink_topic="topic-z", node="n1")
     rows = {r.offset: r for r in df.collect()}

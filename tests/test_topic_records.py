@@ -3,7 +3,6 @@
 import json
 
 import model
-from pyspark.sql import functions as F
 
 from quayside.operators import enrich as en
 from quayside.sources import tables, topics
