@@ -92,6 +92,7 @@ def enrich_records(
     version: str | Column = ENRICHMENT_VERSION,
     extra_fields: Mapping[str, Column] | None = None,
     value_col: str = "value",
+    id_with_position: bool = False,
 ) -> DataFrame:
     """Classify and enrich every record; adds ``text``, ``status``, the metadata columns and ``message``.
 
@@ -99,7 +100,8 @@ def enrich_records(
     explicitly, ``topic`` (the source topic) and ``timestamp`` (the clock).
     ``extra_fields`` are appended to enriched messages after processing_node;
     they do not count in the sizes. Null rows of ``node`` or ``version`` fall back
-    to the defaults.
+    to the defaults. Generated ids are ``msg_<milliseconds>``, which repeat within a
+    millisecond; ``id_with_position`` appends ``_<partition>_<offset>`` to make them unique.
     """
     source = F.col("topic") if source_topic is None else _lit(source_topic)
     clock_col = F.col("timestamp") if clock is None else clock
@@ -150,6 +152,8 @@ def enrich_records(
         }
     )
     generated_id = clk.generated_message_id(F.col("processing_timestamp"))
+    if id_with_position:
+        generated_id = F.concat_ws("_", generated_id, F.col("partition").cast("string"), F.col("offset").cast("string"))
 
     metadata_members = [
         F.col("processed_at"),
@@ -190,6 +194,7 @@ def enrich_records(
                 F.when(F.col("_exact"), F.col("_trimmed")),
                 F.col("processed_at"),
                 F.col("processing_timestamp"),
+                generated_id,
                 F.col("enrichment_version"),
                 F.col("enrichment_type"),
                 F.col("source_topic"),

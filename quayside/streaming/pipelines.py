@@ -14,7 +14,7 @@ sink topic back.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,6 +42,10 @@ class EnrichmentSettings:
     objects_only: bool = False  # the status filter: drop records that failed to parse
     extra_fields: Mapping[str, Column] = field(default_factory=dict)
     parallelism: int | None = None  # task count; keeps offset order per source partition
+    keep: Column | None = None  # a caller's own filter on the outputs (status, message, ...)
+    transform: Callable[[DataFrame], DataFrame] | None = None  # a caller's own step before the sink
+    processing_clock: bool = False  # stamp with current_timestamp() instead of the record time
+    id_with_position: bool = False  # generated ids msg_<ms>_<partition>_<offset>, unique per record
 
 
 def enrichment_outputs(records: DataFrame, settings: EnrichmentSettings) -> DataFrame:
@@ -50,9 +54,11 @@ def enrichment_outputs(records: DataFrame, settings: EnrichmentSettings) -> Data
         records,
         sink_topic=settings.sink_topic,
         source_topic=F.col("topic"),
+        clock=F.current_timestamp() if settings.processing_clock else None,
         node=settings.node,
         version=settings.version,
         extra_fields=settings.extra_fields,
+        id_with_position=settings.id_with_position,
     )
     is_object = F.col("status") == jt.STATUS_OBJECT
     df = df.observe(
@@ -66,6 +72,10 @@ def enrichment_outputs(records: DataFrame, settings: EnrichmentSettings) -> Data
         df = df.where(en.error_filter_keeps(F.col("message")))
     if settings.objects_only:
         df = df.where(F.col("status") == jt.STATUS_OBJECT)
+    if settings.keep is not None:
+        df = df.where(settings.keep)
+    if settings.transform is not None:
+        df = settings.transform(df)
     return df
 
 

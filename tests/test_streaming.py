@@ -119,3 +119,21 @@ def test_pipeline_counters_match_the_batch_counters(spark, sf001):
     streamed = {r.topic: tuple(r)[1:] for r in sp.pipeline_counters(spark, sf001).collect()}
     batch = {r.topic: tuple(r)[1:] for r in enrichment.enrichment_counters(spark, sf001).collect()}
     assert streamed == batch
+
+
+def test_caller_steps_and_unique_ids(spark, scratch):
+    topic_dir = os.path.join(scratch, "topic")
+    _land(spark, topic_dir, [_row("a", 0, o, '{"n": %d}' % o, 0) for o in range(6)] + [_row("a", 0, 6, '{"n": 6, "n": 7}', 0)])
+    settings = sp.EnrichmentSettings(
+        source_topic="a",
+        keep=F.col("offset") % 2 == 0,
+        transform=lambda df: df.withColumn("message", F.regexp_replace("message", '"n"', '"count"')),
+        id_with_position=True,
+    )
+    records = topics.read_topic_stream(spark, topic_dir, topic="a")
+    sp.run_to_end(sp.start_enrichment(records, settings, f"{scratch}/sink", f"{scratch}/ckpt"))
+    out = {r.source_offset: json.loads(r.value) for r in sp.sink_contents(spark, f"{scratch}/sink").collect()}
+    assert sorted(out) == [0, 2, 4, 6]
+    assert out[6]["count"] == 7
+    assert len({v["message_id"] for v in out.values()}) == 4
+    assert all(v["message_id"].endswith(f"_0_{k}") for k, v in out.items())
