@@ -1,4 +1,4 @@
-"""Reference SQL for reports whose result plain SQL can state, used to test the DataFrame versions.
+"""Expected-result SQL for reports whose result plain SQL can state, used to test the DataFrame versions.
 
 Each statement reads the tables as views named after them (``topic_records``,
 ``committed_offsets``, ...) and returns the report's columns. The dialect is
