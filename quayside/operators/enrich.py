@@ -138,12 +138,13 @@ def enrich_records(
     keys = F.col("_keys")
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
     collides = F.arrays_overlap(keys, F.array(*[F.lit(n) for n in overwrite_names]))
+    # Cheapest tests first: the conditions short-circuit, and the nested-key check re-serialises.
     needs_exact = (
         repeated
         | collides
-        | jt.has_nested_repeated_key(F.col("_structure"), F.col("_wrapped"))
         | jt.has_noncanonical_escape(F.col("_trimmed"))
         | ~jt.numbers_are_canonical(F.col("_structure"))
+        | jt.has_nested_repeated_key(F.col("_structure"), F.col("_wrapped"))
     )
     df = df.withColumns(
         {
