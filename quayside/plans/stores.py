@@ -75,7 +75,9 @@ def upsert(
     if deleted is not None:
         merged = merged.where(~F.coalesce(deleted, F.lit(False)))
     path = f"{table}/v={0 if current_version is None else current_version + 1}"
-    writer = merged.write.mode("errorifexists")
+    # The next version number was never committed (no _SUCCESS marker): anything at that path
+    # is the leftover of a failed attempt, and overwriting it is safe.
+    writer = merged.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -113,3 +113,21 @@ def test_status_counts_sum_to_records(spark, sf001):
     per_partition = counts.groupBy("topic", "partition").agg(F.sum("records").alias("n"))
     records = rp._records(spark, sf001, ["topic", "partition", "offset"]).groupBy("topic", "partition").count()
     assert per_partition.join(records, ["topic", "partition"]).where("n != count").count() == 0
+
+
+def test_store_upserts_keep_newest_and_survive_a_failed_version(spark, tmp_path):
+    from quayside.plans import stores
+
+    table = str(tmp_path / "kv")
+    first = spark.createDataFrame([("a", 1, "x"), ("b", 1, "y")], "k string, offset long, v string")
+    stores.upsert(spark, table, first, ["k"], newest_first=[F.col("offset")])
+    # A version folder left behind by a failed attempt (no _SUCCESS marker).
+    spark.createDataFrame([("z", 9, "junk")], "k string, offset long, v string").write.parquet(f"{table}/v=1")
+    import os
+
+    os.remove(os.path.join(table, "v=1", "_SUCCESS"))
+    second = spark.createDataFrame([("a", 0, "old"), ("b", 2, None), ("c", 1, "new")], "k string, offset long, v string")
+    path = stores.upsert(spark, table, second, ["k"], newest_first=[F.col("offset")], deleted=F.col("v").isNull())
+    assert path.endswith("v=1")
+    got = {r.k: (r.offset, r.v) for r in stores.read_latest(spark, table).collect()}
+    assert got == {"a": (1, "x"), "c": (1, "new")}
