@@ -70,9 +70,14 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
 
 
 def distinct_records_in_stream(df: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming form of ``distinct_records``: copies carry the same record time, so a watermark
-    on it bounds the de-duplication state."""
-    arrival = df.withColumn("_arrival", F.col("timestamp").cast("timestamp"))
+    """Streaming form of ``distinct_records``: drop a record read again within ``delay``.
+
+    The watermark is on arrival (the micro-batch's processing time), not on the
+    record's own timestamp, so a record is never dropped for carrying an old
+    timestamp; the de-duplication state holds the positions seen in the last
+    ``delay`` of processing time and survives restarts in the checkpoint.
+    """
+    arrival = df.withColumn("_arrival", F.current_timestamp())
     return arrival.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(POSITION).drop("_arrival")
 
 

@@ -29,9 +29,10 @@ def _classified(records: DataFrame) -> DataFrame:
 def status_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """Streaming counts per topic, hour of record time and parse status; late records still count.
 
-    No watermark drops records: the state is one row per (topic, hour, status),
-    which grows with hours, not with records. Each micro-batch rewrites the
-    result table from the complete state.
+    No watermark on record time drops records: the counting state is one row per
+    (topic, hour, status), which grows with hours, not with records, and copies
+    are dropped on arrival time. Each micro-batch rewrites the result table from
+    the complete state.
     """
     configure(spark)
     base = run_folder(spark, "status_counts_hourly")

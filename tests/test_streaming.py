@@ -137,3 +137,20 @@ def test_caller_steps_and_unique_ids(spark, scratch):
     assert out[6]["count"] == 7
     assert len({v["message_id"] for v in out.values()}) == 4
     assert all(v["message_id"].endswith(f"_0_{k}") for k, v in out.items())
+
+
+def test_old_timestamps_are_kept_and_late_copies_dropped(spark, scratch):
+    topic_dir = os.path.join(scratch, "topic")
+    settings = sp.EnrichmentSettings(source_topic="a")
+
+    def run():
+        records = topics.read_topic_stream(spark, topic_dir, topic="a")
+        sp.run_to_end(sp.start_enrichment(records, settings, f"{scratch}/sink", f"{scratch}/ckpt"))
+
+    _land(spark, topic_dir, [_row("a", 0, o, '{"n": %d}' % o, 100_000 + o) for o in range(10)])
+    run()
+    # A record stamped days before everything seen so far, and a copy of offset 3 read again.
+    _land(spark, topic_dir, [_row("a", 0, 100, '{"n": 100}', 0), _row("a", 0, 3, '{"n": 3}', 100_003)])
+    run()
+    offsets = sorted(r.source_offset for r in sp.sink_contents(spark, f"{scratch}/sink").collect())
+    assert offsets == list(range(10)) + [100]
