@@ -188,3 +188,22 @@ def test_validate_routes_on_made_up_routes(spark, tmp_path):
         4: ["bad_parallelism", "case_variant", "duplicate_source", "sink_named_error"],
         5: ["disabled", "no_records", "sink_is_source"],
     }
+
+
+def test_enrich_events_and_documents_sizes(spark, sf001):
+    events = {r["event_id"]: r for r in _rows(sf001, "events")}
+    for r in actions.enrich_events(spark, sf001).collect():
+        e = events[r.event_id]
+        message = {"event_id": e["event_id"], "user_id": str(e["user_id"]), "action": e["event_type"],
+                   "amount": e["value"], "props": json.loads(e["props"])}
+        assert r.original_message_size == len(json.dumps(message))
+        got = json.loads(r.value)
+        assert list(got)[:5] == list(message) and got["amount"] == e["value"]
+        assert r.message_id == f"msg_{r.processing_timestamp}"
+    docs = {r["doc_id"]: r for r in _rows(sf001, "documents")}
+    for r in actions.enrich_documents(spark, sf001).collect():
+        d = docs[r.doc_id]
+        n = len(json.dumps({"doc_id": d["doc_id"], "text": d["text"]}))
+        assert r.original_message_size == n
+        assert r.enriched_message_size == n + 272 + len(str(n))
+        assert json.loads(r.value)["text"] == d["text"]

@@ -154,3 +154,42 @@ def test_old_timestamps_are_kept_and_late_copies_dropped(spark, scratch):
     run()
     offsets = sorted(r.source_offset for r in sp.sink_contents(spark, f"{scratch}/sink").collect())
     assert offsets == list(range(10)) + [100]
+
+
+def test_stateful_streams_match_batch_answers(spark, sf001):
+    import collections
+
+    import pyarrow.parquet as pq
+
+    from quayside.plans import records as rp
+    from quayside.streaming import stateful
+
+    hourly = {(r.topic, r.window_start, r.status): r.records for r in stateful.status_counts_hourly(spark, sf001).collect()}
+    status = rp.status_counts_by_partition(spark, sf001).groupBy("topic", "status").agg(F.sum("records").alias("n"))
+    per_topic_status = collections.Counter()
+    for (topic, _, st), n in hourly.items():
+        per_topic_status[(topic, st)] += n
+    assert per_topic_status == {(r.topic, r.status): r.n for r in status.collect()}
+
+    rows = {(r["topic"], r["partition"], r["offset"]): r for r in pq.read_table(f"{sf001}/topic_records.parquet").to_pylist()}
+    best = {}
+    for (topic, partition, offset), r in rows.items():
+        if r["value"] is None:
+            continue
+        try:
+            obj = json.loads(r["value"].decode("utf-8", "replace"), parse_constant=lambda c: 1 / 0)
+        except (ValueError, ZeroDivisionError):
+            continue
+        if not isinstance(obj, dict):
+            continue
+        user, action, ts = obj.get("user_id"), obj.get("action"), obj.get("timestamp")
+        if isinstance(user, bool) or not isinstance(user, (str, int)) or not isinstance(action, str):
+            continue
+        if isinstance(ts, bool) or not isinstance(ts, (int, float)):
+            continue
+        key = str(user)
+        rank = (float(ts), topic, partition, offset)
+        if key not in best or rank > best[key][0]:
+            best[key] = (rank, action)
+    got = {r.user_id: ((r.event_time, r.topic, r.partition, r.offset), r.action) for r in stateful.latest_action_per_user(spark, sf001).collect()}
+    assert got == best
