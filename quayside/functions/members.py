@@ -67,14 +67,15 @@ def as_double(payload: Column, name: str) -> Column:
     return F.when(kind(value) == "number", F.try_variant_get(value, "$", "double"))
 
 
-def as_text(payload: Column, name: str) -> Column:
-    """A string member as is, any other non-null member as its compact JSON text."""
+def as_text(payload: Column, text: Column, name: str) -> Column:
+    """A string member as is, any other non-null member as its JSON text as written
+    (numbers keep their spelling, objects their member order)."""
     value = member(payload, name)
     k = kind(value)
     return (
         F.when(k == "string", F.try_variant_get(value, "$", "string"))
         .when(k.isNull() | (k == "null"), F.lit(None).cast("string"))
-        .otherwise(F.to_json(value))
+        .otherwise(F.get_json_object(text, f"$.{name}"))
     )
 
 

@@ -46,7 +46,7 @@ def read_enriched_topic(spark: SparkSession, folder: str) -> DataFrame:
         "partition",
         "offset",
         kind.alias("kind"),
-        m.as_text(p, "message_id").alias("message_id"),
+        m.as_text(p, t, "message_id").alias("message_id"),
         m.as_string(p, "processed_at").alias("processed_at"),
         m.as_long(p, t, "processing_timestamp").alias("processing_timestamp"),
         m.as_string(p, "source_topic").alias("source_topic"),
@@ -132,8 +132,8 @@ def error_details_breakdown(spark: SparkSession, folder: str) -> DataFrame:
         df.where(_enrichment_type(p) == en.ERROR_TYPE)
         .groupBy(
             "topic",
-            m.as_text(p, "source_topic").alias("source_topic"),
-            m.as_text(p, "error_details").alias("error_details"),
+            m.as_text(p, F.col("text"), "source_topic").alias("source_topic"),
+            m.as_text(p, F.col("text"), "error_details").alias("error_details"),
         )
         .agg(F.count(F.lit(1)).alias("records"))
     )
@@ -148,9 +148,9 @@ def lineage_summary(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(
             "topic",
             F.to_date("timestamp").alias("day"),
-            m.as_text(p, "enrichment_version").alias("enrichment_version"),
-            m.as_text(p, "enrichment_type").alias("enrichment_type"),
-            m.as_text(p, "processing_node").alias("processing_node"),
+            m.as_text(p, F.col("text"), "enrichment_version").alias("enrichment_version"),
+            m.as_text(p, F.col("text"), "enrichment_type").alias("enrichment_type"),
+            m.as_text(p, F.col("text"), "processing_node").alias("processing_node"),
         )
         .agg(F.count(F.lit(1)).alias("records"))
     )
