@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-import re
 
 FIELDS = (
     "processed_at", "processing_timestamp", "message_id", "source_topic", "destination_topic",
@@ -16,8 +15,6 @@ FIELDS = (
     "processing_node",
 )
 
-_NUMBER_CONSTANTS = {"NaN", "Infinity", "-Infinity"}
-
 
 def _reject_constant(name):
     raise ValueError(name)
@@ -31,8 +28,6 @@ def classify(text):
         value = json.loads(stripped, parse_constant=_reject_constant)
     except (ValueError, RecursionError):
         return "malformed"
-    if stripped != text.strip(" \t\r\n") or any(c in stripped[:1] for c in "\x0b\x0c"):
-        return "malformed"
     if isinstance(value, dict):
         return "object"
     if isinstance(value, list):
@@ -81,9 +76,3 @@ def pairs(text):
     """Parse keeping member order at every depth (repeated keys collapse, last value wins)."""
     return json.loads(text, object_pairs_hook=lambda kv: list(dict(kv).items()))
 
-
-def filtered_out(msg: dict) -> bool:
-    return '"error"' in json.dumps(msg)
-
-
-ERROR_KEY = re.compile(r'"error"')
