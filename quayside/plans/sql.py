@@ -119,6 +119,21 @@ SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS ac
 FROM s GROUP BY user_id, sid
 """
 
+SOURCE_AND_SINK_RECORDS_PER_ROUTE_HOUR = """
+WITH routes AS (SELECT route_id, source_topic, sink_topic FROM topic_routes WHERE enabled),
+src AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_records),
+snk AS (SELECT DISTINCT topic, partition, "offset", timestamp, value FROM sink_records),
+s AS (SELECT route_id, date_trunc('hour', timestamp) AS hour, count(*) AS source_records
+      FROM routes JOIN src ON src.topic = routes.source_topic GROUP BY ALL),
+k AS (SELECT route_id, date_trunc('hour', timestamp) AS hour, count(*) AS sink_records,
+             count(DISTINCT value) AS sink_distinct
+      FROM routes JOIN snk ON snk.topic = routes.sink_topic GROUP BY ALL)
+SELECT route_id, hour, coalesce(source_records, 0) AS source_records, coalesce(sink_records, 0) AS sink_records,
+       coalesce(sink_distinct, 0) AS sink_distinct,
+       coalesce(source_records, 0) - coalesce(sink_records, 0) AS difference
+FROM s FULL JOIN k USING (route_id, hour)
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "processing_time": PROCESSING_TIME_PER_RECORD,
     "partition_throughput": RECORDS_AND_BYTES_PER_PARTITION_MINUTE,
@@ -132,4 +147,5 @@ ORACLE_SQL: dict[str, str] = {
     "compact_topic_by_key": LATEST_VALUE_PER_KEY,
     "purchase_totals_daily": PURCHASES_PER_DAY,
     "user_sessions": SESSIONS_PER_USER,
+    "delivery_reconciliation": SOURCE_AND_SINK_RECORDS_PER_ROUTE_HOUR,
 }

@@ -207,3 +207,63 @@ def test_enrich_events_and_documents_sizes(spark, sf001):
         assert r.original_message_size == n
         assert r.enriched_message_size == n + 272 + len(str(n))
         assert json.loads(r.value)["text"] == d["text"]
+
+
+FIELDS = (
+    "processed_at", "processing_timestamp", "message_id", "source_topic", "destination_topic",
+    "enrichment_version", "enrichment_type", "original_message_size", "enriched_message_size", "processing_node",
+)
+
+
+def _is_int(v):
+    return isinstance(v, int) and not isinstance(v, bool)
+
+
+def _text(v):
+    if v is None:
+        return None
+    return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+
+def test_sink_metadata_reports(spark, sf001):
+    recs = _distinct(_rows(sf001, "sink_records"))
+    kinds, verify, breakdown, lineage = {}, {}, collections.Counter(), collections.Counter()
+    for r in recs:
+        pos = (r["topic"], r["partition"], r["offset"])
+        obj = _object(r["value"])
+        etype = obj.get("enrichment_type") if obj is not None else None
+        if obj is None or etype is None:
+            kinds[pos] = "other"
+        else:
+            kinds[pos] = "error" if etype == "error_handling" else "enriched"
+        if obj is None:
+            continue
+        lineage[(r["topic"], r["timestamp"].date(), _text(obj.get("enrichment_version")),
+                 _text(obj.get("enrichment_type")), _text(obj.get("processing_node")))] += 1
+        if etype == "error_handling":
+            breakdown[(r["topic"], _text(obj.get("source_topic")), _text(obj.get("error_details")))] += 1
+            continue
+        failed = [f"missing_{f}" for f in FIELDS if obj.get(f) is None]
+        if obj.get("destination_topic") != r["topic"]:
+            failed.append("wrong_destination")
+        if obj.get("enrichment_version") != "1.0":
+            failed.append("wrong_version")
+        if etype != "basic_metadata":
+            failed.append("wrong_type")
+        o, e = obj.get("original_message_size"), obj.get("enriched_message_size")
+        if not (_is_int(o) and o > 0):
+            failed.append("bad_original_size")
+        if not (_is_int(e) and _is_int(o) and e > o):
+            failed.append("size_not_larger")
+        verify[pos] = sorted(failed)
+    got_kinds = {(r.topic, r.partition, r.offset): r.kind for r in sink.read_enriched_topic(spark, sf001).collect()}
+    assert got_kinds == kinds
+    got_verify = {(r.topic, r.partition, r.offset): list(r.failures) for r in sink.verify_enriched_output(spark, sf001).collect()}
+    assert got_verify == verify
+    got_breakdown = {(r.topic, r.source_topic, r.error_details): r.records for r in sink.error_details_breakdown(spark, sf001).collect()}
+    assert got_breakdown == dict(breakdown)
+    got_lineage = {
+        (r.topic, r.day, r.enrichment_version, r.enrichment_type, r.processing_node): r.records
+        for r in sink.lineage_summary(spark, sf001).collect()
+    }
+    assert got_lineage == dict(lineage)
