@@ -239,3 +239,31 @@ def delivery_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("sink_distinct", F.lit(0)).alias("sink_distinct"),
         (F.coalesce("source_records", F.lit(0)) - F.coalesce("sink_records", F.lit(0))).alias("difference"),
     )
+
+
+# ---------------------------------------------------------------- expected results as SQL
+# DuckDB statements over the tables as views named after them, stating what the reports
+# above return; the tests compare each report with its statement.
+
+FIRST_DELIVERY_PER_SINK_MESSAGE = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", timestamp, value FROM sink_records),
+g AS (SELECT *, count(*) OVER (PARTITION BY topic, value) AS copies,
+             row_number() OVER (PARTITION BY topic, value ORDER BY partition, "offset") AS rn
+      FROM r)
+SELECT topic, partition, "offset", timestamp AS first_time, copies FROM g WHERE rn = 1
+"""
+
+SOURCE_AND_SINK_RECORDS_PER_ROUTE_HOUR = """
+WITH routes AS (SELECT route_id, source_topic, sink_topic FROM topic_routes WHERE enabled),
+src AS (SELECT DISTINCT topic, partition, "offset", timestamp FROM topic_records),
+snk AS (SELECT DISTINCT topic, partition, "offset", timestamp, value FROM sink_records),
+s AS (SELECT route_id, date_trunc('hour', timestamp) AS hour, count(*) AS source_records
+      FROM routes JOIN src ON src.topic = routes.source_topic GROUP BY ALL),
+k AS (SELECT route_id, date_trunc('hour', timestamp) AS hour, count(*) AS sink_records,
+             count(DISTINCT value) AS sink_distinct
+      FROM routes JOIN snk ON snk.topic = routes.sink_topic GROUP BY ALL)
+SELECT route_id, hour, coalesce(source_records, 0) AS source_records, coalesce(sink_records, 0) AS sink_records,
+       coalesce(sink_distinct, 0) AS sink_distinct,
+       coalesce(source_records, 0) - coalesce(sink_records, 0) AS difference
+FROM s FULL JOIN k USING (route_id, hour)
+"""
