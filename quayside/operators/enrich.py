@@ -156,19 +156,6 @@ def enrich_records(
     if id_with_position:
         generated_id = F.concat_ws("_", generated_id, F.col("partition").cast("string"), F.col("offset").cast("string"))
 
-    metadata_members = [
-        F.col("processed_at"),
-        F.col("processing_timestamp"),
-        F.when(~F.col("_has_id"), generated_id).alias("message_id"),
-        F.col("source_topic"),
-        F.col("destination_topic"),
-        F.col("enrichment_version"),
-        F.col("enrichment_type"),
-        F.col("original_message_size"),
-        F.col("enriched_message_size"),
-        F.col("processing_node"),
-        *[c.alias(name) for name, c in extra.items()],
-    ]
     error_record = F.to_json(
         F.struct(
             F.lit(ERROR_TEXT).alias("error"),
@@ -240,16 +227,48 @@ def enrich_records(
             "error_details": error_details,
         }
     )
-    metadata = F.to_json(F.struct(*metadata_members))
     spliced = F.concat(
         F.substring(trimmed, F.lit(1), F.length(trimmed) - 1),
         F.when(jt.is_empty_object(F.col("_structure")), F.lit("")).otherwise(F.lit(", ")),
-        F.substring(metadata, F.lit(2), F.lit(1 << 30)),
+        _metadata_members(generated_id, extra),
+        F.lit("}"),
     )
     message = F.when(~is_object, error_record).when(exact_row, F.col("_exact_out.value")).otherwise(spliced)
     return df.withColumns({"message": message}).drop("_exact_out")
 
 
+def _quoted(s: Column) -> Column:
+    """A JSON string literal of ``s`` (escaped by Spark's JSON writer)."""
+    arr = F.to_json(F.array(s))
+    return F.substring(arr, F.lit(2), F.length(arr) - 2)
+
+
+def _metadata_members(generated_id: Column, extra: Mapping[str, Column]) -> Column:
+    """The metadata members as JSON text (``"name": value`` pairs joined by ', ').
+
+    Clock fields, ids and sizes are digits and ASCII letters, so they are quoted
+    without an escaping pass; topics, version and node may hold anything and go
+    through the JSON writer.
+    """
+    parts = [
+        F.lit('"processed_at": "'), F.col("processed_at"), F.lit('", '),
+        F.lit('"processing_timestamp": '), F.col("processing_timestamp").cast("string"), F.lit(", "),
+        F.when(~F.col("_has_id"), F.concat(F.lit('"message_id": '), _quoted(generated_id), F.lit(", "))).otherwise(F.lit("")),
+        F.lit('"source_topic": '), _quoted(F.col("source_topic")), F.lit(", "),
+        F.lit('"destination_topic": '), _quoted(F.col("destination_topic")), F.lit(", "),
+        F.lit('"enrichment_version": '), _quoted(F.col("enrichment_version")), F.lit(", "),
+        F.lit(f'"enrichment_type": "{ENRICHMENT_TYPE}", '),
+        F.lit('"original_message_size": '), F.col("original_message_size").cast("string"), F.lit(", "),
+        F.lit('"enriched_message_size": '), F.col("enriched_message_size").cast("string"), F.lit(", "),
+        F.lit('"processing_node": '), _quoted(F.col("processing_node")),
+    ]
+    if extra:
+        extra_json = F.to_json(F.struct(*[c.alias(name) for name, c in extra.items()]))
+        members = F.substring(extra_json, F.lit(2), F.length(extra_json) - 2)
+        parts.append(F.when(F.length(members) > 0, F.concat(F.lit(", "), members)).otherwise(F.lit("")))
+    return F.concat(*parts)
+
+
 def _error_details(status: Column) -> Column:
     expr = None
     for key, text in ERROR_DETAILS.items():
