@@ -36,3 +36,13 @@ def test_one_row_per_position(spark, sf001):
     distinct = topics.distinct_records(raw)
     assert distinct.count() == raw.select("topic", "partition", "offset").distinct().count()
     assert raw.count() > distinct.count()
+
+
+def test_exact_path_share_counts_the_rewritten_messages(spark, sf001):
+    from quayside.plans import enrichment
+
+    rows = enrichment.exact_path_share(spark, sf001).collect()
+    records = topics.distinct_records(tables.load(spark, sf001, "topic_records"), topics.ENRICH_COLUMNS)
+    flagged = en.enrich_records(records).where("status = 'object' AND _exact").count()
+    assert sum(r.exact_records for r in rows) == flagged > 0
+    assert all(0 <= r.share <= 1 and r.exact_records <= r.object_records for r in rows)
