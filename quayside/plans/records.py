@@ -385,13 +385,9 @@ def archive_records(spark: SparkSession, records: DataFrame, archive_path: str)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.schema(archive_schema()).parquet(path).limit(1).collect()
-        return True
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return False
-        raise
+    from quayside.plans import stores
+
+    return stores.path_exists(spark, path)
 
 
 def archive_topic(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,11 @@ def _fs(spark: SparkSession, path: str):
     return jvm, hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    _, hadoop_path, fs = _fs(spark, path)
+    return bool(fs.exists(hadoop_path))
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Highest complete version of the store, or None when it has none."""
     jvm, root, fs = _fs(spark, table)

@@ -131,3 +131,16 @@ def test_store_upserts_keep_newest_and_survive_a_failed_version(spark, tmp_path)
     assert path.endswith("v=1")
     got = {r.k: (r.offset, r.v) for r in stores.read_latest(spark, table).collect()}
     assert got == {"a": (1, "x"), "c": (1, "new")}
+
+
+def test_archive_reruns_add_nothing(spark, tmp_path):
+    rows = _topic_rows(seed=3, n=50)
+    records = spark.createDataFrame(rows, SCHEMA)
+    path = str(tmp_path / "archive")
+    rp.archive_records(spark, records, path)
+    first = rp.read_archive(spark, path).count()
+    rp.archive_records(spark, records.limit(40), path)
+    rp.archive_records(spark, records, path)
+    archived = rp.read_archive(spark, path)
+    assert archived.count() == first == len(_brute(rows))
+    assert archived.select("topic", "partition", "offset").distinct().count() == first
