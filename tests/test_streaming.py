@@ -193,3 +193,44 @@ def test_stateful_streams_match_batch_answers(spark, sf001):
             best[key] = (rank, action)
     got = {r.user_id: ((r.event_time, r.topic, r.partition, r.offset), r.action) for r in stateful.latest_action_per_user(spark, sf001).collect()}
     assert got == best
+
+
+def test_positioned_starts_select_the_right_records(spark, sf001):
+    import datetime as dtm
+
+    import pyarrow.parquet as pq
+
+    from quayside.streaming import stateful
+
+    recs = {}
+    for r in pq.read_table(f"{sf001}/topic_records.parquet").to_pylist():
+        if r["topic"] == "topic-a":
+            recs[(r["partition"], r["offset"])] = r
+    by_partition = {}
+    for (p, o), r in recs.items():
+        by_partition.setdefault(p, []).append((o, r["timestamp"]))
+
+    start_time = dtm.datetime(2026, 2, 5)
+    expected_replay = set()
+    for p, rows in by_partition.items():
+        after = [o for o, ts in rows if ts >= start_time]
+        if after:
+            expected_replay |= {(p, o) for o, _ in rows if o >= min(after)}
+    got = {(r.source_partition, r.source_offset) for r in stateful.replay_from_time(spark, sf001).collect()}
+    assert got == expected_replay
+
+    commits = {}
+    for c in pq.read_table(f"{sf001}/committed_offsets.parquet").to_pylist():
+        if c["group_id"] == "enrich-main" and c["topic"] == "topic-a":
+            rank = (c["commit_time"], c["committed_offset"])
+            if c["partition"] not in commits or rank > commits[c["partition"]][0]:
+                commits[c["partition"]] = (rank, c["committed_offset"])
+    expected_resume = set()
+    for p, rows in by_partition.items():
+        offsets = [o for o, _ in rows]
+        start = commits.get(p, (None, None))[1]
+        if start is None or start > max(offsets) + 1:
+            start = min(offsets)
+        expected_resume |= {(p, o) for o in offsets if o >= start}
+    got = {(r.source_partition, r.source_offset) for r in stateful.resume_from_commits(spark, sf001).collect()}
+    assert got == expected_resume
