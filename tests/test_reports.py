@@ -267,3 +267,64 @@ def test_sink_metadata_reports(spark, sf001):
         for r in sink.lineage_summary(spark, sf001).collect()
     }
     assert got_lineage == dict(lineage)
+
+
+def _walk(value, keys, strings):
+    if isinstance(value, dict):
+        for k, v in value.items():
+            keys.add(k)
+            _walk(v, keys, strings)
+    elif isinstance(value, list):
+        for v in value:
+            _walk(v, keys, strings)
+    elif isinstance(value, str):
+        strings.add(value)
+
+
+def test_filter_false_drops_reasons(spark, sf001):
+    import model
+
+    from quayside.plans import enrichment
+
+    expected = {}
+    for r in _distinct(_rows(sf001, "topic_records")):
+        text = None if r["value"] is None else r["value"].decode("utf-8", "replace")
+        status, out = model.enrich(text, r["timestamp"], r["topic"])
+        if status != "object" or '"error"' not in json.dumps(out):
+            continue
+        keys, strings = set(), set()
+        _walk(json.loads(text), keys, strings)
+        reason = "key" if "error" in keys else "value" if "error" in strings else "other"
+        expected[(r["topic"], r["partition"], r["offset"])] = reason
+    got = {(r.topic, r.partition, r.offset): r.reason for r in enrichment.filter_false_drops(spark, sf001).collect()}
+    assert got == expected
+
+
+def test_routed_enrich_follows_each_route(spark, sf001):
+    import model
+
+    routes = [r for r in _rows(sf001, "topic_routes") if r["enabled"]]
+    recs = _distinct(_rows(sf001, "topic_records"))
+    expected = {}
+    for route in routes:
+        for r in recs:
+            if r["topic"] != route["source_topic"]:
+                continue
+            text = None if r["value"] is None else r["value"].decode("utf-8", "replace")
+            status, out = model.enrich(
+                text, r["timestamp"], route["source_topic"], sink=route["sink_topic"],
+                node=route["processing_node"] or "spark", version=route["enrichment_version"] or "1.0",
+            )
+            if route["drop_errors"] and '"error"' in json.dumps(out):
+                continue
+            expected[(route["route_id"], r["partition"], r["offset"])] = (status, out)
+    got = jobs.routed_enrich(spark, sf001).collect()
+    assert {(r.route_id, r.source_partition, r.source_offset) for r in got} == set(expected)
+    for r in got:
+        status, out = expected[(r.route_id, r.source_partition, r.source_offset)]
+        assert r.status == status
+        value = json.loads(r.value)
+        if status == "object":
+            assert model.pairs(r.value) == model.pairs(json.dumps(out))
+        else:
+            assert value["enrichment_version"] == "1.0" and value["destination_topic"] == out["destination_topic"]
