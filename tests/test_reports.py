@@ -328,3 +328,46 @@ def test_routed_enrich_follows_each_route(spark, sf001):
             assert model.pairs(r.value) == model.pairs(json.dumps(out))
         else:
             assert value["enrichment_version"] == "1.0" and value["destination_topic"] == out["destination_topic"]
+
+
+def test_ids_tags_quarantine_and_sink(spark, sf001):
+    import model
+
+    from quayside.plans import enrichment
+
+    recs = {(r["topic"], r["partition"], r["offset"]): r for r in _distinct(_rows(sf001, "topic_records"))}
+    statuses = {}
+    ids = {}
+    for pos, r in recs.items():
+        text = None if r["value"] is None else r["value"].decode("utf-8", "replace")
+        statuses[pos] = model.classify(text)
+        if statuses[pos] == "object":
+            msg = json.loads(text)
+            if "message_id" in msg:
+                ids[pos] = (json.loads(json.dumps(msg["message_id"])), False)
+            else:
+                ids[pos] = (f"msg_{model.millis(r['timestamp'])}", True)
+    got_ids = {(r.topic, r.partition, r.offset): (json.loads(r.id_json), r.generated) for r in enrichment.default_message_id(spark, sf001).collect()}
+    assert got_ids == ids
+
+    tags = {(r.topic, r.partition, r.offset): r for r in enrichment.lineage_tags(spark, sf001).collect()}
+    assert set(tags) == set(recs)
+    for pos, t in tags.items():
+        is_object = statuses[pos] == "object"
+        assert (t.source_topic, t.destination_topic, t.enrichment_version) == (pos[0], "topic-b", "1.0")
+        assert t.enrichment_type == ("basic_metadata" if is_object else "error_handling")
+        assert t.processing_node == ("spark" if is_object else None)
+
+    quarantined = {(r.topic, r.partition, r.offset): r for r in jobs.quarantine_split(spark, sf001).collect()}
+    assert set(quarantined) == {p for p, s in statuses.items() if s != "object"}
+    for pos, q in quarantined.items():
+        assert q.status == statuses[pos]
+        assert (None if q.raw_value is None else bytes(q.raw_value)) == recs[pos]["value"]
+
+    sunk = jobs.topic_sink(spark, sf001).collect()
+    expected = {(p, o): r["value"] for (t, p, o), r in recs.items() if t == "topic-a" and r["value"] is not None}
+    assert len(sunk) == len(expected)
+    for r in sunk:
+        original = expected[(r.source_partition, r.source_offset)]
+        assert bytes(r.value) == original.decode("utf-8", "replace").encode("utf-8")
+        assert r.key is None and r.topic == "topic-b"
