@@ -371,3 +371,89 @@ def test_ids_tags_quarantine_and_sink(spark, sf001):
         original = expected[(r.source_partition, r.source_offset)]
         assert bytes(r.value) == original.decode("utf-8", "replace").encode("utf-8")
         assert r.key is None and r.topic == "topic-b"
+
+
+def _objects_of(sf001):
+    for r in _distinct(_rows(sf001, "topic_records")):
+        obj = _object(r["value"])
+        if obj is not None:
+            yield r, obj
+
+
+def _kind(v):
+    if v is None:
+        return "null"
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, (int, float)):
+        return "number"
+    if isinstance(v, str):
+        return "string"
+    return "object" if isinstance(v, dict) else "array"
+
+
+def test_schema_profiles(spark, sf001):
+    fields, totals, daily = collections.Counter(), collections.Counter(), collections.Counter()
+    for r, obj in _objects_of(sf001):
+        totals[r["topic"]] += 1
+        for k, v in obj.items():
+            fields[(r["topic"], k, _kind(v))] += 1
+            daily[(r["topic"], r["timestamp"].date(), k)] += 1
+    got = {(r.topic, r.field, r.json_type): (r.records, r.share) for r in records.payload_schema_profile(spark, sf001).collect()}
+    assert {k: v[0] for k, v in got.items()} == dict(fields)
+    assert all(math.isclose(share, fields[k] / totals[k[0]]) for k, (_, share) in got.items())
+    first = {}
+    for (topic, day, field) in daily:
+        first[(topic, field)] = min(day, first.get((topic, field), day))
+    drift = {(r.topic, r.day, r.field): (r.records, r.is_new) for r in records.schema_drift_daily(spark, sf001).collect()}
+    assert drift == {k: (n, first[(k[0], k[2])] == k[1]) for k, n in daily.items()}
+
+
+def _rank_ok(values, picked, q, tolerance):
+    values = sorted(values)
+    n = len(values)
+    target = q * n
+    positions = [i + 1 for i, v in enumerate(values) if v == picked]
+    return any(abs(p - target) <= tolerance * n + 1 for p in positions)
+
+
+def test_approximate_reports_meet_their_bounds(spark, sf001):
+    sizes = collections.defaultdict(list)
+    for r in _distinct(_rows(sf001, "topic_records")):
+        if r["value"] is not None:
+            sizes[r["topic"]].append(len(r["value"]))
+    for r in records.size_quantiles_approx(spark, sf001).collect():
+        values = sizes[r.topic]
+        assert r.records == len(values) and r.max_bytes == max(values)
+        for q, picked in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
+            assert _rank_ok(values, picked, q, 0.01)
+
+    users = collections.defaultdict(set)
+    counts = collections.Counter()
+    for r, obj in _objects_of(sf001):
+        u = obj.get("user_id")
+        if isinstance(u, str) or (isinstance(u, int) and not isinstance(u, bool)):
+            key = (r["topic"], r["timestamp"].date())
+            users[key].add(str(u))
+            counts[key] += 1
+    got = {(r.topic, r.day): (r.est_users, r.exact_records) for r in records.distinct_users_approx(spark, sf001).collect()}
+    assert set(got) == set(users)
+    for key, (est, exact) in got.items():
+        assert exact == counts[key]
+        assert abs(est - len(users[key])) <= 0.05 * len(users[key])
+
+    heavy = collections.defaultdict(collections.Counter)
+    totals = collections.Counter()
+    for r in _distinct(_rows(sf001, "topic_records")):
+        totals[r["topic"]] += 1
+        if r["key"] is not None:
+            heavy[r["topic"]][r["key"]] += 1
+    got = {(r.topic, bytes(r.key)): r.est_records for r in records.heavy_keys_approx(spark, sf001).collect()}
+    for topic, keys in heavy.items():
+        for key, n in keys.items():
+            if n >= 0.01 * totals[topic]:
+                assert (topic, key) in got
+            if n < 0.009 * totals[topic]:
+                assert (topic, key) not in got
+    for (topic, key), est in got.items():
+        assert abs(est - heavy[topic][key]) <= 0.001 * totals[topic]
