@@ -134,7 +134,7 @@ def numbers_are_canonical(structure: Column) -> Column:
     return ~structure.rlike(SUSPECT_NUMBER) | F.forall(number_tokens(structure), number_is_canonical)
 
 
-def has_nested_repeated_key(structure: Column, wrapped: Column) -> Column:
+def has_nested_repeated_key(structure: Column, payload: Column) -> Column:
     """True when some nested object repeats a key (top-level repeats are found from the key list).
 
     Every member of the text has one ':' outside strings; the parsed variant keeps one
@@ -144,7 +144,7 @@ def has_nested_repeated_key(structure: Column, wrapped: Column) -> Column:
     """
     nested = _count_chars(structure, "{") > 1
     written = _count_chars(structure, ":")
-    parsed = F.regexp_count(F.to_json(F.try_variant_get(wrapped, "$[0]", "variant")), F.lit(r'(?<!\\)":'))
+    parsed = F.regexp_count(F.to_json(payload), F.lit(r'(?<!\\)":'))
     return nested & (parsed < written)
 
 

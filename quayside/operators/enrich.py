@@ -144,7 +144,9 @@ def enrich_records(
         | collides
         | jt.has_noncanonical_escape(F.col("_trimmed"))
         | ~jt.numbers_are_canonical(F.col("_structure"))
-        | jt.has_nested_repeated_key(F.col("_structure"), F.col("_wrapped"))
+        | jt.has_nested_repeated_key(
+            F.col("_structure"), F.try_variant_get(F.col("_wrapped"), "$[0]", "variant")
+        )
     )
     df = df.withColumns(
         {

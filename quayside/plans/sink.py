@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from quayside.functions import json_text as jt
 from quayside.functions import members as m
 from quayside.operators import enrich as en
 from quayside.sources import tables, topics
@@ -161,9 +162,11 @@ ADDED_FIELDS = tuple(en.ENRICHMENT_FIELDS)
 
 @pandas_udf(T.LongType())
 def _size_without_enrichment(texts: pd.Series) -> pd.Series:
-    """Canonical length of each object with the enrichment members removed."""
+    """Canonical length of each object with the enrichment members removed (null stays null)."""
 
-    def size(text: str):
+    def size(text):
+        if text is None:
+            return None
         obj = json.loads(text)
         for name in ADDED_FIELDS:
             obj.pop(name, None)
@@ -172,6 +175,53 @@ def _size_without_enrichment(texts: pd.Series) -> pd.Series:
     return texts.map(size).astype("Int64")
 
 
+def _scalar_length(payload: Column, text: Column, name: str) -> Column:
+    """Canonical length of a top-level member's value when it is a string, integer, boolean or
+    null; null when it is absent or needs the exact measure (fractions, objects, arrays)."""
+    value = m.member(payload, name)
+    kind = m.kind(value)
+    raw = F.get_json_object(text, f"$.{name}")
+    return (
+        F.when(kind == "string", jt.json_string_length(F.try_variant_get(value, "$", "string")))
+        .when(kind == "null", F.lit(4))
+        .when(kind == "boolean", F.when(F.try_variant_get(value, "$", "boolean"), F.lit(4)).otherwise(F.lit(5)))
+        .when((kind == "number") & raw.rlike(r"^-?(0|[1-9][0-9]*)$") & (raw != "-0"), F.length(raw))
+    )
+
+
+def size_without_enrichment(payload: Column, text: Column) -> Column:
+    """Canonical length of the message with the ten enrichment members removed.
+
+    Computed from the text: the whole message's canonical length minus, for each
+    enrichment member present, its name, value and separator (an object left with no
+    member is ``{}``). Messages this cannot measure exactly (repeated keys, non-canonical
+    spelling, members holding fractions, objects or arrays) are measured by a small
+    Python helper instead.
+    """
+    trimmed = jt.strip_json_space(text)
+    structure = jt.structure_text(trimmed)
+    keys = F.json_object_keys(trimmed)
+    present = [F.array_contains(keys, name) for name in ADDED_FIELDS]
+    lengths = [_scalar_length(payload, trimmed, name) for name in ADDED_FIELDS]
+    removed = sum(
+        (F.when(p, F.lit(len(name) + 6) + n).otherwise(F.lit(0)) for p, n, name in zip(present, lengths, ADDED_FIELDS)),
+        F.lit(0),
+    )
+    kept = F.size(keys) - sum((F.when(p, F.lit(1)).otherwise(F.lit(0)) for p in present), F.lit(0))
+    unmeasured = F.lit(False)
+    for p, n in zip(present, lengths):
+        unmeasured = unmeasured | (p & n.isNull())
+    exact = (
+        (F.size(keys) != F.size(F.array_distinct(keys)))
+        | unmeasured
+        | jt.has_noncanonical_escape(trimmed)
+        | ~jt.numbers_are_canonical(structure)
+        | jt.has_nested_repeated_key(structure, payload)
+    )
+    formula = F.when(kept == 0, F.lit(2)).otherwise(jt.canonical_size(trimmed, structure) - removed)
+    return F.when(exact, _size_without_enrichment(F.when(exact, text))).otherwise(formula).cast("long")
+
+
 def sink_size_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Recompute the original size of each enriched sink message and compare with the reported one."""
     df = sink_messages(spark, folder, ["topic", "partition", "offset", "value"])
@@ -182,7 +232,7 @@ def sink_size_audit(spark: SparkSession, folder: str) -> DataFrame:
         "topic",
         "partition",
         "offset",
-        _size_without_enrichment(t).alias("expected_original_size"),
+        size_without_enrichment(p, t).alias("expected_original_size"),
         reported.alias("reported_original_size"),
     ).withColumn(
         "matches",

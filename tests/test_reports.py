@@ -457,3 +457,21 @@ def test_approximate_reports_meet_their_bounds(spark, sf001):
                 assert (topic, key) not in got
     for (topic, key), est in got.items():
         assert abs(est - heavy[topic][key]) <= 0.001 * totals[topic]
+
+
+def test_sink_size_audit_matches_python(spark, sf001):
+    expected = {}
+    for r in _distinct(_rows(sf001, "sink_records")):
+        obj = _object(r["value"])
+        if obj is None or obj.get("enrichment_type") != "basic_metadata":
+            continue
+        rest = {k: v for k, v in obj.items() if k not in FIELDS}
+        reported = obj.get("original_message_size")
+        reported = reported if _is_int(reported) else None
+        size = len(json.dumps(rest))
+        expected[(r["topic"], r["partition"], r["offset"])] = (size, reported, size == reported)
+    got = {
+        (r.topic, r.partition, r.offset): (r.expected_original_size, r.reported_original_size, r.matches)
+        for r in sink.sink_size_audit(spark, sf001).collect()
+    }
+    assert got == expected
