@@ -204,10 +204,10 @@ def enrich_records(
     )
     n = F.col("original_message_size")
     added = (
-        _member_cost("processed_at", F.length("processed_at") + 2)
-        + _member_cost("processing_timestamp", _digits(F.col("processing_timestamp")))
+        _member_cost("processed_at", F.coalesce(F.length("processed_at") + 2, F.lit(4)))
+        + _member_cost("processing_timestamp", F.coalesce(_digits(F.col("processing_timestamp")), F.lit(4)))
         + F.when(F.col("_has_id"), F.lit(0)).otherwise(
-            _member_cost("message_id", F.length(generated_id) + 2)
+            _member_cost("message_id", F.coalesce(F.length(generated_id) + 2, F.lit(4)))
         )
         + _member_cost("source_topic", jt.json_string_length(F.lit(exact.SIZE_SOURCE_TOPIC)))
         + _member_cost("destination_topic", jt.json_string_length(F.lit(exact.SIZE_SINK_TOPIC)))
@@ -252,9 +252,12 @@ def _metadata_members(generated_id: Column, extra: Mapping[str, Column]) -> Colu
     without an escaping pass; topics, version and node may hold anything and go
     through the JSON writer.
     """
+    # A missing clock (null timestamp) writes JSON nulls rather than losing the message.
     parts = [
-        F.lit('"processed_at": "'), F.col("processed_at"), F.lit('", '),
-        F.lit('"processing_timestamp": '), F.col("processing_timestamp").cast("string"), F.lit(", "),
+        F.lit('"processed_at": '), _quoted(F.col("processed_at")), F.lit(", "),
+        F.lit('"processing_timestamp": '),
+        F.coalesce(F.col("processing_timestamp").cast("string"), F.lit("null")),
+        F.lit(", "),
         F.when(~F.col("_has_id"), F.concat(F.lit('"message_id": '), _quoted(generated_id), F.lit(", "))).otherwise(F.lit("")),
         F.lit('"source_topic": '), _quoted(F.col("source_topic")), F.lit(", "),
         F.lit('"destination_topic": '), _quoted(F.col("destination_topic")), F.lit(", "),
