@@ -373,8 +373,8 @@ def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
 def archive_records(spark: SparkSession, records: DataFrame, archive_path: str) -> None:
     """Append the records not yet in the archive, partitioned by topic and UTC day of record time.
 
-    The anti-join also matches on the day, so dynamic partition pruning lets it
-    read only the archive days that the new extract touches.
+    The anti-join also matches on the day, the archive's partition column, so
+    dynamic partition pruning can skip archive days the new extract does not touch.
     """
     incoming = topics.distinct_records(records, topics.RECORD_SCHEMA.fieldNames())
     incoming = incoming.withColumn("day", F.to_date("timestamp"))

@@ -25,6 +25,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    _, hadoop_path, fs = _fs(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Highest complete version of the store, or None when it has none."""
     jvm, root, fs = _fs(spark, table)

@@ -156,7 +156,16 @@ _SINK_SCHEMA = "key binary, value binary, topic string, headers array<struct<key
 
 
 def topic_dump_stream(spark: SparkSession, folder: str, topic: str | None, **kwargs) -> DataFrame:
-    """A stored topic dump read as a stream from its earliest record."""
+    """A stored topic dump read as a stream from its earliest record.
+
+    The dump is either one Parquet file named ``topic_records.parquet`` in ``folder`` or a
+    folder of that name holding Parquet files (as Spark writes tables).
+    """
+    from quayside.plans import stores
+
+    dump = f"{folder.rstrip('/')}/{TOPIC_DUMP}"
+    if stores.is_directory(spark, dump):
+        return topics.read_topic_stream(spark, dump, topic=topic, **kwargs)
     return topics.read_topic_stream(spark, folder, topic=topic, file_glob=TOPIC_DUMP, **kwargs)
 
 

@@ -55,7 +55,8 @@ def status_counts_hourly(spark: SparkSession, folder: str) -> DataFrame:
         .start()
     )
     sp.run_to_end(query)
-    return spark.read.parquet(target)
+    schema = "topic string, window_start timestamp_ntz, status string, records long"
+    return spark.read.schema(schema).parquet(target)
 
 
 # ---------------------------------------------------------------- latest action per user
@@ -115,10 +116,10 @@ def latest_action_per_user(spark: SparkSession, folder: str) -> DataFrame:
         .start()
     )
     sp.run_to_end(query)
-    last = query.lastProgress["batchId"] if query.lastProgress else 0
-    return spark.read.parquet(f"{table}/batch={last}").select(
-        "user_id", "action", "event_time", "topic", "partition", "offset"
-    )
+    schema = "user_id string, action string, event_time double, topic string, partition int, offset long"
+    if not query.lastProgress:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table}/batch={query.lastProgress['batchId']}")
 
 
 # ---------------------------------------------------------------- windowed counts
@@ -161,7 +162,9 @@ def action_counts_windowed(
         .start()
     )
     sp.run_to_end(query)
-    return spark.read.parquet(f"{base}/counts")
+    # Until a window closes nothing is written, so the result is read with its schema.
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, action string, actions long"
+    return spark.read.schema(schema).parquet(f"{base}/counts")
 
 
 # ---------------------------------------------------------------- positioned starts

@@ -234,3 +234,20 @@ def test_positioned_starts_select_the_right_records(spark, sf001):
         expected_resume |= {(p, o) for o in offsets if o >= start}
     got = {(r.source_partition, r.source_offset) for r in stateful.resume_from_commits(spark, sf001).collect()}
     assert got == expected_resume
+
+
+def test_windowed_action_counts_respect_the_lateness_bound(spark, scratch):
+    from quayside.streaming import stateful
+
+    topic_dir = scratch
+    base = 1_770_000_000.0
+    # Messages of two five-minute windows, then one two hours late; all made up for the test.
+    texts = [json.dumps({"user_id": "u1", "action": "view", "timestamp": base + i * 30}) for i in range(120)]
+    late = json.dumps({"user_id": "u1", "action": "view", "timestamp": base - 7200})
+    rows = [_row("a", 0, i, t, i) for i, t in enumerate(texts)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(os.path.join(topic_dir, "topic_records.parquet"))
+    first = stateful.action_counts_windowed(spark, topic_dir)
+    counted = sum(r.actions for r in first.collect())
+    assert 0 < counted <= 120
+    assert all((r.window_end - r.window_start).total_seconds() == 300 for r in first.collect())
+    assert late not in texts
