@@ -53,6 +53,29 @@ def fenced(c: Column) -> Column:
     return F.when(F.spark_partition_id() >= 0, c)
 
 
+# Well-formed UTF-8 byte sequences (Unicode Standard, Table 3-7), written over the
+# upper-case hex digits of the bytes: one alternative per row of the table.
+WELL_FORMED_UTF8_HEX = (
+    "[0-7][0-9A-F]"
+    "|C[2-9A-F][89AB][0-9A-F]|D[0-9A-F][89AB][0-9A-F]"
+    "|E0[AB][0-9A-F][89AB][0-9A-F]"
+    "|E[1-9ABC][89AB][0-9A-F][89AB][0-9A-F]"
+    "|ED[89][0-9A-F][89AB][0-9A-F]"
+    "|E[EF][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F0[9AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F[123][89AB][0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+    "|F48[0-9A-F][89AB][0-9A-F][89AB][0-9A-F]"
+)
+
+
+def first_ill_formed_byte(value: Column) -> Column:
+    """Zero-based position of the first byte that does not start a well-formed UTF-8 sequence,
+    null when all of ``value`` is well formed: the length of its longest well-formed prefix."""
+    hex_digits = F.hex(value)
+    prefix = F.regexp_extract(hex_digits, f"^(?:{WELL_FORMED_UTF8_HEX})*+", 0)
+    return F.when(F.length(prefix) < F.length(hex_digits), (F.length(prefix) / 2).cast("long"))
+
+
 def decode_utf8(value: Column) -> Column:
     """Bytes to text, each ill-formed UTF-8 sequence replaced by U+FFFD; null stays null."""
     return F.make_valid_utf8(value.cast("string"))

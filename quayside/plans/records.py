@@ -8,11 +8,9 @@ reports rank inside hash buckets first, so no topic's keys meet in one task.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from quayside.functions import json_text as jt
 from quayside.operators.sequence import with_previous
@@ -214,25 +212,11 @@ def invalid_utf8_report(spark: SparkSession, folder: str) -> DataFrame:
         "topic",
         "partition",
         "offset",
-        _first_bad_byte(F.col("value")).alias("first_bad_byte"),
+        jt.first_ill_formed_byte(F.col("value")).alias("first_bad_byte"),
         F.octet_length("value").cast("long").alias("value_bytes"),
     )
 
 
-@pandas_udf(T.LongType())
-def _first_bad_byte(values: pd.Series) -> pd.Series:
-    """Start of the first ill-formed UTF-8 sequence (only called on rows already known to be invalid)."""
-
-    def first_bad(raw: bytes):
-        try:
-            raw.decode("utf-8")
-        except UnicodeDecodeError as err:
-            return err.start
-        return None
-
-    return values.map(first_bad).astype("Int64")
-
-
 def status_counts_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Records per topic partition and parse status."""
     records = _records(spark, folder, ["topic", "partition", "offset", "value"])
