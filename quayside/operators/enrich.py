@@ -258,7 +258,9 @@ def _metadata_members(generated_id: Column, extra: Mapping[str, Column]) -> Colu
         F.lit('"processing_timestamp": '),
         F.coalesce(F.col("processing_timestamp").cast("string"), F.lit("null")),
         F.lit(", "),
-        F.when(~F.col("_has_id"), F.concat(F.lit('"message_id": '), _quoted(generated_id), F.lit(", "))).otherwise(F.lit("")),
+        F.when(
+            ~F.col("_has_id"), F.concat(F.lit('"message_id": '), _quoted(generated_id), F.lit(", "))
+        ).otherwise(F.lit("")),
         F.lit('"source_topic": '), _quoted(F.col("source_topic")), F.lit(", "),
         F.lit('"destination_topic": '), _quoted(F.col("destination_topic")), F.lit(", "),
         F.lit('"enrichment_version": '), _quoted(F.col("enrichment_version")), F.lit(", "),

@@ -150,7 +150,9 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     # Records at or after the commit: one row per (group, partition), joined to the records of
     # that partition; the commit table is small (groups x partitions).
     behind = (
-        records.join(state.select("group_id", "topic", "partition", "current_offset", "out_of_range"), ["topic", "partition"])
+        records.join(
+            state.select("group_id", "topic", "partition", "current_offset", "out_of_range"), ["topic", "partition"]
+        )
         .where(F.col("out_of_range") | (F.col("offset") >= F.col("current_offset")))
         .groupBy("group_id", "topic", "partition")
         .agg(F.count(F.lit(1)).alias("lag"))
@@ -435,7 +437,11 @@ def _fields(spark: SparkSession, folder: str) -> DataFrame:
 
     df = _objects(spark, folder)
     exploded = df.select(
-        "topic", "partition", "offset", "timestamp", F.explode(m.top_level_members(F.col("payload"))).alias("field", "v")
+        "topic",
+        "partition",
+        "offset",
+        "timestamp",
+        F.explode(m.top_level_members(F.col("payload"))).alias("field", "v"),
     )
     return exploded.withColumn("json_type", m.kind(F.col("v"))).drop("v")
 

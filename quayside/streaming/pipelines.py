@@ -266,10 +266,8 @@ def pipeline_counters(
     that each topic gets its own conditional counters in the stream's observed metrics.
     """
     configure(spark)
-    names = [
-        r["topic"]
-        for r in spark.read.parquet(f"{folder}/{TOPIC_DUMP}").select("topic").distinct().limit(topic_limit + 1).collect()
-    ]
+    topic_names = spark.read.parquet(f"{folder}/{TOPIC_DUMP}").select("topic").distinct()
+    names = [r["topic"] for r in topic_names.limit(topic_limit + 1).collect()]
     if len(names) > topic_limit:
         raise ValueError("too many topics for per-topic stream metrics")
     base = run_folder(spark, "pipeline_counters")
