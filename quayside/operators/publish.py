@@ -31,8 +31,12 @@ def json_double(d: Column) -> Column:
     """A finite double as the shortest round-trip decimal: fixed notation with at least one fraction
     digit for 1e-4 <= |d| < 1e16, else ``d.ddde+XX``.
 
-    The JVM already gives the shortest digits (``1.770131494005342E9``); only the
-    placement of the decimal point and the exponent style differ.
+    The JVM's digits (``1.770131494005342E9``) are the shortest in almost every case;
+    when they run to 16 or more digits, the 15- and 16-digit spellings are tried and
+    the shortest that reads back as the same double is kept (the JVM can emit one
+    digit too many, as for 2**-24). Then only the placement of the decimal point and
+    the exponent style remain. Subnormal doubles (below about 2.2e-308) may keep an
+    extra digit.
     """
     body = F.regexp_replace(d.cast("string"), "^-", "")
     parts = F.struct(
@@ -48,13 +52,37 @@ def json_double(d: Column) -> Column:
             F.regexp_replace(unpadded, "0+$", "").alias("digits"),
             (p["int_len"] + p["exp_java"] - leading - 1).alias("e"),
         )
-        return _let(shape, _format)
+        return _let(_shortest(d, shape), _format)
 
     text = _let(parts, with_parts)
     sign = F.when(d < 0, F.lit("-")).when(d.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
     return F.when(d.isNotNull(), F.concat(sign, text))
 
 
+def _scientific_shape(text: Column) -> Column:
+    """Digits (no trailing zeros) and decimal exponent of a ``d.ddde±XX`` spelling."""
+    body = F.regexp_replace(text, "^-", "")
+    mantissa = F.split(body, "e").getItem(0)
+    return F.struct(
+        F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "0+$", "").alias("digits"),
+        F.get(F.split(body, "e"), 1).cast("int").alias("e"),
+    )
+
+
+def _shortest(d: Column, java_shape: Column) -> Column:
+    """The JVM's digits, or a 15- or 16-digit spelling that reads back as ``d`` when shorter."""
+    c15 = F.format_string("%.14e", d)
+    c16 = F.format_string("%.15e", d)
+    c17 = F.format_string("%.16e", d)
+    n = F.length(java_shape["digits"])
+    return (
+        F.when((n >= 16) & (c15.cast("double") == d), _scientific_shape(c15))
+        .when((n > 16) & (c16.cast("double") == d), _scientific_shape(c16))
+        .when(n > 17, _scientific_shape(c17))
+        .otherwise(java_shape)
+    )
+
+
 def _format(shape: Column) -> Column:
     digits, e = shape["digits"], shape["e"]
     n = F.length(digits)

@@ -80,3 +80,23 @@ def test_classification_matches_a_strict_parser(spark, batch):
     df = spark.createDataFrame(rows, "offset long, value string, topic string, timestamp timestamp_ntz")
     got = {r.offset: r.status for r in en.enrich_records(df).select("offset", "status").collect()}
     assert [got[i] for i in range(len(texts))] == [model.classify(t) for t in texts]
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(
+    st.lists(
+        st.floats(min_value=-1e15, max_value=1e15, allow_nan=False, allow_infinity=False, allow_subnormal=False)
+        | st.floats(min_value=1e-300, max_value=1e-4)
+        | st.floats(min_value=1e16, max_value=1e300),
+        min_size=50,
+        max_size=200,
+    )
+)
+def test_published_doubles_are_shortest_round_trip(spark, numbers):
+    from pyspark.sql import functions as F
+
+    from quayside.operators.publish import json_double
+
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(numbers)], "i long, x double")
+    got = {r.i: r.s for r in df.select("i", json_double(F.col("x")).alias("s")).collect()}
+    assert [got[i] for i in range(len(numbers))] == [repr(float(x)) for x in numbers]
