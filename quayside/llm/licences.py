@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.llm.common import stored
+from quayside.llm.common import let, stored
 
 #: Customary notices of each licence family, as authors write them; 0 stands for a version number.
 NOTICES = {
@@ -61,9 +61,13 @@ def paragraph_words(text: Column) -> Column:
 
 
 def _ngrams(words: Column) -> Column:
-    """Pairs of neighbouring words and single words."""
-    pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))), lambda a, b: F.concat_ws(" ", a, b))
-    return F.concat(words, pairs)
+    """Single words and pairs of neighbouring words."""
+
+    def with_pairs(words: Column) -> Column:
+        after = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
+        return F.concat(words, F.zip_with(words, after, lambda a, b: F.concat_ws(" ", a, b)))
+
+    return let(words, with_pairs)
 
 
 class LicenceModel(NamedTuple):
@@ -88,10 +92,14 @@ def _templates(spark: SparkSession) -> DataFrame:
 
 
 def _probabilities(scores: Column) -> Column:
-    top = F.array_max(scores)
-    shifted = F.transform(scores, lambda x: F.exp(x - top))
-    total = F.aggregate(shifted, F.lit(0.0), lambda a, b: a + b)
-    return F.transform(shifted, lambda x: x / total)
+    def normal(powers: Column) -> Column:
+        total = F.aggregate(powers, F.lit(0.0), lambda a, b: a + b)
+        return let(total, lambda total: F.transform(powers, lambda x: x / total))
+
+    def shifted(scores: Column) -> Column:
+        return let(F.array_max(scores), lambda top: F.transform(scores, lambda x: F.exp(x - top)))
+
+    return let(let(scores, shifted), normal)
 
 
 def fit_licences(background: DataFrame, max_rows: int = 4_000, false_alarms: float = 0.001, penalty: float = 0.001) -> LicenceModel:
@@ -164,17 +172,27 @@ def find_licences(docs: DataFrame, model: LicenceModel, confirmed: float = 0.7)
         return F.zip_with(total, own, lambda a, b: a + b)
 
     known = F.array_distinct(F.filter(_ngrams(paragraph_words(F.col("text"))), lambda term: term.isin(terms)))
-    chances = _probabilities(F.aggregate("known", F.array(*map(F.lit, model.biases)), add))
-    families = F.array(*map(F.lit, model.families))
+    biases, families = F.array(*map(F.lit, model.biases)), F.array(*map(F.lit, model.families))
+
+    def verdict(chances: Column) -> Column:
+        def named(probability: Column) -> Column:
+            family = F.get(families, (F.array_position(chances, probability) - 1).cast("int"))
+            return F.struct(family.alias("family"), probability.alias("probability"))
+
+        return let(F.array_max(chances), named)
+
+    def judged(known: Column) -> Column:
+        return F.when(F.size(known) > 0, let(_probabilities(F.aggregate(known, biases, add)), verdict))
+
+    # Exploding an array of one verdict or none computes it once and drops the other paragraphs.
+    reported = F.filter(
+        F.array(let(known, judged)),
+        lambda v: v.isNotNull() & (v["family"] != UNKNOWN) & (v["probability"] >= model.cutoff),
+    )
     scored = (
         paragraphs_of(docs)
-        .withColumn("known", known)
-        .filter(F.size("known") > 0)
-        .withColumn("chances", chances)
-        .withColumn("probability", F.array_max("chances"))
-        .withColumn("family", F.get(families, (F.array_position("chances", F.col("probability")) - 1).cast("int")))
-        .filter((F.col("family") != UNKNOWN) & (F.col("probability") >= model.cutoff))
-        .withColumn("words", paragraph_words(F.col("text")))
+        .select("doc_id", "paragraph", "text", F.explode(reported).alias("verdict"))
+        .select("doc_id", "paragraph", "text", "verdict.*", paragraph_words(F.col("text")).alias("words"))
     )
     agreement = F.lit(0.0)
     for family, notices in NOTICES.items():

@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import free_name, stored
+from quayside.llm.common import free_name, let, stored
 
 
 #: What rules may test. Shares are of the text's bytes; signs are ASCII punctuation other than ``.,;:``.
@@ -76,8 +76,7 @@ class RuleModel(NamedTuple):
 
     def score(self, text: Column) -> Column:
         """Probability that a text is of good quality; null texts count as empty."""
-        # The statistics stand once, inside a one-element array, however many rules test them.
-        return F.transform(F.array(text_statistics(text)), self._probability)[0]
+        return let(text_statistics(text), self._probability)
 
     def _probability(self, values: Column) -> Column:
         total = F.lit(self.bias)

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.llm.common import stored
+from quayside.llm.common import let, stored
 
 
 class Shard(NamedTuple):
@@ -57,14 +57,14 @@ def place(key: Column, shards: Sequence[Shard]) -> Column:
         }
         if len(below) == 1:
             return next(iter(below.values()))
-        # The draw stands once, inside a one-element array, and each branch below it is computed only when it won.
+
         def pick(name: Column) -> Column:
             out = None
             for full, column in below.items():
                 out = F.when(name == full, column) if out is None else out.when(name == full, column)
             return out
 
-        return F.transform(F.array(won), pick)[0]
+        return let(won, pick)
 
     return descend(tree, "").cast("int")
 
