@@ -151,7 +151,8 @@ def drop_repeated_lines(
 
     key, drops, result, name = (free_name(docs, x) for x in ("_id", "_drops", "_result", "lines"))
     text = F.coalesce(F.col("text"), F.lit(""))
-    joined = docs.join(repeated.toDF(key, drops), docs["doc_id"] == F.col(key), "left")
+    # Always a merge: the lists of lines grow with the corpus and don't belong in every task.
+    joined = docs.join(repeated.toDF(key, drops).hint("merge"), docs["doc_id"] == F.col(key), "left")
     affected = F.when(F.col(drops).isNotNull(), F.col("text"))
     done = joined.withColumn(result, cut(affected, F.col(drops)))
     total = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1

@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +22,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Pre-tokenisation of byte-level BPE: contractions, words and numbers with their leading space, other signs, white space.
-WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The possessive form finds the same words as the usual pattern, in less time.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 
 def _byte_letters() -> dict[str, int]:
@@ -31,27 +33,11 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-class _WordIds(dict):
-    """Token ids (little-endian unsigned 32-bit) of words seen lately; a word stands for a space and the word."""
-
-    def __init__(self, encoding: tiktoken.Encoding, most: int = 400_000):
-        super().__init__()
-        self.encoding, self.most = encoding, most
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(" " + word), dtype="<u4").tobytes()
-        if len(word) <= 40:
-            if len(self) >= self.most:
-                self.clear()
-            self[word] = ids
-        return ids
-
-
 class TextEncoder:
     """Token ids of texts under a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
 
-    Words are encoded once and remembered. Texts where words don't end at single spaces, or that
-    spell out a special token, take the plain way; both give the ids of ``Tokenizer.encode``.
+    The ids are those of ``Tokenizer.encode``, which itself only handles texts that spell out a
+    special token; the others take a path several times as fast.
     """
 
     def __init__(self, definition: str):
@@ -65,17 +51,14 @@ class TextEncoder:
         self.special = special
         self.tokenizer = Tokenizer.from_str(definition)
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.words = _WordIds(self.encoding)
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         if any(token in text for token in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if "  " in text or " \n" in text or text[-1:].isspace():
-            return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
-        first, *rest = text.split(" ")
-        head = np.array(self.encoding.encode_ordinary(first), dtype="<u4").tobytes()
-        return head + b"".join(map(self.words.__getitem__, rest))
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.encoding.encode_ordinary(text)
+        return array("I", ids).tobytes()
 
 
 def piece_lengths(tokens: int, capacity: int) -> list[int]:
