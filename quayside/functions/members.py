@@ -46,19 +46,17 @@ def as_string(payload: Column, name: str) -> Column:
     return F.when(kind(value) == "string", F.try_variant_get(value, "$", "string"))
 
 
-def raw_number(text: Column, name: str) -> Column:
-    """The member's number token as written (for members known to be numbers)."""
-    return F.get_json_object(text, f"$.{name}")
+def is_integer(payload: Column, name: str) -> Column:
+    """The member is a JSON number written without fraction or exponent.
 
+    Integers beyond a long are kept as decimals of 19 digits or more without a fraction.
+    """
+    return F.schema_of_variant(member(payload, name)).rlike(r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))$")
 
-def is_integer(payload: Column, text: Column, name: str) -> Column:
-    """The member is a JSON number written without fraction or exponent."""
-    return (kind(member(payload, name)) == "number") & raw_number(text, name).rlike(r"^-?[0-9]+$")
 
-
-def as_long(payload: Column, text: Column, name: str) -> Column:
+def as_long(payload: Column, name: str) -> Column:
     """The member when it is a JSON integer that fits a long."""
-    return F.when(is_integer(payload, text, name), raw_number(text, name).try_cast("long"))
+    return F.when(is_integer(payload, name), F.try_variant_get(payload, f"$.{name}", "long"))
 
 
 def as_double(payload: Column, name: str) -> Column:
@@ -67,6 +65,15 @@ def as_double(payload: Column, name: str) -> Column:
     return F.when(kind(value) == "number", F.try_variant_get(value, "$", "double"))
 
 
+def written(payload: Column, text: Column, name: str) -> Column:
+    """A member's JSON text as the message spells it (objects keep their member order).
+
+    If the member is repeated, the last value counts; it is then spelled by the JSON writer.
+    """
+    places = F.size(F.filter(F.json_object_keys(text), lambda key: key == name))
+    return F.when(places > 1, F.to_json(member(payload, name))).otherwise(F.get_json_object(text, f"$.{name}"))
+
+
 def as_text(payload: Column, text: Column, name: str) -> Column:
     """A string member as is, any other non-null member as its JSON text as written
     (numbers keep their spelling, objects their member order)."""
@@ -75,15 +82,14 @@ def as_text(payload: Column, text: Column, name: str) -> Column:
     return (
         F.when(k == "string", F.try_variant_get(value, "$", "string"))
         .when(k.isNull() | (k == "null"), F.lit(None).cast("string"))
-        .otherwise(F.get_json_object(text, f"$.{name}"))
+        .otherwise(written(payload, text, name))
     )
 
 
-def string_or_integer_text(payload: Column, text: Column, name: str) -> Column:
+def string_or_integer_text(payload: Column, name: str) -> Column:
     """A string member as is, an integer member as its decimal text, else null."""
-    return F.when(
-        kind(member(payload, name)) == "string", F.try_variant_get(member(payload, name), "$", "string")
-    ).when(is_integer(payload, text, name), raw_number(text, name))
+    value = member(payload, name)
+    return F.when((kind(value) == "string") | is_integer(payload, name), F.try_variant_get(value, "$", "string"))
 
 
 def top_level_members(payload: Column) -> Column:

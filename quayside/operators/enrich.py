@@ -139,8 +139,10 @@ def enrich_records(
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
     collides = F.arrays_overlap(keys, F.array(*[F.lit(n) for n in overwrite_names]))
     # Cheapest tests first: the conditions short-circuit, and the nested-key check re-serialises.
+    replaces_metadata = F.lit(not set(ENRICHMENT_FIELDS).isdisjoint(extra))
     needs_exact = (
-        repeated
+        replaces_metadata
+        | repeated
         | collides
         | jt.has_noncanonical_escape(F.col("_trimmed"))
         | ~jt.numbers_are_canonical(F.col("_structure"))

@@ -310,14 +310,12 @@ def size_quantiles_approx(spark: SparkSession, folder: str, accuracy: int = 10_0
     )
 
 
-def error_spike_detection(
-    spark: SparkSession, folder: str, min_records: int = 20, threshold: float = 3.0
-) -> DataFrame:
+def error_spike_detection(spark: SparkSession, folder: str, threshold: float = 3.0) -> DataFrame:
     """Hourly share of records that become error records per topic, against the topic's normal share.
 
     The baseline is the topic's pooled error share over all hours; an hour is a
     spike when its share exceeds the baseline by more than ``threshold`` binomial
-    standard deviations for its record count and it has at least ``min_records``.
+    standard deviations for its record count.
     """
     records = _records(spark, folder, ["topic", "partition", "offset", "timestamp", "value"])
     text = jt.decode_utf8(F.col("value"))
@@ -338,7 +336,7 @@ def error_spike_detection(
     z = F.when(spread > 0, (F.col("share") - F.col("baseline_share")) / spread)
     return scored.withColumn("z_score", z).withColumn(
         "is_spike",
-        F.coalesce((F.col("records") >= min_records) & (F.col("z_score") > threshold), F.lit(False)),
+        F.coalesce(F.col("z_score") > threshold, F.lit(False)),
     )
 
 
@@ -403,7 +401,7 @@ def distinct_users_approx(spark: SparkSession, folder: str, rsd: float = 0.01) -
     from quayside.functions import members as m
 
     df = _objects(spark, folder)
-    user = m.string_or_integer_text(F.col("payload"), F.col("text"), "user_id")
+    user = m.string_or_integer_text(F.col("payload"), "user_id")
     return (
         df.select("topic", F.to_date("timestamp").alias("day"), user.alias("user_id"))
         .where(F.col("user_id").isNotNull())

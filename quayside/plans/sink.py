@@ -49,13 +49,13 @@ def read_enriched_topic(spark: SparkSession, folder: str) -> DataFrame:
         kind.alias("kind"),
         m.as_text(p, t, "message_id").alias("message_id"),
         m.as_string(p, "processed_at").alias("processed_at"),
-        m.as_long(p, t, "processing_timestamp").alias("processing_timestamp"),
+        m.as_long(p, "processing_timestamp").alias("processing_timestamp"),
         m.as_string(p, "source_topic").alias("source_topic"),
         m.as_string(p, "destination_topic").alias("destination_topic"),
         m.as_string(p, "enrichment_version").alias("enrichment_version"),
         etype.alias("enrichment_type"),
-        m.as_long(p, t, "original_message_size").alias("original_message_size"),
-        m.as_long(p, t, "enriched_message_size").alias("enriched_message_size"),
+        m.as_long(p, "original_message_size").alias("original_message_size"),
+        m.as_long(p, "enriched_message_size").alias("enriched_message_size"),
         m.as_string(p, "processing_node").alias("processing_node"),
         m.as_string(p, "error_details").alias("error_details"),
     )
@@ -75,8 +75,8 @@ def verify_enriched_output(spark: SparkSession, folder: str) -> DataFrame:
         check(f"missing_{f}", F.coalesce(m.kind(m.member(p, f)) == "null", F.lit(True)))
         for f in en.ENRICHMENT_FIELDS
     ]
-    original = m.as_long(p, t, "original_message_size")
-    enriched = m.as_long(p, t, "enriched_message_size")
+    original = m.as_long(p, "original_message_size")
+    enriched = m.as_long(p, "enriched_message_size")
     checks += [
         check("wrong_destination", ~m.as_string(p, "destination_topic").eqNullSafe(F.col("topic"))),
         check("wrong_version", ~m.as_string(p, "enrichment_version").eqNullSafe(F.lit(en.ENRICHMENT_VERSION))),
@@ -227,7 +227,7 @@ def sink_size_audit(spark: SparkSession, folder: str) -> DataFrame:
     df = sink_messages(spark, folder, ["topic", "partition", "offset", "value"])
     p, t = F.col("payload"), F.col("text")
     df = df.where(_enrichment_type(p) == en.ENRICHMENT_TYPE)
-    reported = m.as_long(p, t, "original_message_size")
+    reported = m.as_long(p, "original_message_size")
     return df.select(
         "topic",
         "partition",
@@ -244,7 +244,7 @@ def sink_latency_quantiles(spark: SparkSession, folder: str, accuracy: int = 10_
     """Approximate percentiles of sink append time minus enrichment time, per sink topic."""
     df = sink_messages(spark, folder, ["topic", "partition", "offset", "timestamp", "value"])
     p, t = F.col("payload"), F.col("text")
-    stamped = m.as_long(p, t, "processing_timestamp")
+    stamped = m.as_long(p, "processing_timestamp")
     from quayside.functions import clock as clk
 
     delay = clk.processing_timestamp(F.col("timestamp")) - stamped

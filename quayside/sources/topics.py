@@ -69,16 +69,14 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
     return df.select(*columns).repartition(partitions, *POSITION).distinct()
 
 
-def distinct_records_in_stream(df: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Streaming form of ``distinct_records``: drop a record read again within ``delay``.
+def distinct_records_in_stream(df: DataFrame) -> DataFrame:
+    """Streaming form of ``distinct_records``: drop a record read again, however much later.
 
-    The watermark is on arrival (the micro-batch's processing time), not on the
-    record's own timestamp, so a record is never dropped for carrying an old
-    timestamp; the de-duplication state holds the positions seen in the last
-    ``delay`` of processing time and survives restarts in the checkpoint.
+    The state holds every position seen (no values) and survives restarts in the checkpoint,
+    so it grows with the dump; keep it in the RocksDB state store. A Kafka source tracks its
+    own offsets and needs none of this.
     """
-    arrival = df.withColumn("_arrival", F.current_timestamp())
-    return arrival.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(POSITION).drop("_arrival")
+    return df.dropDuplicates(list(POSITION))
 
 
 def decoded(df: DataFrame) -> DataFrame:

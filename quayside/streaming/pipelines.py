@@ -27,7 +27,6 @@ from quayside.session import configure, run_folder
 from quayside.sources import topics
 
 TOPIC_DUMP = "topic_records.parquet"
-COUNTERS = "enrichment_counters"
 
 
 @dataclass
@@ -60,14 +59,6 @@ def enrichment_outputs(records: DataFrame, settings: EnrichmentSettings) -> Data
         extra_fields=settings.extra_fields,
         id_with_position=settings.id_with_position,
     )
-    is_object = F.col("status") == jt.STATUS_OBJECT
-    df = df.observe(
-        COUNTERS,
-        F.count(F.lit(1)).alias("received"),
-        F.count_if(is_object).alias("enriched"),
-        F.count_if(~is_object).alias("error_records"),
-        F.count_if(~en.error_filter_keeps(F.col("message"))).alias("filtered_out"),
-    )
     if settings.drop_errors:
         df = df.where(en.error_filter_keeps(F.col("message")))
     if settings.objects_only:
@@ -121,22 +112,6 @@ def _ordered_batch_writer(settings: EnrichmentSettings, sink_folder: str):
     return write
 
 
-def stream_counters(query: StreamingQuery) -> dict[str, int]:
-    """Records received, enriched, turned into error records and removed by the textual filter,
-    summed over the query's recent micro-batches (the ``enrichment_counters`` observed metrics)."""
-    totals = {"received": 0, "enriched": 0, "error_records": 0, "filtered_out": 0}
-    for progress in query.recentProgress:
-        observed = progress["observedMetrics"] or {}
-        metrics = observed.get(COUNTERS)
-        if metrics is None:
-            continue
-        values = metrics.asDict() if hasattr(metrics, "asDict") else dict(metrics)
-        for name in totals:
-            if values.get(name) is not None:
-                totals[name] += int(values[name])
-    return totals
-
-
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for an availableNow query to drain its input, surfacing any failure."""
     query.awaitTermination()
@@ -243,65 +218,51 @@ def drain_topic(
     Each round is one micro-batch reading one file of the topic folder (files
     hold at most ``cap`` records; with Kafka, ``maxOffsetsPerTrigger`` plays this
     role) and commits to the checkpoint before the next; the query stops when
-    nothing is left unread. Raises if any round read more than the cap.
+    nothing is left unread. Raises before reading if a file holds more than the cap.
     """
     configure(spark)
     records = topics.read_topic_stream(spark, topic_folder, topic=source_topic, max_files_per_trigger=1)
-    query = run_to_end(
-        start_enrichment(records, EnrichmentSettings(source_topic=source_topic), sink_folder, checkpoint)
-    )
-    largest = max((p["numInputRows"] for p in query.recentProgress), default=0)
+    waiting = spark.read.schema(topics.RECORD_SCHEMA).parquet(topic_folder)
+    largest = waiting.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] or 0
     if largest > cap:
-        raise RuntimeError(f"a round read {largest} records, more than the cap of {cap}")
+        raise ValueError(f"a round would read {largest} records, more than the cap of {cap}")
+    run_to_end(start_enrichment(records, EnrichmentSettings(source_topic=source_topic), sink_folder, checkpoint))
     return sink_contents(spark, sink_folder)
 
 
-def pipeline_counters(
-    spark: SparkSession, folder: str, sink_topic: str = en.DEFAULT_SINK_TOPIC, topic_limit: int = 10_000
-) -> DataFrame:
-    """Per source topic: received, enriched, error records and filtered out, read from the
-    observed metrics of one enrichment stream over every topic.
+def start_counting(records: DataFrame, counts_folder: str, checkpoint: str, sink_topic: str) -> StreamingQuery:
+    """Enrich ``records`` as a stream and store each micro-batch's counts per source topic.
 
-    The topic names (a short list, checked against ``topic_limit``) are read first so
-    that each topic gets its own conditional counters in the stream's observed metrics.
+    A batch that is run again after a failure replaces its own counts, so the sum over
+    ``counts_folder`` is right after any number of batches and restarts.
     """
+    outputs = en.enrich_records(records, sink_topic=sink_topic)
+    is_object = F.col("status") == jt.STATUS_OBJECT
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        batch.groupBy("topic").agg(
+            F.count(F.lit(1)).alias("received"),
+            F.count_if(is_object).alias("enriched"),
+            F.count_if(~is_object).alias("error_records"),
+            F.count_if(~en.error_filter_keeps(F.col("message"))).alias("filtered_out"),
+        ).write.mode("overwrite").parquet(f"{counts_folder}/batch={batch_id}")
+
+    writer = outputs.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
+def stream_counters(spark: SparkSession, counts_folder: str) -> DataFrame:
+    """Per source topic: records received, enriched, turned into error records and removed by the filter."""
+    names = ("received", "enriched", "error_records", "filtered_out")
+    schema = "topic string, " + ", ".join(f"{name} long" for name in names)
+    counts = spark.read.schema(schema).parquet(counts_folder)
+    return counts.groupBy("topic").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def pipeline_counters(spark: SparkSession, folder: str, sink_topic: str = en.DEFAULT_SINK_TOPIC) -> DataFrame:
+    """Per source topic: received, enriched, error records and filtered out, counted by one running stream."""
     configure(spark)
-    topic_names = spark.read.parquet(f"{folder}/{TOPIC_DUMP}").select("topic").distinct()
-    names = [r["topic"] for r in topic_names.limit(topic_limit + 1).collect()]
-    if len(names) > topic_limit:
-        raise ValueError("too many topics for per-topic stream metrics")
     base = run_folder(spark, "pipeline_counters")
     records = topics.distinct_records_in_stream(topic_dump_stream(spark, folder, None))
-    outputs = en.enrich_records(records, sink_topic=sink_topic)
-    is_object = F.col("status") == jt.STATUS_OBJECT
-    dropped = ~en.error_filter_keeps(F.col("message"))
-    metrics = []
-    for i, name in enumerate(names):
-        mine = F.col("topic") == name
-        metrics += [
-            F.count_if(mine).alias(f"received_{i}"),
-            F.count_if(mine & is_object).alias(f"enriched_{i}"),
-            F.count_if(mine & ~is_object).alias(f"error_records_{i}"),
-            F.count_if(mine & dropped).alias(f"filtered_out_{i}"),
-        ]
-    observed = outputs.observe("per_topic", *metrics)
-    query = run_to_end(
-        topics.as_sink_records(observed, sink_topic)
-        .writeStream.format("parquet")
-        .option("path", f"{base}/sink")
-        .option("checkpointLocation", f"{base}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    totals = {name: [0, 0, 0, 0] for name in names}
-    for progress in query.recentProgress:
-        values = (progress["observedMetrics"] or {}).get("per_topic")
-        if values is None:
-            continue
-        values = values.asDict() if hasattr(values, "asDict") else dict(values)
-        for i, name in enumerate(names):
-            for j, field in enumerate(("received", "enriched", "error_records", "filtered_out")):
-                totals[name][j] += int(values.get(f"{field}_{i}") or 0)
-    rows = [(name, *counts) for name, counts in totals.items()]
-    schema = "topic string, received long, enriched long, error_records long, filtered_out long"
-    return spark.createDataFrame(rows, schema)
+    run_to_end(start_counting(records, f"{base}/counts", f"{base}/checkpoint", sink_topic))
+    return stream_counters(spark, f"{base}/counts")

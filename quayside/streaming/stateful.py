@@ -68,7 +68,7 @@ def _actions(df: DataFrame) -> DataFrame:
     df = df.withColumn("_text", text).withColumn("_payload", m.parse_object(F.col("_text")))
     p, t = F.col("_payload"), F.col("_text")
     return df.select(
-        m.string_or_integer_text(p, t, "user_id").alias("user_id"),
+        m.string_or_integer_text(p, "user_id").alias("user_id"),
         m.as_string(p, "action").alias("action"),
         m.as_double(p, "timestamp").alias("event_time"),
         "topic",

@@ -7,6 +7,7 @@ import model
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.functions import members
 from quayside.operators import enrich as en
 
 CLOCK = dt.datetime(2024, 1, 1, 0, 0, 1, 120999)
@@ -131,3 +132,28 @@ def test_clock_fields(spark, text):
     assert row.processed_at == "2024-01-01T00:00:01.120999"
     assert row.processing_timestamp == 1704067201120
     assert row.message_id == "msg_1704067201120"
+
+
+def test_odd_members_are_rewritten_as_valid_json(spark):
+    # Made-up messages: half a surrogate pair, a number beyond doubles, repeated members.
+    texts = ['{"a":1,"a":2,"message_id":"\\ud800"}', '{"a":1e999,"a":1e999}', '{"message_id":7,"message_id":8}']
+    rows = [("t", 0, i, text, CLOCK) for i, text in enumerate(texts)]
+    records = spark.createDataFrame(rows, "topic string, partition int, offset long, value string, timestamp timestamp_ntz")
+    got = {r.offset: r for r in en.enrich_records(records).collect()}
+    assert json.loads(got[0].message)["a"] == 2 and got[0].message_id == "?"
+    assert got[1].message.startswith('{"a": 1e999, ')
+    assert json.loads(got[2].message)["message_id"] == 8 and got[2].message_id == "8"
+
+
+def test_extra_field_replaces_a_metadata_member(spark):
+    records = spark.createDataFrame([("t", '{"a":1}', CLOCK)], "topic string, value string, timestamp timestamp_ntz")
+    row = en.enrich_records(records, extra_fields={"processing_node": F.lit("mine")}).first()
+    assert row.message.count('"processing_node"') == 1 and json.loads(row.message)["processing_node"] == "mine"
+
+
+def test_last_value_of_a_repeated_member_counts(spark):
+    texts = ['{"n":10,"n":20,"u":1,"u":2}', '{"n":1.0,"u":"x","u":3}']
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select("t", members.parse_object(F.col("t")).alias("p"))
+    p = F.col("p")
+    got = df.select(members.as_long(p, "n"), members.string_or_integer_text(p, "u"), members.as_text(p, F.col("t"), "u")).collect()
+    assert [tuple(r) for r in got] == [(20, "2", "2"), (None, "3", "3")]

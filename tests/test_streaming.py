@@ -104,13 +104,19 @@ def test_filters_and_parallel_order(spark, scratch):
             assert offsets == sorted(offsets)
 
 
-def test_counters_are_metrics_of_the_running_stream(spark, scratch):
+def test_counters_survive_many_batches_and_a_restart(spark, scratch):
     topic_dir = os.path.join(scratch, "topic")
     texts = ['{"action":"error"}', '{"ok":1}', "[1]", None, "nope"]
-    _land(spark, topic_dir, [_row("a", 0, o, t, o) for o, t in enumerate(texts)])
-    records = topics.read_topic_stream(spark, topic_dir, topic="a")
-    query = sp.run_to_end(sp.start_enrichment(records, sp.EnrichmentSettings(source_topic="a"), f"{scratch}/sink", f"{scratch}/ckpt"))
-    assert sp.stream_counters(query) == {"received": 5, "enriched": 2, "error_records": 3, "filtered_out": 4}
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        for round_ in range(2):
+            for o, t in enumerate(texts):
+                _land(spark, topic_dir, [_row("a", round_, o, t, o)])
+            records = topics.read_topic_stream(spark, topic_dir, topic="a", max_files_per_trigger=1)
+            sp.run_to_end(sp.start_counting(records, f"{scratch}/counts", f"{scratch}/ckpt", "topic-b"))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert [tuple(r) for r in sp.stream_counters(spark, f"{scratch}/counts").collect()] == [("a", 10, 4, 6, 8)]
 
 
 def test_pipeline_counters_match_the_batch_counters(spark, sf001):
