@@ -87,12 +87,9 @@ def embedding_groups(
     """
     given = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     largest = F.array_max(F.transform("embedding", F.abs))
-    usable = (
-        F.coalesce(~F.exists("embedding", lambda x: x.isNull() | F.isnan(x)), F.lit(False))
-        & (largest > 0)
-        & (largest < float("inf"))
-        & F.col("vec_id").isNotNull()
-    )
+    usable = F.coalesce(
+        ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x)) & (largest > 0) & (largest < float("inf")), F.lit(False)
+    ) & F.col("vec_id").isNotNull()
     distinct = stored(
         given.filter(usable)
         .groupBy("embedding")

@@ -106,8 +106,8 @@ def fit_licences(background: DataFrame, max_rows: int = 4_000, false_alarms: flo
     """Learn the families from ``NOTICES`` and "no licence" from ordinary paragraphs (``text``).
 
     Notices are varied by leaving out words, so that shortened ones are known too. At most
-    ``max_rows`` paragraphs serve as background, chosen by a hash of their text; those that share
-    most words with a notice are left out. Half of them train, and on the other half the cut-off
+    about ``max_rows`` paragraphs serve as background, chosen by a hash of their text; those with
+    words of licences are left out. Half of them train, and on the other half the cut-off
     is set so that at most the share ``false_alarms`` would be reported.
     """
     spark = background.sparkSession
@@ -115,8 +115,11 @@ def fit_licences(background: DataFrame, max_rows: int = 4_000, false_alarms: flo
     words = paragraph_words(F.col("text"))
     legal = F.array(*(F.lit(word) for word in ("license", "licence", "licensed", "copyright", "permission", "permitted", "redistribute")))
     hashed = F.xxhash64("text")
+    share = min(1.0, max_rows / max(1, background.count()))
     plain = (
-        background.select("text").orderBy(hashed).limit(max_rows)
+        background.filter(F.pmod(hashed, F.lit(1_000_000_000)) < share * 1_000_000_000)
+        .select("text")
+        .distinct()  # a line that many documents repeat counts once
         .select(words.alias("words"), F.pmod(hashed, F.lit(2)).alias("half"))
         .filter(~F.arrays_overlap("words", legal))
     )

@@ -17,6 +17,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.llm.common import free_name, let, stored
 
@@ -57,7 +58,7 @@ def statistics_of(text: str | None) -> list[float]:
     ]
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def text_statistics(texts: pd.Series) -> pd.Series:
     return pd.Series([statistics_of(text) for text in texts], dtype=object)
 
