@@ -365,7 +365,10 @@ def archive_records(spark: SparkSession, records: DataFrame, archive_path: str)
     if _exists(spark, archive_path):
         existing = read_archive(spark, archive_path).select(*topics.POSITION, "day")
         incoming = incoming.join(existing, [*topics.POSITION, "day"], "left_anti")
-    incoming.select(*ARCHIVE_COLUMNS).write.mode("append").partitionBy("topic", "day").parquet(archive_path)
+    # At most eight files for a topic and day, however many tasks there are; a hot topic is still split.
+    slices = F.pmod(F.xxhash64("partition", "offset"), F.lit(8))
+    dealt = incoming.select(*ARCHIVE_COLUMNS).repartition("topic", "day", slices)
+    dealt.write.mode("append").partitionBy("topic", "day").parquet(archive_path)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
