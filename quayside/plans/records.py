@@ -8,12 +8,12 @@ reports rank inside hash buckets first, so no topic's keys meet in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions import json_text as jt
-from quayside.operators.sequence import with_previous
+from quayside.operators.sequence import DEFAULT_BLOCK, with_previous
 from quayside.sources import tables, topics
 
 TOP_BUCKETS = 64
@@ -108,12 +108,15 @@ def compact_into(spark: SparkSession, table: str, records: DataFrame) -> DataFra
     return spark.read.parquet(path)
 
 
-def compact_topic_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Latest value per (topic, partition, key) as a compacted topic keeps it; tombstones delete."""
+def compact_topic_by_key(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Latest value per (topic, partition, key) as a compacted topic keeps it; tombstones delete.
+
+    The result is merged into ``table``, or into a new one.
+    """
     from quayside.session import run_folder
 
     records = _records(spark, folder, ["topic", "partition", "offset", "key", "value", "timestamp"])
-    table = f"{run_folder(spark, 'compact_topic_by_key')}/compacted"
+    table = table or f"{run_folder(spark, 'compact_topic_by_key')}/compacted"
     return compact_into(spark, table, records).select(
         "topic", "partition", "key", "offset", "value", "record_time"
     )
@@ -140,6 +143,7 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     """How far each consumer group is behind on each partition it has committed to."""
     commits = _current_commits(tables.load(spark, folder, "committed_offsets"))
     records = _records(spark, folder, ["topic", "partition", "offset"])
+    blocked = records.withColumn("block", _offset_block(F.col("offset")))
     bounds = _partition_bounds(records)
     state = commits.join(bounds, ["topic", "partition"], "left")
     out_of_range = F.coalesce(
@@ -147,34 +151,37 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(False),
     )
     state = state.withColumn("out_of_range", out_of_range)
-    # Records at or after the commit: one row per (group, partition), joined to the records of
-    # that partition; the commit table is small (groups x partitions).
-    behind = (
-        records.join(
-            state.select("group_id", "topic", "partition", "current_offset", "out_of_range"), ["topic", "partition"]
-        )
-        .where(F.col("out_of_range") | (F.col("offset") >= F.col("current_offset")))
-        .groupBy("group_id", "topic", "partition")
-        .agg(F.count(F.lit(1)).alias("lag"))
+    # Whole blocks past the commit count by their totals; only the block that holds the commit is
+    # looked at record by record, so a hot partition is never joined as a whole.
+    blocks = blocked.groupBy("topic", "partition", "block").agg(F.count(F.lit(1)).alias("held"))
+    group = ["group_id", "topic", "partition"]
+    from_block = F.when(F.col("out_of_range"), F.lit(None)).otherwise(_offset_block(F.col("current_offset")))
+    ranges = state.select(*group, "current_offset", from_block.alias("from_block"))
+    later = (
+        ranges.join(blocks, ["topic", "partition"])
+        .where(F.col("from_block").isNull() | (F.col("block") > F.col("from_block")))
+        .select(*group, "held")
     )
-    return (
-        state.join(behind, ["group_id", "topic", "partition"], "left")
-        .select(
-            "group_id",
-            "topic",
-            "partition",
-            "current_offset",
-            "log_end",
-            "out_of_range",
-            F.coalesce(F.col("lag"), F.lit(0)).cast("long").alias("lag"),
-        )
+    inside = (
+        ranges.withColumnRenamed("from_block", "block")
+        .join(blocked, ["topic", "partition", "block"])
+        .where(F.col("offset") >= F.col("current_offset"))
+        .groupBy(*group)
+        .agg(F.count(F.lit(1)).alias("held"))
     )
+    behind = later.unionByName(inside).groupBy(*group).agg(F.sum("held").alias("lag"))
+    lag = F.coalesce(F.col("lag"), F.lit(0)).cast("long").alias("lag")
+    return state.join(behind, group, "left").select(*group, "current_offset", "log_end", "out_of_range", lag)
+
+
+def _offset_block(offset: Column) -> Column:
+    return F.floor(offset / F.lit(DEFAULT_BLOCK))
 
 
 def next_commits(spark: SparkSession, folder: str, group: str) -> DataFrame:
     """Per partition present: the offset to commit after processing everything, and the group's
     current commit (null when it has none)."""
-    records = _records(spark, folder, ["topic", "partition", "offset"])
+    records = tables.load(spark, folder, "topic_records")  # copies don't change the largest offset
     ends = records.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("committed_offset"))
     commits = tables.load(spark, folder, "committed_offsets").where(F.col("group_id") == group)
     current = _current_commits(commits).select(
@@ -194,12 +201,17 @@ def store_commits(spark: SparkSession, store: str, commits: DataFrame) -> str:
     return stores.upsert(spark, store, rows, ["group_id", "topic", "partition"])
 
 
-def commit_progress(spark: SparkSession, folder: str, group: str = "enrich-main") -> DataFrame:
-    """Offsets a group should commit after processing everything, stored in its offset store."""
+def commit_progress(
+    spark: SparkSession, folder: str, group: str = "enrich-main", store: str | None = None
+) -> DataFrame:
+    """Offsets a group should commit after processing everything, upserted into the offset store ``store``.
+
+    Without a ``store`` the run makes one of its own.
+    """
     from quayside.session import run_folder
 
     commits = next_commits(spark, folder, group)
-    store_commits(spark, f"{run_folder(spark, 'commit_progress')}/offsets", commits)
+    store_commits(spark, store or f"{run_folder(spark, 'commit_progress')}/offsets", commits)
     return commits
 
 
@@ -242,18 +254,19 @@ def partition_throughput(spark: SparkSession, folder: str) -> DataFrame:
     ).withColumn("minute", F.col("minute").cast("timestamp_ntz"))
 
 
-def _topic_totals(records: DataFrame) -> DataFrame:
-    return records.groupBy("topic").agg(F.count(F.lit(1)).alias("topic_records"))
+def _key_counts(spark: SparkSession, folder: str, name: str) -> tuple[DataFrame, DataFrame]:
+    """Records per topic and key, null keys left out, and per topic (``topic_records``, null keys included)."""
+    records = _records(spark, folder, ["topic", "partition", "offset", "key"])
+    counts = records.groupBy("topic", "key").agg(F.count(F.lit(1)).alias(name))
+    totals = counts.groupBy("topic").agg(F.sum(name).alias("topic_records"))
+    return counts.where(F.col("key").isNotNull()), totals
 
 
 def hot_keys_top(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k most frequent message keys of each topic and their share of the topic's records."""
-    records = _records(spark, folder, ["topic", "partition", "offset", "key"])
-    counts = records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    counts, totals = _key_counts(spark, folder, "records")
     top = top_k_per_group(counts, ["topic"], [F.col("records").desc(), F.col("key").asc()], k, ["key"])
-    return top.join(_topic_totals(records), "topic").select(
+    return top.join(totals, "topic").select(
         "topic",
         F.col("rank").cast("int").alias("rank"),
         "key",
@@ -279,12 +292,9 @@ def heavy_keys_approx(spark: SparkSession, folder: str, share: float = 0.01) ->
     Counts are exact: a grouped count with map-side combining keeps one row per
     key per task, which bounds memory by distinct keys, not by records.
     """
-    records = _records(spark, folder, ["topic", "partition", "offset", "key"])
-    counts = records.where(F.col("key").isNotNull()).groupBy("topic", "key").agg(
-        F.count(F.lit(1)).alias("est_records")
-    )
+    counts, totals = _key_counts(spark, folder, "est_records")
     return (
-        counts.join(_topic_totals(records), "topic")
+        counts.join(totals, "topic")
         .where(F.col("est_records") >= F.lit(share) * F.col("topic_records"))
         .select("topic", "key", "est_records")
     )
@@ -377,11 +387,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return stores.path_exists(spark, path)
 
 
-def archive_topic(spark: SparkSession, folder: str) -> DataFrame:
-    """Land the topic dump in an archive partitioned by topic and day, once per record."""
+def archive_topic(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Land the topic dump in an archive partitioned by topic and day, once per record.
+
+    A run on an ``archive`` that exists adds only records it lacks; by default a new one is made.
+    """
     from quayside.session import run_folder
 
-    path = f"{run_folder(spark, 'archive_topic')}/archive"
+    path = archive or f"{run_folder(spark, 'archive_topic')}/archive"
     archive_records(spark, tables.load(spark, folder, "topic_records"), path)
     return read_archive(spark, path)
 

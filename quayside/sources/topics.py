@@ -13,6 +13,8 @@ keeps one row per position.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -154,14 +156,37 @@ def read_kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame
     )
 
 
-def kafka_sink_options(bootstrap_servers: str, checkpoint: str) -> dict[str, str]:
-    """Options for ``writeStream.format("kafka")``; the topic travels in each row's ``topic`` column."""
-    return {"kafka.bootstrap.servers": bootstrap_servers, "checkpointLocation": checkpoint}
+#: Where messages are appended: a Parquet-backed topic folder, or the options of a Kafka writer.
+Sink = str | Mapping[str, str]
+
+
+def kafka_sink_options(bootstrap_servers: str) -> dict[str, str]:
+    """Options of a Kafka writer; the topic travels in each row's ``topic`` column."""
+    return {"kafka.bootstrap.servers": bootstrap_servers, "includeHeaders": "true"}
+
+
+def write_records(records: DataFrame, sink: Sink, mode: str = "append") -> None:
+    """Write sink records as one batch, to a topic folder or to Kafka (which only appends)."""
+    if isinstance(sink, str):
+        records.write.mode(mode).parquet(sink)
+    else:
+        records.write.format("kafka").options(**sink).save()
 
 
 # ---------------------------------------------------------------- sink records
 
 
+def append_messages(df: DataFrame, sink: Sink, topic: str, headers: Mapping[str, str], message: str = "value") -> None:
+    """Append each row's ``message`` text to a topic without a key; ``headers`` maps header names to columns."""
+    records = df.select(
+        F.lit(None).cast("binary").alias("key"),
+        F.encode(F.col(message), "UTF-8").alias("value"),
+        F.lit(topic).alias("topic"),
+        F.array(*(_header(name, F.col(column)) for name, column in headers.items())).alias("headers"),
+    )
+    write_records(records, sink)
+
+
 def _header(name: str, value: Column) -> Column:
     return F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
 

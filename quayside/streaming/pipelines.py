@@ -73,20 +73,29 @@ def enrichment_outputs(records: DataFrame, settings: EnrichmentSettings) -> Data
 def start_enrichment(
     records: DataFrame,
     settings: EnrichmentSettings,
-    sink_folder: str,
+    sink: topics.Sink,
     checkpoint: str,
     *,
+    from_kafka: bool = False,
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
 ) -> StreamingQuery:
-    """Start the stream: dedupe positions, enrich, filter, append sink records to ``sink_folder``."""
-    outputs = enrichment_outputs(topics.distinct_records_in_stream(records), settings)
+    """Start the stream: enrich, filter, append sink records to ``sink``, a topic folder or Kafka options.
+
+    Records of a stored dump are kept once per position. With ``from_kafka`` that step and its
+    shuffle are left out, since Kafka's source reads each offset once. A Kafka sink may receive a
+    round's messages again after a failure; a folder holds each once.
+    """
+    outputs = enrichment_outputs(records if from_kafka else topics.distinct_records_in_stream(records), settings)
     if settings.parallelism:
-        writer = outputs.writeStream.foreachBatch(_ordered_batch_writer(settings, sink_folder))
+        writer = outputs.writeStream.foreachBatch(_ordered_batch_writer(settings, sink))
     else:
-        writer = topics.as_sink_records(outputs, settings.sink_topic).writeStream.format("parquet")
-        writer = writer.option("path", sink_folder)
+        writer = topics.as_sink_records(outputs, settings.sink_topic).writeStream
+        if isinstance(sink, str):
+            writer = writer.format("parquet").option("path", sink)
+        else:
+            writer = writer.format("kafka").options(**sink)
     writer = writer.option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
@@ -97,7 +106,7 @@ def start_enrichment(
     return writer.start()
 
 
-def _ordered_batch_writer(settings: EnrichmentSettings, sink_folder: str):
+def _ordered_batch_writer(settings: EnrichmentSettings, sink: topics.Sink):
     """Write each micro-batch with ``parallelism`` tasks, each source partition whole in one task
     and in offset order. A replayed batch overwrites its own folder, so the sink stays exactly-once."""
 
@@ -105,9 +114,8 @@ def _ordered_batch_writer(settings: EnrichmentSettings, sink_folder: str):
         ordered = batch.repartition(settings.parallelism, "partition").sortWithinPartitions(
             "partition", "offset"
         )
-        topics.as_sink_records(ordered, settings.sink_topic).write.mode("overwrite").parquet(
-            f"{sink_folder}/batch={batch_id}"
-        )
+        target = f"{sink}/batch={batch_id}" if isinstance(sink, str) else sink
+        topics.write_records(topics.as_sink_records(ordered, settings.sink_topic), target, mode="overwrite")
 
     return write
 
@@ -144,10 +152,16 @@ def topic_dump_stream(spark: SparkSession, folder: str, topic: str | None, **kwa
     return topics.read_topic_stream(spark, folder, topic=topic, file_glob=TOPIC_DUMP, **kwargs)
 
 
-def run_enrichment(spark: SparkSession, folder: str, settings: EnrichmentSettings, job: str) -> DataFrame:
-    """Run one route over a stored topic dump to completion and return the sink contents."""
+def run_enrichment(
+    spark: SparkSession, folder: str, settings: EnrichmentSettings, job: str, state: str | None = None
+) -> DataFrame:
+    """Run one route over a stored topic dump to completion and return the sink contents.
+
+    ``state`` is the folder of the job's sink and checkpoint; a later run with the same folder
+    reads only records that are new. By default each run starts from the earliest record.
+    """
     configure(spark)
-    base = run_folder(spark, job)
+    base = state or run_folder(spark, job)
     records = topic_dump_stream(spark, folder, settings.source_topic)
     run_to_end(start_enrichment(records, settings, f"{base}/sink", f"{base}/checkpoint"))
     return sink_contents(spark, f"{base}/sink")
@@ -162,10 +176,14 @@ def stream_enrich(
     source_topic: str = "topic-a",
     sink_topic: str = en.DEFAULT_SINK_TOPIC,
     node: str = en.DEFAULT_NODE,
+    state: str | None = None,
 ) -> DataFrame:
-    """Enrich one source topic as a stream and append every output to the sink topic."""
+    """Enrich one source topic as a stream and append every output to the sink topic.
+
+    With a ``state`` folder, a later call goes on where the last one ended.
+    """
     settings = EnrichmentSettings(source_topic=source_topic, sink_topic=sink_topic, node=node)
-    return run_enrichment(spark, folder, settings, "stream_enrich")
+    return run_enrichment(spark, folder, settings, "stream_enrich", state)
 
 
 def stream_enrich_filtered(
