@@ -176,15 +176,19 @@ def write_records(records: DataFrame, sink: Sink, mode: str = "append") -> None:
 # ---------------------------------------------------------------- sink records
 
 
-def append_messages(df: DataFrame, sink: Sink, topic: str, headers: Mapping[str, str], message: str = "value") -> None:
-    """Append each row's ``message`` text to a topic without a key; ``headers`` maps header names to columns."""
-    records = df.select(
+def keyless(df: DataFrame, topic: str, headers: Mapping[str, str]) -> DataFrame:
+    """Each row's ``value`` text as a sink record without a key; ``headers`` maps header names to columns."""
+    return df.select(
         F.lit(None).cast("binary").alias("key"),
-        F.encode(F.col(message), "UTF-8").alias("value"),
+        F.encode(F.col("value"), "UTF-8").alias("value"),
         F.lit(topic).alias("topic"),
         F.array(*(_header(name, F.col(column)) for name, column in headers.items())).alias("headers"),
     )
-    write_records(records, sink)
+
+
+def append_messages(df: DataFrame, sink: Sink, topic: str, headers: Mapping[str, str]) -> None:
+    """Append each row's ``value`` text to a topic, as :func:`keyless` records."""
+    write_records(keyless(df, topic, headers), sink)
 
 
 def _header(name: str, value: Column) -> Column:

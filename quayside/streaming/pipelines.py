@@ -14,12 +14,13 @@ sink topic back.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from quayside.functions import json_text as jt
 from quayside.operators import enrich as en
@@ -152,6 +153,17 @@ def topic_dump_stream(spark: SparkSession, folder: str, topic: str | None, **kwa
     return topics.read_topic_stream(spark, folder, topic=topic, file_glob=TOPIC_DUMP, **kwargs)
 
 
+def table_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A stored table read as a stream, from one Parquet file or from a folder of them."""
+    from quayside.plans import stores
+
+    table = f"{folder.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(table).schema)
+    if stores.is_directory(spark, table):
+        return reader.parquet(table)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+
+
 def run_enrichment(
     spark: SparkSession, folder: str, settings: EnrichmentSettings, job: str, state: str | None = None
 ) -> DataFrame:
@@ -248,6 +260,60 @@ def drain_topic(
     return sink_contents(spark, sink_folder)
 
 
+class _RoundTimes(StreamingQueryListener):
+    """Seconds that each round of one query took, as the running query reports them."""
+
+    def __init__(self) -> None:
+        self.seconds: dict[tuple[str, int], float] = {}
+        self.ended: set[str] = set()
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        progress = event.progress
+        self.seconds[str(progress.id), progress.batchId] = max(progress.batchDuration, 1) / 1000
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended.add(str(event.id))
+
+
+def enrichment_throughput(spark: SparkSession, folder: str, source_topic: str = "topic-a") -> DataFrame:
+    """Records a second that the enrichment stream achieves on each source partition.
+
+    Every round's outputs are stored apart and its duration comes from the query's own progress,
+    so counts and times are complete after any number of rounds.
+    """
+    configure(spark)
+    base = run_folder(spark, "enrichment_throughput")
+    settings = EnrichmentSettings(source_topic=source_topic, parallelism=spark.sparkContext.defaultParallelism)
+    times = _RoundTimes()
+    spark.streams.addListener(times)
+    try:
+        records = topic_dump_stream(spark, folder, source_topic)
+        query = run_to_end(start_enrichment(records, settings, f"{base}/sink", f"{base}/checkpoint"))
+        deadline = time.monotonic() + 60
+        while str(query.id) not in times.ended and time.monotonic() < deadline:  # reports arrive in order, a little later
+            time.sleep(0.05)
+    finally:
+        spark.streams.removeListener(times)
+    rounds = [(batch, seconds) for (name, batch), seconds in times.seconds.items() if name == str(query.id)]
+    took = spark.createDataFrame(rounds, "batch long, seconds double")
+    schema = f"{_SINK_SCHEMA}, batch long"
+    held = spark.read.schema(schema).parquet(f"{base}/sink").groupBy(
+        topics.header_value("source_partition").cast("int").alias("source_partition"), "batch"
+    ).agg(F.count(F.lit(1)).alias("records"))
+    return (
+        held.join(took, "batch", "left")
+        .groupBy("source_partition")
+        .agg(F.sum("records").alias("records"), F.sum("seconds").alias("busy_seconds"))
+        .withColumn("records_per_second", F.col("records") / F.col("busy_seconds"))
+    )
+
+
 def start_counting(records: DataFrame, counts_folder: str, checkpoint: str, sink_topic: str) -> StreamingQuery:
     """Enrich ``records`` as a stream and store each micro-batch's counts per source topic.
 
