@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions import json_text as jt
 from quayside.functions import members as m
+from quayside.plans import stores
 from quayside.session import configure, run_folder
 from quayside.sources import tables, topics
 from quayside.streaming import pipelines as sp
@@ -126,15 +127,21 @@ def latest_action_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def action_counts_windowed(
-    spark: SparkSession, folder: str, window: str = "5 minutes", lateness: str = "10 minutes"
+    spark: SparkSession,
+    folder: str,
+    window: str = "5 minutes",
+    lateness: str = "10 minutes",
+    state: str | None = None,
 ) -> DataFrame:
     """Actions per five-minute window of message time; messages later than the bound are ignored.
 
-    The watermark trails the largest message time seen by ``lateness``; a window
-    is emitted once the watermark passes its end, and its state is then dropped.
+    The watermark trails the largest message time seen by ``lateness``; a window's state is
+    dropped once the watermark passes its end. Each micro-batch writes the counts it changed, so
+    windows that are still open are in the result with what they hold so far. With a ``state``
+    folder, a later call goes on where the last one ended.
     """
     configure(spark)
-    base = run_folder(spark, "action_counts_windowed")
+    base = state or run_folder(spark, "action_counts_windowed")
     records = sp.topic_dump_stream(spark, folder, None)
     actions = _actions(records).withColumn(
         "message_time", F.timestamp_micros(F.round(F.col("event_time") * 1_000_000).cast("long"))
@@ -153,18 +160,25 @@ def action_counts_windowed(
             "actions",
         )
     )
+    target = f"{base}/counts"
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
     query = (
-        counts.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{base}/counts")
+        counts.writeStream.outputMode("update")
+        .foreachBatch(publish)
         .option("checkpointLocation", f"{base}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     sp.run_to_end(query)
-    # Until a window closes nothing is written, so the result is read with its schema.
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, action string, actions long"
-    return spark.read.schema(schema).parquet(f"{base}/counts")
+    if not stores.is_directory(spark, target):
+        return spark.createDataFrame([], schema)
+    # A window's count only grows, so its largest value is its latest.
+    written = spark.read.schema(schema).parquet(target)
+    return written.groupBy("window_start", "window_end", "action").agg(F.max("actions").alias("actions"))
 
 
 # ---------------------------------------------------------------- positioned starts

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -245,15 +246,21 @@ def test_positioned_starts_select_the_right_records(spark, sf001):
 def test_windowed_action_counts_respect_the_lateness_bound(spark, scratch):
     from quayside.streaming import stateful
 
-    topic_dir = scratch
-    base = 1_770_000_000.0
-    # Messages of two five-minute windows, then one two hours late; all made up for the test.
-    texts = [json.dumps({"user_id": "u1", "action": "view", "timestamp": base + i * 30}) for i in range(120)]
-    late = json.dumps({"user_id": "u1", "action": "view", "timestamp": base - 7200})
-    rows = [_row("a", 0, i, t, i) for i, t in enumerate(texts)]
-    spark.createDataFrame(rows, SCHEMA).write.parquet(os.path.join(topic_dir, "topic_records.parquet"))
-    first = stateful.action_counts_windowed(spark, topic_dir)
-    counted = sum(r.actions for r in first.collect())
-    assert 0 < counted <= 120
-    assert all((r.window_end - r.window_start).total_seconds() == 300 for r in first.collect())
-    assert late not in texts
+    dump, state = os.path.join(scratch, "topic_records.parquet"), os.path.join(scratch, "state")
+    base = 1_770_000_000
+
+    def count(*seconds, first_offset):
+        # Messages made up for the test, all by one user.
+        texts = [json.dumps({"user_id": "u1", "action": "view", "timestamp": base + at}) for at in seconds]
+        rows = [_row("a", 0, first_offset + i, text, i) for i, text in enumerate(texts)]
+        spark.createDataFrame(rows, SCHEMA).write.mode("append").parquet(dump)
+        counted = stateful.action_counts_windowed(spark, scratch, state=state).collect()
+        assert all((r.window_end - r.window_start).total_seconds() == 300 for r in counted)
+        starts = [int(r.window_start.replace(tzinfo=dt.timezone.utc).timestamp()) for r in counted]
+        return dict(zip(starts, (r.actions for r in counted), strict=True))
+
+    expected = Counter((base + i * 30) // 300 * 300 for i in range(120))
+    assert count(*range(0, 3600, 30), first_offset=0) == expected  # open windows included
+    # Two hours late: ignored. Five minutes late: counted, though its window was reported before.
+    expected[(base + 3270) // 300 * 300] += 1
+    assert count(-7200, 3270, first_offset=120) == expected
