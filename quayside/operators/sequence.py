@@ -36,10 +36,11 @@ def with_previous(
     last = F.max_by(F.struct(*[F.col(c) for c in [order, *carry]]), F.col(order))
     tails = blocked.groupBy(*keys, "_block").agg(last.alias("_tail"))
     between_blocks = Window.partitionBy(*keys).orderBy("_block")
-    tails = tails.select(
-        *keys, "_block", F.lag("_tail").over(between_blocks).alias("_before")
-    )
-    joined = local.join(tails, on=[*keys, "_block"], how="left")
+    block = [*keys, "_block"]
+    tails = tails.select(*(F.col(c).alias(f"_of_{c}") for c in block), F.lag("_tail").over(between_blocks).alias("_before"))
+    # Null-safe, so that Spark adds no filter to one side only: both sides then share one read and shuffle.
+    same_block = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in block]
+    joined = local.join(tails, on=same_block, how="left").drop(*(f"_of_{c}" for c in block))
     out = joined.withColumn("_first", F.col(f"{prefix}{order}").isNull())
     first_in_block = F.col("_first")
     for c in [order, *carry]:

@@ -50,8 +50,13 @@ def topic_source(spark: SparkSession, folder: str, topic: str | None = None) ->
 
 
 def dedupe_producer_retries(spark: SparkSession, folder: str) -> DataFrame:
-    """Mark records whose key and value repeat the previous record of their partition."""
-    records = _records(spark, folder, ["topic", "partition", "offset", "key", "value"])
+    """Mark records whose key and value repeat the previous record of their partition.
+
+    Keys and values are only compared, so their SHA-256 digests are shuffled and not their bytes.
+    """
+    digests = {name: F.unhex(F.sha2(name, 256)) for name in ("key", "value")}
+    dump = tables.load(spark, folder, "topic_records").withColumns(digests)
+    records = topics.distinct_records(dump, ["topic", "partition", "offset", "key", "value"])
     fingerprint = records.withColumn("_kv", F.struct("key", "value"))
     prev = with_previous(fingerprint, ["topic", "partition"], "offset", ["_kv"])
     is_retry = F.coalesce(F.col("prev__kv").eqNullSafe(F.col("_kv")) & F.col("prev_offset").isNotNull(), F.lit(False))
