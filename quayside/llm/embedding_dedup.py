@@ -26,24 +26,38 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 class Forest:
-    """Random-projection trees, fitted on sample vectors of length one; leaves are numbered over all trees."""
+    """Random-projection trees, fitted on sample vectors of length one; leaves are numbered over all trees.
 
-    def __init__(self, sample: np.ndarray, trees: int, depth: int, spill: float, seed: int):
-        self.leaves, self.spill, random = 0, spill, np.random.default_rng(seed)
-        self.roots = [self._grow(sample, depth, random) for _ in range(trees)]
+    Vectors less than ``reach`` from a cut go to both sides. Along a direction of normal components
+    two vectors lie about as far apart as in space, so a reach of half the distance of linked
+    vectors seldom parts them, however many cuts there are. A node is split only where that saves
+    comparisons: a dense group, which would go to both sides almost whole, stays in one leaf.
+    """
 
-    def _grow(self, rows: np.ndarray, depth: int, random: np.random.Generator) -> tuple | int:
-        if depth == 0 or len(rows) < 16:
+    def __init__(self, sample: np.ndarray, trees: int, leaf_rows: float, reach: float, seed: int):
+        self.leaves, self.leaf_rows, self.reach, random = 0, max(16, leaf_rows), reach, np.random.default_rng(seed)
+        self.roots = [self._grow(sample, random)]
+        while len(self.roots) < trees and not isinstance(self.roots[0], int):  # a single leaf has all pairs
+            self.roots.append(self._grow(sample, random))
+
+    def _grow(self, rows: np.ndarray, random: np.random.Generator) -> tuple | int:
+        best = None
+        if len(rows) > self.leaf_rows:
+            for direction in random.standard_normal((8, rows.shape[1])):
+                along = np.sort(rows @ direction)
+                cuts = np.quantile(along, np.linspace(0.3, 0.7, 9))
+                left = np.searchsorted(along, cuts + self.reach, "right") / len(rows)
+                right = 1 - np.searchsorted(along, cuts - self.reach, "right") / len(rows)
+                work = left**2 + right**2
+                at = work.argmin()
+                if work[at] < (0.9 if best is None else best[0]):
+                    best = work[at], direction, cuts[at] - self.reach, cuts[at] + self.reach
+        if best is None:
             self.leaves += 1
             return self.leaves - 1
-        direction = random.standard_normal(rows.shape[1])
+        _, direction, low, high = best
         along = rows @ direction
-        low, cut, high = np.quantile(along, [0.5 - self.spill, 0.5, 0.5 + self.spill])
-        left, right = along <= cut, along > cut
-        if not left.any() or not right.any():
-            self.leaves += 1
-            return self.leaves - 1
-        return direction, low, high, self._grow(rows[left], depth - 1, random), self._grow(rows[right], depth - 1, random)
+        return direction, low, high, self._grow(rows[along <= high], random), self._grow(rows[along > low], random)
 
     def place(self, rows: np.ndarray) -> list[list[int]]:
         """Leaves of each vector, ascending; one or more from every tree."""
@@ -69,7 +83,6 @@ def embedding_groups(
     threshold: float = 0.9,
     trees: int = 6,
     leaf_rows: int = 1_000,
-    spill: float = 0.06,
     sample_rows: int = 20_000,
     seed: int = 7,
 ) -> DataFrame:
@@ -103,8 +116,8 @@ def embedding_groups(
         share = min(1.0, sample_rows / count)
         sample = own.filter(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < share * 1_000_000)
         fitted = sample.select("embedding").limit(2 * sample_rows).toPandas()["embedding"]
-        depth = max(0, int(np.ceil(np.log2(count / leaf_rows))))
-        forest = Forest(_unit(fitted) if len(fitted) else np.zeros((0, width)), trees, depth, spill, seed)
+        reach = np.sqrt(max(0.0, 2 - 2 * threshold)) / 2
+        forest = Forest(_unit(fitted) if len(fitted) else np.zeros((0, width)), trees, leaf_rows * len(fitted) / count, reach, seed)
         part = own.withColumn("leaves", _placer(forest)("embedding"))
         placed = part if placed is None else placed.union(part)
     if placed is None:
@@ -130,13 +143,16 @@ def embedding_groups(
             side = (group["block"] == group["low"]).to_numpy()
             near &= side[:, None] != side
         # Pairs that also share an earlier leaf were counted there.
-        earlier = [(i, x) for i, leaves in enumerate(group["leaves"]) for x in leaves if x < leaf]
-        if earlier and near.any():
+        linked = np.flatnonzero(near.any(axis=1))
+        earlier = [(i, x) for i, leaves in enumerate(group["leaves"].iloc[linked]) for x in leaves if x < leaf]
+        if earlier:
             row, value = np.array(earlier).T
-            names, column = np.unique(value, return_inverse=True)
-            member = np.zeros((len(ids), len(names)), dtype=np.float32)
+            _, column, members = np.unique(value, return_inverse=True, return_counts=True)
+            shared = members > 1
+            row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+            member = np.zeros((len(linked), shared.sum()), dtype=np.float32)
             member[row, column] = 1
-            near &= member @ member.T == 0
+            near[np.ix_(linked, linked)] &= member @ member.T == 0
         left, right = np.nonzero(near)
         order = np.argsort(ids, kind="stable")
         rank = np.empty_like(order)

@@ -81,6 +81,17 @@ def test_embedding_links_match_brute_force(spark):
     assert embedding_dedup.embedding_groups(frame.limit(0)).count() == 0
 
 
+def test_links_of_a_large_group_of_near_copies_are_found(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.standard_normal((1500, 32))
+    vectors[:500] = vectors[0] + 0.3 * rng.standard_normal((500, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum() - len(unit)
+    frame = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id bigint, embedding array<double>")
+    found = sum(r.n_links for r in embedding_dedup.embedding_groups(frame, leaf_rows=60).collect())
+    assert expected > 100_000 and 0.9 * expected <= found <= expected
+
+
 def test_shards_follow_weights_and_move_only_into_the_new_one(documents):
     rows = [(i, "x" * (i % 50)) for i in range(6000)] + [(None, None), (7, "again")]
     shards = sharding.even_tree()
