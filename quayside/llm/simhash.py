@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.common import connected, stored
+from quayside.llm.common import connected, free_name, stored
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -160,8 +160,16 @@ def simhash_groups(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFr
 
 
 def one_per_group(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, its columns as they were."""
-    others = simhash_groups(docs, shingle, radius).filter("doc_id != component_id").select(F.col("doc_id").alias("copy_id"))
-    others = stored(others, "copies")
-    id_column = docs["doc_id"]
-    return docs.join(others, id_column == others["copy_id"], "left_anti")
+    """One row of each near-duplicate group, its columns as they were: the one with the smallest id.
+
+    Of rows with equal ids one is chosen, and a null id comes after all others. Rows are told apart
+    by a key of their own, so repeated rows count as copies and a shared id drops nothing else.
+    """
+    key = free_name(docs, "row_key")
+    keyed = stored(docs.withColumn(key, F.monotonically_increasing_id()), "keyed-documents")
+    groups = simhash_groups(keyed.select(F.col(key).alias("doc_id"), "text"), shingle, radius)
+    ids = keyed.select(F.col(key).alias("row"), F.col("doc_id").cast("bigint").alias("own_id"))
+    members = stored(groups.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row"), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("own_id").isNull(), "own_id", "row"))["row"].alias("kept"))
+    copies = stored(members.join(first, "component_id").filter("row != kept").select(F.col("row").alias(key)), "copies")
+    return keyed.join(copies, key, "left_anti").select(*docs.columns)

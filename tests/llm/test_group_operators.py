@@ -54,6 +54,15 @@ def test_simhash_groups_match_brute_force(documents):
     assert simhash.simhash_groups(documents([]), 4, 4).count() == 0
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(documents):
+    rng = random.Random(11)
+    a, b, c, d = (" ".join(f"w{rng.randrange(500)}" for _ in range(200)) for _ in range(4))
+    rows = [(1, a), (1, a), (2, a), (None, b), (None, b), (3, c), (4, c), (4, d)]
+    kept = simhash.one_per_group(documents(rows))
+    assert kept.columns == documents(rows).columns
+    assert collections.Counter((r.doc_id, r.text) for r in kept.collect()) == collections.Counter([(1, a), (None, b), (3, c), (4, d)])
+
+
 def test_small_tiles_find_the_same_groups(spark):
     values = np.random.default_rng(1).integers(0, 1 << 12, 600).astype(np.int64)
     rows = [(int(i), int(v)) for i, v in enumerate(np.unique(values))]
