@@ -52,6 +52,8 @@ NOTICES = {
     ),
 }
 UNKNOWN = "unknown"
+#: Characters that the longest notice takes, with some to spare.
+REACH = 160
 
 
 def paragraph_words(text: Column) -> Column:
@@ -85,6 +87,92 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", F.posexplode(lines).alias("paragraph", "text")).filter(r"text rlike '\\S'")
 
 
+def _agreement(text: Column, notice: Column) -> Column:
+    """Share of a notice's terms that a text has."""
+    return F.size(F.array_intersect(text, notice)) / F.size(notice)
+
+
+def _notice_terms(notice: str) -> Column:
+    """Distinct words of a notice; if they are few, their order counts too."""
+    words = paragraph_words(F.lit(notice))
+    return F.array_distinct(_ngrams(words) if len(notice.split()) < 5 else words)
+
+
+def _joined(line: Column, after: Column) -> Column:
+    """The end of a line and what follows it, as far as a notice can reach."""
+    return F.concat_ws(" ", F.right(line, F.lit(REACH)), F.left(after, F.lit(REACH)))
+
+
+def wrapped_notices(docs: DataFrame, confirmed: float) -> DataFrame:
+    """Notices that begin in one line and end in a later one, at the line where they begin.
+
+    Lines are joined with what follows them. Other text stands around a notice then, so it is
+    recognised by its words and pairs of words, not by the classifier.
+    """
+    lines = F.filter(
+        F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("line"))),
+        lambda x: x["line"].rlike(r"\S"),
+    )
+
+    def with_neighbours(lines: Column) -> Column:
+        def neighbours(x: Column, i: Column) -> Column:
+            before = F.when(i > 0, F.get(lines["line"], i - 1)).otherwise("")
+            after = F.array_join(F.slice(lines["line"], i + 2, F.lit(12)), "\n")
+            return F.struct(
+                x["paragraph"].alias("paragraph"),
+                x["line"].alias("text"),
+                F.right(before, F.lit(REACH)).alias("before"),
+                F.left(after, F.lit(2 * REACH)).alias("after"),
+            )
+
+        return F.transform(lines, neighbours)
+
+    def terms_of(text: Column) -> Column:
+        return _ngrams(paragraph_words(text))
+
+    notices = F.array(
+        *(
+            F.struct(F.lit(family).alias("family"), F.array_distinct(terms_of(F.lit(notice))).alias("terms"))
+            for family, own in NOTICES.items()
+            for notice in own
+        )
+    )
+    following = F.split("after", "\n")
+    around = F.struct(
+        terms_of(_joined(F.col("before"), F.concat_ws("\n", "text", "after"))).alias("previous"),
+        terms_of(_joined(following[0], F.array_join(F.slice(following, 2, 12), "\n"))).alias("next"),
+        F.transform(F.concat(F.array("text"), following), terms_of).alias("lines"),
+    )
+
+    def begins(around: Column) -> Column:
+        def here(notice: Column) -> Column:
+            terms, share = notice["terms"], notice["agreement"]
+            return (
+                (share > _agreement(around["next"], terms))
+                & (share >= _agreement(around["previous"], terms))
+                & ~F.exists(around["lines"], lambda line: _agreement(line, terms) >= confirmed)
+            )
+
+        return F.array_max(F.transform(F.filter("found", here), lambda x: F.struct(x["agreement"], x["family"])))
+
+    def agreeing(terms: Column) -> Column:
+        rated = F.transform(notices, lambda n: F.struct(n["family"], n["terms"], _agreement(terms, n["terms"]).alias("agreement")))
+        return F.filter(rated, lambda n: n["agreement"] >= confirmed)
+
+    telling = "(?i)licen[cs]|permi|redistribut|copyright|rights|reserved|software|source"
+    return (
+        docs.select("doc_id", F.explode(let(lines, with_neighbours)).alias("row"))
+        .select("doc_id", "row.*")
+        .withColumn("joined", _joined(F.col("text"), F.col("after")))
+        .filter((F.col("after") != "") & F.col("joined").rlike(telling))
+        .withColumn("found", let(terms_of(F.col("joined")), agreeing))
+        .filter(F.size("found") > 0)
+        .withColumn("best", let(around, begins))
+        .filter("best is not null")
+        .select("doc_id", "paragraph", "best.family", F.lit(None).cast("double").alias("probability"), "best.agreement", "text")
+    )
+
+
 def _templates(spark: SparkSession) -> DataFrame:
     rows = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
     values = F.array(*(F.struct(F.lit(family).alias("family"), F.lit(notice).alias("notice")) for family, notice in rows))
@@ -153,9 +241,10 @@ def fit_licences(background: DataFrame, max_rows: int = 4_000, false_alarms: flo
 def find_licences(docs: DataFrame, model: LicenceModel, confirmed: float = 0.7) -> DataFrame:
     """``doc_id``, ``paragraph``, ``family``, ``probability``, ``agreement`` and ``text`` of every licence notice.
 
-    Every non-blank line of ``docs`` (``doc_id``, ``text``) is scored. ``agreement`` is the share
-    of a notice's distinct words that the paragraph has, for the best notice of the family; below
-    ``confirmed`` the paragraph isn't reported. Null and empty texts have no notices, repeated
+    Every non-blank line of ``docs`` (``doc_id``, ``text``) is scored. A notice wrapped over several
+    lines is reported at the line where it begins, with a null ``probability``.
+    ``agreement`` is the share of a notice's distinct words that is found, for the best notice of
+    the family; below ``confirmed`` nothing is reported. Null and empty texts have no notices, repeated
     rows are reported once each, and other columns are not read.
 
     A paragraph is scored where it lies: words outside the model weigh nothing, so only those in
@@ -195,13 +284,11 @@ def find_licences(docs: DataFrame, model: LicenceModel, confirmed: float = 0.7)
     scored = (
         paragraphs_of(docs)
         .select("doc_id", "paragraph", "text", F.explode(reported).alias("verdict"))
-        .select("doc_id", "paragraph", "text", "verdict.*", paragraph_words(F.col("text")).alias("words"))
+        .select("doc_id", "paragraph", "text", "verdict.*", _ngrams(paragraph_words(F.col("text"))).alias("terms"))
     )
     agreement = F.lit(0.0)
     for family, notices in NOTICES.items():
-        shares = []
-        for notice in notices:
-            own = F.array_distinct(paragraph_words(F.lit(notice)))
-            shares.append(F.size(F.array_intersect("words", own)) / F.size(own))
+        shares = [_agreement(F.col("terms"), _notice_terms(notice)) for notice in notices]
         agreement = F.when(F.col("family") == family, F.greatest(*shares)).otherwise(agreement)
-    return scored.withColumn("agreement", agreement).filter(F.col("agreement") >= confirmed).select(*schema)
+    alone = scored.withColumn("agreement", agreement).filter(F.col("agreement") >= confirmed).select(*schema)
+    return alone.union(wrapped_notices(docs, confirmed))
