@@ -50,6 +50,11 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 0.0.",
         "Released under the Mozilla Public License.",
     ),
+    "reserved": (
+        "All rights reserved.",
+        "All rights are reserved.",
+        "Copyright 0. All rights reserved.",
+    ),
 }
 UNKNOWN = "unknown"
 #: Characters that the longest notice takes, with some to spare.
@@ -201,7 +206,7 @@ def fit_licences(background: DataFrame, max_rows: int = 4_000, false_alarms: flo
     spark = background.sparkSession
     templates = _templates(spark)
     words = paragraph_words(F.col("text"))
-    legal = F.array(*(F.lit(word) for word in ("license", "licence", "licensed", "copyright", "permission", "permitted", "redistribute")))
+    legal = F.array(*(F.lit(word) for word in ("license", "licence", "licensed", "copyright", "permission", "permitted", "redistribute", "rights", "reserved")))
     hashed = F.xxhash64("text")
     share = min(1.0, max_rows / max(1, background.count()))
     plain = (

@@ -135,7 +135,7 @@ def test_licence_notices_are_found_and_prose_is_not(documents):
     assert "Python" not in found._jdf.queryExecution().toString()
 
 
-def test_wrapped_notices_are_found(documents):
+def test_wrapped_notices_and_reserved_rights_are_found(documents):
     rng = random.Random(7)
     words = "the of and a to in is it was for on this work under terms use".split() + [f"w{i}" for i in range(80)]
     prose = lambda: " ".join(rng.choice(words) for _ in range(12))
@@ -151,9 +151,9 @@ the Free Software Foundation, either version 3 of the License, or"""
 free of charge, to any person
 obtaining a copy of this software
 and associated documentation files"""
-    notices = {3: mit, 5: bsd, 8: gpl, 9: narrow}
+    notices = {3: mit, 5: bsd, 8: gpl, 9: narrow, 12: "All rights reserved."}
     rows = [(i, "\n".join([prose(), *([notices[i]] if i in notices else []), prose()])) for i in range(300)]
     docs = documents([*rows, (400, "They reserved all seats and had rights")])
     found = licences.find_licences(docs, licences.fit_licences(licences.paragraphs_of(docs))).collect()
-    expected = [(3, 1, "mit"), (5, 1, "bsd"), (8, 1, "gpl"), (8, 2, "gpl"), (9, 1, "mit")]
+    expected = [(3, 1, "mit"), (5, 1, "bsd"), (8, 1, "gpl"), (8, 2, "gpl"), (9, 1, "mit"), (12, 1, "reserved")]
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == expected
