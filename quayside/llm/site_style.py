@@ -78,7 +78,10 @@ def read_page(page: str | None) -> tuple[list[Block], dict[str, list[str]]]:
     """Text blocks of a page in order, and for each branch the sequence of elements it holds."""
     blocks: list[Block] = []
     layout: dict[str, list[str]] = {}
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, declared noise, main text
+    # tag, path, elements on the way that declare themselves as noise, main text
+    open_tags: list[tuple[str, str, tuple[str, ...], bool]] = [("", "", (), False)]
+    noise_of: list[tuple[str, ...]] = []
+    landmarks: list[tuple[str, ...]] = []
     parts: list[str] = []
 
     def flush() -> None:
@@ -86,7 +89,8 @@ def read_page(page: str | None) -> tuple[list[Block], dict[str, list[str]]]:
         parts.clear()
         if text:
             _, path, noise, main = open_tags[-1]
-            blocks.append(Block(path, text, noise, main))
+            blocks.append(Block(path, text, bool(noise), main))
+            noise_of.append(noise)
 
     def close(at: int) -> None:
         flush()
@@ -124,11 +128,38 @@ def read_page(page: str | None) -> tuple[list[Block], dict[str, list[str]]]:
             noise = True
         layout.setdefault(path, []).append(name)
         landmark = not LANDMARKS.isdisjoint(name.split("."))
-        open_tags.append((tag, f"{path}/{name}", noise_above or noise, main or landmark))
+        path = f"{path}/{name}"
+        noise_here = (*noise_above, path) if noise else noise_above
+        if landmark:
+            landmarks.append(noise_here)
+        open_tags.append((tag, path, noise_here, main or landmark))
     flush()
+    believed = _wrappers(blocks, noise_of, landmarks)
+    if believed:
+        for block, noise in zip(blocks, noise_of, strict=True):
+            block.declared_noise = not believed.issuperset(noise)
     return blocks, layout
 
 
+def _wrappers(blocks: list[Block], noise_of: list[tuple[str, ...]], landmarks: list[tuple[str, ...]]) -> set[str]:
+    """Elements that hold the page's main text, though their names speak of something else (``has-sidebar``).
+
+    They lie on the way to the page's landmark, the first with the fewest such names above it; on
+    a page without landmarks they hold nearly all text that isn't in a menu or the like.
+    """
+    if landmarks:
+        return set(min(landmarks, key=len))
+    held: dict[str, int] = {}
+    total = 0
+    for block, noise in zip(blocks, noise_of, strict=True):
+        if any(path.rpartition("/")[2].partition(".")[0] in NOISE_TAGS for path in noise):
+            continue
+        total += len(block.text)
+        for path in set(noise):
+            held[path] = held.get(path, 0) + len(block.text)
+    return {path for path, size in held.items() if size > 0.9 * total}
+
+
 def _host(url: str | None) -> str:
     return re.split(r"[/?#]", (url or "").partition("://")[2], maxsplit=1)[0].lower()
 

@@ -141,3 +141,15 @@ def test_style_tree_finds_repeated_boxes(spark):
     got = {r.page_id: r.text for r in site_style.extract_text(pages).collect()}
     assert all(got[i] == f"Title {i}\nFirst & bold {i}\nSecond line {i}" for i in range(40)), got[0]
     assert (got[50], got[51], got[52], got[53]) == ("Kept", "", "", "plain <")
+
+
+def test_wrappers_named_like_noise_keep_their_text():
+    def text(page):
+        return site_style.main_text(site_style.read_page(page)[0], set())
+
+    story = "<p>" + "A long story. " * 20 + "</p>"
+    kept = ("A long story. " * 20).strip()
+    comments = '<div id="comments"><article class="comment"><p>Nice!</p></article></div>'
+    assert text(f'<div class="layout has-sidebar">{story}<div class="sidebar">More</div></div><footer>Us</footer>') == kept
+    assert text(f'<article class="post comments-open">{story}</article>{comments}') == kept
+    assert text(f'<div class="has-sidebar"><main>{story}{comments}</main></div>') == kept
