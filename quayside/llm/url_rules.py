@@ -111,7 +111,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", lanes
             "path",
             "host",
             "verdict",
-            F.lit(None).cast(pages.schema["page_id"].dataType).alias("page_id"),
+            F.lit(None).cast("string").alias("page_id"),
         )
     )
     urls = url_parts(pages).select(
@@ -121,13 +121,14 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", lanes
         "path",
         "host",
         F.lit(None).cast("string").alias("verdict"),
-        "page_id",
+        F.col("page_id").cast("string").alias("page_id"),  # pandas would round large integers beside nulls
     )
-    id_type = pages.schema["page_id"].dataType.simpleString()
     judged = (
         rule_rows.union(urls)
         .repartition(lanes, "lane")
         .sortWithinPartitions("lane", "key", "kind", "path")
-        .mapInPandas(_sweep, f"page_id {id_type}, host string, path string, rule string, verdict string")
+        .mapInPandas(_sweep, "page_id string, host string, path string, rule string, verdict string")
+    )
+    return judged.withColumn("page_id", F.col("page_id").cast(pages.schema["page_id"].dataType)).withColumn(
+        "verdict", F.coalesce("verdict", F.lit(default))
     )
-    return judged.withColumn("verdict", F.coalesce("verdict", F.lit(default)))

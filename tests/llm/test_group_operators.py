@@ -129,6 +129,13 @@ def test_url_verdicts_match_brute_force(spark):
         assert (r.rule, r.verdict) == (max(fits)[2:] if fits else (None, "allow")), r
 
 
+def test_large_page_ids_come_back_exactly(spark):
+    ids = [2**53 + 1, 2**63 - 1, None]
+    pages = spark.createDataFrame([(i, "http://a.org/") for i in ids], "page_id bigint, url string")
+    rules = spark.createDataFrame([("a.org", "/", "block")], "host string, path string, verdict string")
+    assert {r.page_id for r in url_rules.judge_urls(pages, rules, lanes=1).collect()} == set(ids)
+
+
 PAGE = """<html><head><title>t</title><style>p{{}}</style></head><body><nav><a href="/">Home</a></nav>
 <div class="box">Follow our weekly letter</div><div class="text"><h1>Title {0}</h1><p>First &amp; <b>bold {0}<p>Second
   line {0}</div><div id="comments"><p>Nice one {0}!</p></div><script>var a = "</p>";</script><footer>&copy; us</footer>"""
