@@ -189,13 +189,15 @@ def low_importance(pages: DataFrame, threshold: float) -> DataFrame:
                 rows.append((host, "", 2, 0))
             yield pd.DataFrame(rows, columns=["host", "path", "kind", "feature"])
 
-    counted = (
+    seen = (
         pages.select("url", "html")
         .mapInPandas(features, "host string, path string, kind int, feature bigint")
         .groupBy("host", "path", "kind", "feature")
         .count()
-        .groupBy("host", "path", "kind")
-        .agg(F.count("*").alias("features"), F.sum(F.log("count")).alias("spread"), F.sum("count").alias("pages"))
+    )
+    seen = stored(seen, "style-features")
+    counted = seen.groupBy("host", "path", "kind").agg(
+        F.count("*").alias("features"), F.sum(F.log("count")).alias("spread"), F.sum("count").alias("pages")
     )
     counted = stored(counted, "style-tree")
     sizes = counted.filter("kind = 2").select("host", F.col("pages").alias("host_pages"))
@@ -220,19 +222,34 @@ def low_importance(pages: DataFrame, threshold: float) -> DataFrame:
     texts, layouts = (F.coalesce(F.col(f"spread_{k}") / F.col(f"features_{k}"), F.lit(0.0)) / even for k in (1, 0))
     rated = branches.select("host", "path", (1 - 0.9 * texts - 0.1 * layouts).alias("importance"))
     site = rated.filter("path = ''").select("host", F.col("importance").alias("site"))
+    # A single text is a leaf of its branch; most pages must show it, so that copied articles stay.
+    repeated = (
+        seen.filter("kind = 1 and count > 4")
+        .join(sizes, "host")
+        .filter(F.col("count") > (F.col("host_pages") + 8) / 2)
+        .select("host", F.concat_ws("#", "path", "feature").alias("path"))
+    )
     return (
         rated.join(site, "host")
         .filter((F.col("importance") < threshold * F.col("site")) & (F.col("path") != ""))
+        .select("host", "path")
+        .union(repeated)
         .groupBy("host")
         .agg(F.collect_list("path").alias("branches"))
     )
 
 
+def _leaf(block: Block) -> str:
+    return f"{block.path}#{xxhash.xxh3_64_intdigest(block.text) >> 1}"
+
+
 def main_text(blocks: list[Block], cut: set[str]) -> str:
     """Blocks of main text joined by new lines.
 
     If the page marks its main text with a landmark, that is what counts, and within it only
-    elements with a class or id of their own can be cut for low importance.
+    elements with a class or id of their own can be cut for low importance. Texts that most of
+    the site's pages repeat are cut everywhere, unless they are the better part of the page: then
+    it is a copy of an article.
     """
     marked = any(block.main and not block.declared_noise for block in blocks)
 
@@ -248,7 +265,11 @@ def main_text(blocks: list[Block], cut: set[str]) -> str:
             path = parent
         return True
 
-    return "\n".join(block.text for block in blocks if keep(block))
+    kept = [block for block in blocks if keep(block)]
+    own = [block for block in kept if _leaf(block) not in cut] if cut else kept
+    if 2 * sum(len(block.text) for block in own) > sum(len(block.text) for block in kept):
+        kept = own
+    return "\n".join(block.text for block in kept)
 
 
 def extract_text(pages: DataFrame, threshold: float = 0.6) -> DataFrame:

@@ -160,3 +160,13 @@ def test_wrappers_named_like_noise_keep_their_text():
     assert text(f'<div class="layout has-sidebar">{story}<div class="sidebar">More</div></div><footer>Us</footer>') == kept
     assert text(f'<article class="post comments-open">{story}</article>{comments}') == kept
     assert text(f'<div class="has-sidebar"><main>{story}{comments}</main></div>') == kept
+
+
+def test_notices_repeated_inside_articles_are_cut(spark):
+    page = "<article><p>Story {0} is told here at some length, unlike all others<div>Write to us</div><section><p>Thanks for reading</section></article>"
+    copied = "<article><p>One article<p>that all pages copy</article>"
+    rows = [(i, "http://a.example/", page.format(i)) for i in range(30)] + [(100 + i, "http://b.example/", copied) for i in range(30)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r.page_id: r.text for r in site_style.extract_text(pages).collect()}
+    assert all(got[i] == f"Story {i} is told here at some length, unlike all others" for i in range(30)), got[0]
+    assert all(got[100 + i] == "One article\nthat all pages copy" for i in range(30))
