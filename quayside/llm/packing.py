@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ from tokenizers import Tokenizer
 #: Pre-tokenisation of byte-level BPE: contractions, words and numbers with their leading space, other signs, white space.
 #: The possessive form finds the same words as the usual pattern, in less time.
 WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
+#: White space so long that the search for its end would use up the pattern's stack; all white space of Unicode.
+_LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{1000,}")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -57,9 +60,20 @@ class TextEncoder:
         if any(token in text for token in self.special):
             ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         else:
-            ids = self.encoding.encode_ordinary(text)
+            ids = [i for part in self._parts(text) for i in self.encoding.encode_ordinary(part)]
         return array("I", ids).tobytes()
 
+    @staticmethod
+    def _parts(text: str) -> Iterator[str]:
+        """``text`` cut around long white space, where its words end anyway: the last space belongs to what follows."""
+        start = 0
+        for space in _LONG_SPACE.finditer(text):
+            end = space.end() - (space.end() < len(text))
+            yield text[start : space.start()]
+            yield text[space.start() : end]
+            start = end
+        yield text[start:]
+
 
 def piece_lengths(tokens: int, capacity: int) -> list[int]:
     """Full sequences first, then the powers of two that make up the rest, largest first."""

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.llm import (
+    conversation_repair,
     decontamination,
     embedding_dedup,
+    language_scores,
+    lexical_search,
     licences,
     line_dedup,
     packing,
@@ -110,3 +113,35 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     groups = simhash.simhash_groups(load(spark, folder, "documents"), shingle=4, radius=4)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def best_documents_per_item(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that hold each benchmark item's terms best."""
+    return lexical_search.search(load(spark, folder, "documents"), load(spark, folder, "benchmark"), k=10)
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults and cheapest repair of every conversation, with a checksum of the repaired turns.
+
+    ``conversations`` holds the ids to report in ``conv_id``; those without turns have zeros, no
+    edits and the checksum of an empty text.
+    """
+    plans, repaired = conversation_repair.repair(turns)
+    checked = plans.join(conversation_repair.checksums(repaired).withColumnRenamed("conv_id", "id"), F.col("conv_id").eqNullSafe(F.col("id")), "left")
+    ids = conversations.select(F.col("conv_id").alias("wanted")).distinct()
+    both = ids.join(checked, F.col("wanted").eqNullSafe(F.col("conv_id")), "left")
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return both.select(
+        F.col("wanted").alias("conv_id"),
+        *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in counts),
+        F.coalesce("audit", F.lit("")).alias("audit"),
+        F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
+
+
+def document_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by word counts and by attention; a fifth of the ids is held out of training."""
+    docs = load(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 1
+    scores = language_scores.score_documents(docs, learn_from=~held_out)
+    return scores.withColumn("held_out", held_out)

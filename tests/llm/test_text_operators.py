@@ -103,6 +103,16 @@ def test_packed_sequences_give_back_every_document(documents):
     assert packing.pack_documents(documents([]), path).count() == 0
 
 
+@pytest.mark.parametrize("filler", [" ", "\n", "x", "\u3000", "\t ", "\x1c"])
+def test_very_long_runs_keep_their_ids(filler):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = packing.TextEncoder(file.read())
+    run = filler * (1_000_000 // len(filler)) if filler in " \nx" else filler * 1000
+    for text in (f"a{run}b", f"a{run}", f"{run}b c {run}\n{run}, d"):
+        ids = np.frombuffer(encoder.encode(text), dtype="<u4")
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_quality_rules_separate_held_out_texts(spark, documents):
     # Invented prose against lists of repeated or decorated words.
     rng = random.Random(5)
