@@ -25,7 +25,8 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from quayside.functions import json_text as jt
 from quayside.operators import enrich as en
 from quayside.session import configure, run_folder
-from quayside.sources import topics
+from quayside.sources import tables, topics
+from quayside.streaming import metrics
 
 TOPIC_DUMP = "topic_records.parquet"
 
@@ -60,6 +61,8 @@ def enrichment_outputs(records: DataFrame, settings: EnrichmentSettings) -> Data
         extra_fields=settings.extra_fields,
         id_with_position=settings.id_with_position,
     )
+    if df.isStreaming:
+        df = metrics.observed(df, [settings.source_topic])
     if settings.drop_errors:
         df = df.where(en.error_filter_keeps(F.col("message")))
     if settings.objects_only:
@@ -350,3 +353,26 @@ def pipeline_counters(spark: SparkSession, folder: str, sink_topic: str = en.DEF
     records = topics.distinct_records_in_stream(topic_dump_stream(spark, folder, None))
     run_to_end(start_counting(records, f"{base}/counts", f"{base}/checkpoint", sink_topic))
     return stream_counters(spark, f"{base}/counts")
+
+
+def start_observed(records: DataFrame, source_topics: list[str], checkpoint: str, sink_topic: str) -> StreamingQuery:
+    """Enrich ``records`` as a stream for its live counts alone; the messages go nowhere."""
+    outputs = metrics.observed(en.enrich_records(records, sink_topic=sink_topic), source_topics)
+    writer = outputs.writeStream.format("noop").option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
+def live_counters(
+    spark: SparkSession, folder: str, sink_topic: str = en.DEFAULT_SINK_TOPIC, state: str | None = None
+) -> DataFrame:
+    """Per source topic: received, enriched, error records and filtered out, from the metrics of the running stream.
+
+    With a ``state`` folder, a later call counts on from where the last one ended.
+    """
+    configure(spark)
+    base = state or run_folder(spark, "live_counters")
+    names = [row["topic"] for row in tables.load(spark, folder, "topic_records").select("topic").distinct().collect()]
+    records = topics.distinct_records_in_stream(topic_dump_stream(spark, folder, None))
+    with metrics.RoundCounts(spark, f"{base}/counts") as counts:
+        counts.wait(run_to_end(start_observed(records, names, f"{base}/checkpoint", sink_topic)))
+    return metrics.totals(spark, f"{base}/counts")

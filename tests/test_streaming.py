@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from quayside.sources import topics
+from quayside.streaming import metrics
 from quayside.streaming import pipelines as sp
 
 SCHEMA = topics.RECORD_SCHEMA
@@ -120,12 +121,30 @@ def test_counters_survive_many_batches_and_a_restart(spark, scratch):
     assert [tuple(r) for r in sp.stream_counters(spark, f"{scratch}/counts").collect()] == [("a", 10, 4, 6, 8)]
 
 
-def test_pipeline_counters_match_the_batch_counters(spark, sf001):
+def test_live_counts_add_up_over_many_rounds_and_a_restart(spark, scratch):
+    topic_dir = os.path.join(scratch, "topic")
+    texts = ['{"action":"error"}', '{"ok":1}', "[1]", None, "nope"]
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "3")
+    try:
+        for part in range(2):
+            for o, text in enumerate(texts):
+                _land(spark, topic_dir, [_row("a.b", part, o, text, o), _row("c", part, o, '{"ok":1}', o)])
+            records = topics.read_topic_stream(spark, topic_dir, max_files_per_trigger=1)
+            with metrics.RoundCounts(spark, f"{scratch}/counts") as counts:
+                counts.wait(sp.run_to_end(sp.start_observed(records, ["a.b", "c", "unused"], f"{scratch}/ckpt", "topic-b")))
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert sorted(tuple(r) for r in metrics.totals(spark, f"{scratch}/counts").collect()) == [("a.b", 10, 4, 6, 8), ("c", 10, 10, 0, 0)]
+    assert len(os.listdir(f"{scratch}/counts")) >= 10
+
+
+def test_streamed_counters_match_the_batch_counters(spark, sf001):
     from quayside.plans import enrichment
 
-    streamed = {r.topic: tuple(r)[1:] for r in sp.pipeline_counters(spark, sf001).collect()}
-    batch = {r.topic: tuple(r)[1:] for r in enrichment.enrichment_counters(spark, sf001).collect()}
-    assert streamed == batch
+    by_topic = lambda df: {r.topic: tuple(r)[1:] for r in df.collect()}
+    batch = by_topic(enrichment.enrichment_counters(spark, sf001))
+    assert by_topic(sp.pipeline_counters(spark, sf001)) == batch
+    assert by_topic(sp.live_counters(spark, sf001)) == batch
 
 
 def test_caller_steps_and_unique_ids(spark, scratch):
