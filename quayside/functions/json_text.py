@@ -19,7 +19,7 @@ shortest round-trip form. It is computed from the text as written:
 which is exact whenever the text's own escapes and numbers are already canonical.
 ``needs_exact`` flags the rows where that is not certain (repeated keys, escapes of
 printable ASCII, ``\\/``, numbers that are not in shortest form); those rows are
-measured exactly by :mod:`quayside.functions.exact`.
+measured exactly by :mod:`quayside.operators.rewrite`.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ a streaming DataFrame of topic records. For each record it yields
 Most objects are enriched by splicing text: the payload's closing brace is
 replaced by the metadata members, so the payload passes through byte for byte.
 Objects whose own members must change (a repeated key, a member named like an
-enrichment field, non-canonical spelling) go through :mod:`quayside.functions.exact`.
+enrichment field, non-canonical spelling) go through :mod:`quayside.operators.rewrite`.
 
 The two sizes follow the service's canonical measure: ``original_message_size``
 is the canonical length of the message, ``enriched_message_size`` that of the
@@ -32,8 +32,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions import clock as clk
-from quayside.functions import exact
 from quayside.functions import json_text as jt
+from quayside.operators import rewrite
+from quayside.operators.publish import json_string
 
 ENRICHMENT_FIELDS = (
     "processed_at",
@@ -176,25 +177,22 @@ def enrich_records(
     )
     error_details = F.when(~is_object, _error_details(F.col("status")))
 
-    # Most rows: sizes from the text, payload spliced with the metadata, all in the JVM. The few
-    # rows whose own members must change are rewritten exactly by an Arrow-batched UDF, which
-    # receives nulls for every other row.
-    extra_json = F.to_json(F.struct(*[c.alias(k) for k, c in extra.items()])) if extra else exact.null_text()
+    # Most rows: sizes from the text, payload spliced with the metadata. The few rows whose own
+    # members must change are rewritten member by member; the others pass a null there.
+    exact_text = F.when(F.col("_exact"), F.col("_trimmed"))
+    stamps = {
+        "processed_at": json_string(F.col("processed_at")),
+        "processing_timestamp": F.col("processing_timestamp").cast("string"),
+        "message_id": json_string(generated_id),
+        "source_topic": json_string(F.col("source_topic")),
+        "destination_topic": json_string(F.col("destination_topic")),
+        "enrichment_version": json_string(F.col("enrichment_version")),
+        "enrichment_type": json_string(F.col("enrichment_type")),
+    }
+    payload_of = F.when(F.col("_exact"), F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
+    # Fenced, so that later filters on the message don't repeat the work below it.
     df = df.withColumns(
-        {
-            "_exact_out": exact.enrich_exactly(
-                F.when(F.col("_exact"), F.col("_trimmed")),
-                F.col("processed_at"),
-                F.col("processing_timestamp"),
-                generated_id,
-                F.col("enrichment_version"),
-                F.col("enrichment_type"),
-                F.col("source_topic"),
-                F.col("destination_topic"),
-                F.col("processing_node"),
-                extra_json,
-            )
-        }
+        {"_exact_out": jt.fenced(rewrite.rewritten(exact_text, payload_of, stamps, json_string(F.col("processing_node")), extra))}
     )
     exact_row = F.col("_exact")
     df = df.withColumns(
@@ -211,8 +209,8 @@ def enrich_records(
         + F.when(F.col("_has_id"), F.lit(0)).otherwise(
             _member_cost("message_id", F.coalesce(F.length(generated_id) + 2, F.lit(4)))
         )
-        + _member_cost("source_topic", jt.json_string_length(F.lit(exact.SIZE_SOURCE_TOPIC)))
-        + _member_cost("destination_topic", jt.json_string_length(F.lit(exact.SIZE_SINK_TOPIC)))
+        + _member_cost("source_topic", jt.json_string_length(F.lit(rewrite.SIZE_SOURCE_TOPIC)))
+        + _member_cost("destination_topic", jt.json_string_length(F.lit(rewrite.SIZE_SINK_TOPIC)))
         + _member_cost("enrichment_version", jt.json_string_length(F.col("enrichment_version")))
         + _member_cost("enrichment_type", jt.json_string_length(F.lit(ENRICHMENT_TYPE)))
         + _member_cost("original_message_size", _digits(n))
@@ -225,7 +223,7 @@ def enrich_records(
                 is_object, (n + added).cast("long")
             ),
             "message_id": F.when(~is_object, F.lit(None).cast("string"))
-            .when(exact_row, F.col("_exact_out.message_id"))
+            .when(exact_row, F.get_json_object("_exact_out.value", "$.message_id"))
             .when(F.col("_has_id"), F.get_json_object(trimmed, "$.message_id"))
             .otherwise(generated_id),
             "error_details": error_details,

@@ -26,7 +26,7 @@ from quayside.functions import json_text as jt
 from quayside.operators import enrich as en
 from quayside.session import configure, run_folder
 from quayside.sources import tables, topics
-from quayside.streaming import metrics
+from quayside.streaming import metrics, positions
 
 TOPIC_DUMP = "topic_records.parquet"
 
@@ -46,6 +46,7 @@ class EnrichmentSettings:
     keep: Column | None = None  # a caller's own filter on the outputs (status, message, ...)
     transform: Callable[[DataFrame], DataFrame] | None = None  # a caller's own step before the sink
     processing_clock: bool = False  # stamp with current_timestamp() instead of the record time
+    position_ranges: bool = False  # remember offsets read as ranges: small state for years of records, slower rounds
     id_with_position: bool = False  # generated ids msg_<ms>_<partition>_<offset>, unique per record
 
 
@@ -91,7 +92,8 @@ def start_enrichment(
     shuffle are left out, since Kafka's source reads each offset once. A Kafka sink may receive a
     round's messages again after a failure; a folder holds each once.
     """
-    outputs = enrichment_outputs(records if from_kafka else topics.distinct_records_in_stream(records), settings)
+    once = positions.first_reads if settings.position_ranges else topics.distinct_records_in_stream
+    outputs = enrichment_outputs(records if from_kafka else once(records), settings)
     if settings.parallelism:
         writer = outputs.writeStream.foreachBatch(_ordered_batch_writer(settings, sink))
     else:

@@ -3,6 +3,7 @@ exactly as the canonical writer would size them."""
 
 import datetime as dt
 import json
+import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
@@ -49,6 +50,33 @@ def test_members_survive_and_sizes_are_canonical(spark, batch):
         assert list(message)[: len(obj)] == list(obj)
 
 
+collisions = st.lists(st.tuples(st.sampled_from([*sorted(NAMES), "a", "b"]), values), min_size=1, max_size=6)
+
+
+def _odd_escapes(text):
+    """The same JSON with letters and solidi of its strings written as escapes."""
+    return re.sub('"[^"]*"', lambda s: s[0].replace("/", "\\/").replace("a", "\\u0061"), text)
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=[HealthCheck.too_slow, HealthCheck.data_too_large])
+@given(st.lists(st.tuples(collisions, st.booleans()), min_size=10, max_size=25))
+def test_repeated_and_colliding_members_are_rewritten_in_place(spark, batch):
+    rows, expected = [], []
+    for i, (pairs, odd) in enumerate(batch):
+        text = "{" + ",".join(f"{json.dumps(name)}:{json.dumps(value)}" for name, value in pairs) + "}"
+        rows.append((i, _odd_escapes(text) if odd and "\\" not in text else text, "t", CLOCK))
+        expected.append(dict(pairs))
+    df = en.enrich_records(spark.createDataFrame(rows, "offset long, value string, topic string, timestamp timestamp_ntz"))
+    assert "Python" not in df._jdf.queryExecution().toString()
+    for r in df.collect():
+        own, message = expected[r.offset], json.loads(r.message)
+        assert r.original_message_size == len(json.dumps(own))
+        assert list(message) == list(own | dict.fromkeys(en.ENRICHMENT_FIELDS))
+        assert all(message[name] == own[name] for name in own if name not in en.OVERWRITTEN_FIELDS)
+        stamped = own | {name: message[name] for name in en.ENRICHMENT_FIELDS[:8]} | {"source_topic": "topic-a", "destination_topic": "topic-b"}
+        assert r.enriched_message_size == message["enriched_message_size"] == len(json.dumps(stamped))
+
+
 MUTATIONS = st.sampled_from(["none", "truncate", "insert", "delete", "single_quotes", "trailing", "wrap"])
 NOISE = st.sampled_from(list(",:{}[]\"'\\ \t\n0-.eE") + ["NaN", "true", "null", "x", "é"])
 

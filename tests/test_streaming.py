@@ -8,7 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from quayside.sources import topics
-from quayside.streaming import metrics
+from quayside.streaming import metrics, positions
 from quayside.streaming import pipelines as sp
 
 SCHEMA = topics.RECORD_SCHEMA
@@ -165,6 +165,31 @@ def test_caller_steps_and_unique_ids(spark, scratch):
     assert all(v["message_id"].endswith(f"_0_{k}") for k, v in out.items())
 
 
+def test_seen_offsets_are_kept_as_ranges(spark, scratch):
+    import numpy as np
+
+    first = last = np.zeros(0, np.int64)
+    for part in np.array_split(np.random.default_rng(1).permutation(1_000_000), 50):
+        assert not positions.within(part, first, last).any()
+        first, last = positions.joined(part, first, last)
+    assert (first.tolist(), last.tolist()) == ([0], [999_999])
+    assert positions.within(np.array([-1, 0, 999_999, 1_000_000]), first, last).tolist() == [False, True, True, False]
+
+    # In a stream: one range for each block of a partition, and late copies with headers and keys are dropped.
+    topic_dir, spread = os.path.join(scratch, "topic"), 1 << positions.BLOCK_BITS
+    headers = [("h", b"1"), ("none", None)]
+    rows = [(b"k", b"v", "a", 0, o, T0, 0, headers) for o in [*range(50), *range(spread, spread + 50)]]
+    for landed in (rows[:60], rows[30:] + rows[:5], rows):
+        _land(spark, topic_dir, landed)
+        stream = positions.first_reads(topics.read_topic_stream(spark, topic_dir, topic="a"))
+        query = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch}/ckpt")
+        query = sp.run_to_end(query.trigger(availableNow=True).start(f"{scratch}/out"))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 4
+    out = spark.read.parquet(f"{scratch}/out").collect()
+    assert sorted(r.offset for r in out) == [r[4] for r in rows]
+    assert all(r.key == b"k" and [tuple(h) for h in r.headers] == headers for r in out)
+
+
 def test_old_timestamps_are_kept_and_late_copies_dropped(spark, scratch):
     topic_dir = os.path.join(scratch, "topic")
     settings = sp.EnrichmentSettings(source_topic="a")
