@@ -161,20 +161,6 @@ def enrich_records(
     if id_with_position:
         generated_id = F.concat_ws("_", generated_id, F.col("partition").cast("string"), F.col("offset").cast("string"))
 
-    error_record = F.to_json(
-        F.struct(
-            F.lit(ERROR_TEXT).alias("error"),
-            F.col("text").alias("original_message"),
-            F.col("error_details"),
-            F.col("processed_at"),
-            F.col("processing_timestamp"),
-            F.col("source_topic"),
-            F.col("destination_topic"),
-            F.col("enrichment_version"),
-            F.col("enrichment_type"),
-        ),
-        {"ignoreNullFields": "false"},
-    )
     error_details = F.when(~is_object, _error_details(F.col("status")))
 
     # Most rows: sizes from the text, payload spliced with the metadata. The few rows whose own
@@ -235,7 +221,7 @@ def enrich_records(
         _metadata_members(generated_id, extra),
         F.lit("}"),
     )
-    message = F.when(~is_object, error_record).when(exact_row, F.col("_exact_out.value")).otherwise(spliced)
+    message = F.when(~is_object, error_record(F.col("error_details"))).when(exact_row, F.col("_exact_out.value")).otherwise(spliced)
     return df.withColumns({"message": message}).drop("_exact_out")
 
 
@@ -276,6 +262,19 @@ def _metadata_members(generated_id: Column, extra: Mapping[str, Column]) -> Colu
     return F.concat(*parts)
 
 
+def error_record(details: Column) -> Column:
+    """The error record of an enriched frame's row, with ``details`` as its reason."""
+    fields = {
+        "error": F.lit(ERROR_TEXT),
+        "original_message": F.col("text"),
+        "error_details": details,
+        **{name: F.col(name) for name in ("processed_at", "processing_timestamp", "source_topic", "destination_topic")},
+        "enrichment_version": F.lit(ENRICHMENT_VERSION),
+        "enrichment_type": F.lit(ERROR_TYPE),
+    }
+    return F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})
+
+
 def _error_details(status: Column) -> Column:
     expr = None
     for key, text in ERROR_DETAILS.items():

@@ -13,6 +13,8 @@ keeps one row per position.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -121,19 +123,33 @@ def kafka_source_options(
     topic: str,
     *,
     group_id_prefix: str = "quayside",
-    starting_offsets: str = "earliest",
+    starting_offsets: str | Mapping[int, int] = "earliest",
+    starting_time: dt.datetime | None = None,
+    fail_on_data_loss: bool = True,
     max_offsets_per_trigger: int | None = None,
     min_partitions: int | None = None,
 ) -> dict[str, str]:
-    """Options for ``readStream.format("kafka")`` reading one topic from its earliest offset."""
+    """Options for ``readStream.format("kafka")`` reading one topic, by default from its earliest offset.
+
+    ``starting_offsets`` may give the first offset to read of every partition. ``starting_time`` (UTC if it has
+    no zone) starts each partition at its first record written then or later, and takes precedence; partitions
+    without one start at their end. Both only count when a stream first starts: later its checkpoint does. A
+    stream fails if records it hasn't read have expired, unless ``fail_on_data_loss`` is false.
+    """
+    if not isinstance(starting_offsets, str):
+        starting_offsets = json.dumps({topic: {str(part): offset for part, offset in sorted(starting_offsets.items())}})
     options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
         "groupIdPrefix": group_id_prefix,
-        "failOnDataLoss": "false",
+        "failOnDataLoss": str(fail_on_data_loss).lower(),
         "includeHeaders": "true",
     }
+    if starting_time is not None:
+        instant = starting_time if starting_time.tzinfo else starting_time.replace(tzinfo=dt.UTC)
+        options["startingTimestamp"] = str(round(instant.timestamp() * 1000))
+        options["startingOffsetsByTimestampStrategy"] = "latest"
     if max_offsets_per_trigger:
         options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     if min_partitions:

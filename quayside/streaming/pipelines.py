@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from quayside.functions import json_text as jt
 from quayside.operators import enrich as en
+from quayside.operators import user_functions
 from quayside.session import configure, run_folder
 from quayside.sources import tables, topics
 from quayside.streaming import metrics, positions
@@ -235,6 +236,23 @@ def custom_field_enrichment(
     return run_enrichment(spark, folder, settings, "custom_field_enrichment")
 
 
+def user_function_enrich(
+    spark: SparkSession,
+    folder: str,
+    change: Callable[[str], str] = user_functions.with_user_tag,
+    keep: Callable[[str], bool] = user_functions.lacks_error,
+    source_topic: str = "topic-a",
+    node: str = "enricher-node-1",
+    state: str | None = None,
+) -> DataFrame:
+    """The enrichment stream with two functions of the caller on each message's text; see ``user_functions.text_step``.
+
+    With a ``state`` folder, a later call goes on where the last one ended.
+    """
+    settings = EnrichmentSettings(source_topic=source_topic, node=node, transform=user_functions.text_step(change, keep))
+    return run_enrichment(spark, folder, settings, "user_function_enrich", state).withColumnRenamed("status", "outcome")
+
+
 def parallel_enrich(
     spark: SparkSession, folder: str, parallelism: int = 1, source_topic: str = "topic-a"
 ) -> DataFrame:

@@ -213,12 +213,14 @@ def start_offsets_from_time(spark: SparkSession, folder: str, topic: str, start_
     return records.groupBy("partition").agg(F.min("offset").alias("start_offset"))
 
 
-def kafka_starting_offsets(topic: str, starts: DataFrame) -> str:
-    """The ``startingOffsets`` JSON for the Kafka source (one small row per partition)."""
-    import json
+def kafka_options_from(bootstrap_servers: str, topic: str, starts: DataFrame, **options) -> dict[str, str]:
+    """Kafka source options that start a topic at the offsets of ``starts`` (one small row per partition).
 
-    rows = starts.collect()
-    return json.dumps({topic: {str(r["partition"]): int(r["start_offset"]) for r in rows}})
+    ``starts`` comes from :func:`start_offsets_from_commits`, or from :func:`start_offsets_from_time` where a
+    dump of the topic is at hand; otherwise ``kafka_source_options`` takes a time itself.
+    """
+    offsets = {row["partition"]: row["start_offset"] for row in starts.collect()}
+    return topics.kafka_source_options(bootstrap_servers, topic, starting_offsets=offsets, **options)
 
 
 def enrich_from(spark: SparkSession, folder: str, topic: str, starts: DataFrame, job: str) -> DataFrame:

@@ -190,6 +190,38 @@ def test_seen_offsets_are_kept_as_ranges(spark, scratch):
     assert all(r.key == b"k" and [tuple(h) for h in r.headers] == headers for r in out)
 
 
+def test_failing_user_functions_make_error_records(spark, scratch):
+    from quayside.operators import user_functions
+
+    def change(text):
+        message = json.loads(text)
+        return None if message["n"] == 1 else json.dumps({"share": 6 / message["n"], "n": message["n"]})
+
+    topic_dir = os.path.join(scratch, "topic")
+    _land(spark, topic_dir, [_row("a", 0, o, text, 0) for o, text in enumerate(['{"n":0}', '{"n":1}', '{"n":2}', '{"n":3}', "[1]", None])])
+    settings = sp.EnrichmentSettings(source_topic="a", transform=user_functions.text_step(change, lambda text: '"n": 3' not in text))
+    records = topics.read_topic_stream(spark, topic_dir, topic="a")
+    sp.run_to_end(sp.start_enrichment(records, settings, f"{scratch}/sink", f"{scratch}/ckpt"))
+    out = {r.source_offset: (r.status, json.loads(r.value)) for r in sp.sink_contents(spark, f"{scratch}/sink").collect()}
+    assert {o: status for o, (status, _) in out.items()} == {
+        0: "function_failed", 1: "function_failed", 2: "enriched", 4: "not_object", 5: "not_object",
+    }
+    assert out[2][1] == {"share": 3.0, "n": 2}
+    assert out[0][1]["original_message"] == '{"n":0}' and "ZeroDivisionError" in out[0][1]["error_details"]
+    assert list(out[0][1]) == list(out[4][1]) and out[0][1]["enrichment_type"] == "error_handling"
+
+
+def test_kafka_starts_at_commits_or_a_time(spark, sf0001):
+    from quayside.streaming import stateful
+
+    starts = stateful.start_offsets_from_commits(spark, sf0001, "enrich-main", "topic-a")
+    options = stateful.kafka_options_from("broker:9092", "topic-a", starts, fail_on_data_loss=False)
+    assert json.loads(options["startingOffsets"]) == {"topic-a": {str(r.partition): r.start_offset for r in starts.collect()}}
+    assert options["failOnDataLoss"] == "false"
+    options = topics.kafka_source_options("broker:9092", "topic-a", starting_time=dt.datetime(2026, 2, 5))
+    assert options["startingTimestamp"] == "1770249600000" and options["failOnDataLoss"] == "true"
+
+
 def test_old_timestamps_are_kept_and_late_copies_dropped(spark, scratch):
     topic_dir = os.path.join(scratch, "topic")
     settings = sp.EnrichmentSettings(source_topic="a")
