@@ -1,5 +1,6 @@
 """Jobs that go on from what an earlier run stored, and appending messages to topics."""
 
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -59,3 +60,18 @@ def test_lag_counts_whole_blocks_and_the_block_of_the_commit(spark, scratch):
     ).write.parquet(f"{scratch}/committed_offsets.parquet")
     lag = {r["group_id"]: r["lag"] for r in records.consumer_lag(spark, scratch).collect()}
     assert lag == {"inside": 5, "edge": 3, "end": 0, "beyond": 6}
+
+
+def test_batch_tables_of_two_dumps_and_escaped_names(spark, scratch):
+    from quayside.plans import enrichment, jobs
+    from quayside.sources import topics
+
+    def dump(name, texts):
+        rows = [(None, text.encode(), "t", 0, o, dt.datetime(2026, 2, 3), 0, None) for o, text in enumerate(texts)]
+        spark.createDataFrame(rows, topics.RECORD_SCHEMA).write.parquet(f"{scratch}/{name}/topic_records.parquet")
+        return f"{scratch}/{name}"
+
+    one, two = dump("one", ['{"\\u0065rror":1}', '{"a":["\\u0065rror"]}', '{"a":"say \\"error\\": no"}']), dump("two", ["{}"])
+    first, second = jobs.batch_enrich(spark, one), jobs.batch_enrich(spark, two)
+    assert (first.count(), second.count()) == (3, 1)
+    assert {r.offset: r.reason for r in enrichment.filter_false_drops(spark, one).collect()} == {0: "key", 1: "value"}
