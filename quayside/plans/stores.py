@@ -30,6 +30,14 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly below ``path``, in order; none if it doesn't exist. Hidden ones are left out."""
+    _, hadoop_path, fs = _fs(spark, path)
+    found = fs.listStatus(hadoop_path) if fs.exists(hadoop_path) else []
+    names = [status.getPath().getName() for status in found if status.isDirectory()]
+    return sorted(name for name in names if not name.startswith(("_", ".")))
+
+
 def latest_version(spark: SparkSession, table: str) -> int | None:
     """Highest complete version of the store, or None when it has none."""
     jvm, root, fs = _fs(spark, table)

@@ -234,8 +234,8 @@ def header_value(name: str) -> Column:
     return F.element_at(found, 1)["value"].cast("string")
 
 
-def read_back_sink(df: DataFrame) -> DataFrame:
-    """Sink records with their source position and status taken out of the headers."""
+def read_back_sink(df: DataFrame, *more: str) -> DataFrame:
+    """Sink records with their source position and status taken out of the headers, and any ``more`` columns."""
     return df.select(
         header_value("source_topic").alias("source_topic_header"),
         header_value("source_partition").cast("int").alias("source_partition"),
@@ -244,4 +244,5 @@ def read_back_sink(df: DataFrame) -> DataFrame:
         F.col("value").cast("string").alias("value"),
         "topic",
         "key",
+        *more,
     )

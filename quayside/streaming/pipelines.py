@@ -137,12 +137,12 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 def sink_contents(spark: SparkSession, sink_folder: str) -> DataFrame:
     """The sink topic read back: source position, status and message text of each output."""
-    return topics.read_back_sink(spark.read.schema(_SINK_SCHEMA).parquet(sink_folder)).select(
+    return topics.read_back_sink(spark.read.schema(SINK_SCHEMA).parquet(sink_folder)).select(
         "source_partition", "source_offset", "status", "value"
     )
 
 
-_SINK_SCHEMA = "key binary, value binary, topic string, headers array<struct<key:string,value:binary>>"
+SINK_SCHEMA = "key binary, value binary, topic string, headers array<struct<key:string,value:binary>>"
 
 
 def topic_dump_stream(spark: SparkSession, folder: str, topic: str | None, **kwargs) -> DataFrame:
@@ -325,7 +325,7 @@ def enrichment_throughput(spark: SparkSession, folder: str, source_topic: str =
         spark.streams.removeListener(times)
     rounds = [(batch, seconds) for (name, batch), seconds in times.seconds.items() if name == str(query.id)]
     took = spark.createDataFrame(rounds, "batch long, seconds double")
-    schema = f"{_SINK_SCHEMA}, batch long"
+    schema = f"{SINK_SCHEMA}, batch long"
     held = spark.read.schema(schema).parquet(f"{base}/sink").groupBy(
         topics.header_value("source_partition").cast("int").alias("source_partition"), "batch"
     ).agg(F.count(F.lit(1)).alias("records"))
