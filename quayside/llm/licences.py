@@ -8,6 +8,8 @@ words. Training and scoring are DataFrame operations throughout.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
@@ -24,11 +26,13 @@ NOTICES = {
         "Licensed under the Apache License, Version 0.0.",
         "Licensed under the Apache License, Version 0.0 (the License); you may not use this file except in compliance with the License.",
         "This project is distributed under the terms of the Apache License 0.0.",
+        "Apache License Version 0.0",
     ),
     "bsd": (
         "Use of this source code is governed by a BSD-style license.",
         "Released under the BSD License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
+        "BSD 0-Clause License",
     ),
     "cc": (
         "Licensed under CC BY 0.0.",
@@ -36,29 +40,73 @@ NOTICES = {
         "Licensed under CC BY-NC 0.0.",
         "This work is licensed under a Creative Commons Attribution 0.0 International License.",
     ),
+    "epl": (
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 0.0.",
+        "Released under the Eclipse Public License.",
+        "Eclipse Public License - v 0.0",
+    ),
     "gpl": (
         "This work is licensed under the GNU General Public License, version 0.",
         "Released under the GNU Lesser General Public License.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
+        "GNU General Public License Version 0",
+        "GNU Lesser General Public License Version 0",
+        "GNU Affero General Public License Version 0",
+    ),
+    "isc": (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "Released under the ISC License.",
+        "ISC License",
     ),
     "mit": (
         "Released under the MIT License.",
         "This software is licensed under the MIT license.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files.",
+        "The MIT License (MIT)",
+        "MIT License",
     ),
     "mpl": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 0.0.",
         "Released under the Mozilla Public License.",
+        "Mozilla Public License Version 0.0",
     ),
     "reserved": (
         "All rights reserved.",
         "All rights are reserved.",
-        "Copyright 0. All rights reserved.",
+    ),
+    "unlicense": (
+        "This is free and unencumbered software released into the public domain.",
+        "Released under the Unlicense.",
     ),
 }
+#: Short names of licences, as tags in files and package descriptions give them.
+SHORT_NAMES = {
+    "apache": ("Apache-0.0",),
+    "bsd": ("BSD-0-Clause", "BSD"),
+    "cc": ("CC-BY-0.0", "CC-BY-SA-0.0", "CC0-0.0"),
+    "epl": ("EPL-0.0",),
+    "gpl": ("GPL-0.0", "GPLv0", "LGPL-0.0", "AGPL-0.0"),
+    "isc": ("ISC",),
+    "mit": ("MIT",),
+    "mpl": ("MPL-0.0",),
+    "unlicense": ("Unlicense",),
+}
+#: Every notice has one of these words; ordinary paragraphs that train the classifier have none.
+LEGAL_WORDS = (
+    "license licence licensed copyright permission permitted redistribute redistribution rights reserved identifier"
+    " unlicense unencumbered"
+).split()
+#: Names of licences and their keepers: a text agrees with a notice only if it has those in it.
+NAMES = (
+    "apache bsd cc cc0 creative eclipse epl gnu gpl gplv0 lgpl agpl isc mit mozilla mpl unlicense unencumbered".split()
+)
 UNKNOWN = "unknown"
-#: Characters that the longest notice takes, with some to spare.
-REACH = 160
+
+
+def notices_of(family: str) -> tuple[str, ...]:
+    """All notices of a family; tags read ``SPDX-License-Identifier: MIT`` or ``License: MIT``."""
+    tags = (f"{kind}: {name}" for name in SHORT_NAMES.get(family, ()) for kind in ("Identifier", "License"))
+    return (*NOTICES[family], *tags)
 
 
 def paragraph_words(text: Column) -> Column:
@@ -93,93 +141,120 @@ def paragraphs_of(docs: DataFrame) -> DataFrame:
 
 
 def _agreement(text: Column, notice: Column) -> Column:
-    """Share of a notice's terms that a text has."""
-    return F.size(F.array_intersect(text, notice)) / F.size(notice)
+    """Share of a notice's terms that a text has; none if it lacks the licence's name."""
+    names = F.array_intersect(notice, F.array(*map(F.lit, NAMES)))
+    share = F.size(F.array_intersect(text, notice)) / F.size(notice)
+    return F.when(F.size(F.array_except(names, text)) == 0, share).otherwise(0.0)
+
+
+def _words(notice: str) -> list[str]:
+    """What ``paragraph_words`` gives for a notice."""
+    return re.findall(r"[^\W\d_]+0?|0", notice.lower())
 
 
 def _notice_terms(notice: str) -> Column:
     """Distinct words of a notice; if they are few, their order counts too."""
-    words = paragraph_words(F.lit(notice))
-    return F.array_distinct(_ngrams(words) if len(notice.split()) < 5 else words)
+    words = _words(notice)
+    pairs = [" ".join(pair) for pair in zip(words, words[1:])] if len(notice.split()) < 5 else []
+    return F.array(*map(F.lit, dict.fromkeys(words + pairs)))
 
 
-def _joined(line: Column, after: Column) -> Column:
-    """The end of a line and what follows it, as far as a notice can reach."""
-    return F.concat_ws(" ", F.right(line, F.lit(REACH)), F.left(after, F.lit(REACH)))
+#: Words to look at from where a notice begins: more than the longest notice has.
+WINDOW = 10 + max(len(_words(notice)) for family in NOTICES for notice in notices_of(family))
 
 
-def wrapped_notices(docs: DataFrame, confirmed: float) -> DataFrame:
-    """Notices that begin in one line and end in a later one, at the line where they begin.
+def _terms_of_family(family: Column) -> Column:
+    """The terms of each notice of a family."""
+    terms = F.array().cast("array<array<string>>")
+    for name in NOTICES:
+        terms = F.when(family == name, F.array(*map(_notice_terms, notices_of(name)))).otherwise(terms)
+    return terms
 
-    Lines are joined with what follows them. Other text stands around a notice then, so it is
-    recognised by its words and pairs of words, not by the classifier.
+
+def wrapped_passages(docs: DataFrame) -> DataFrame:
+    """Each line that may begin a notice ending in a later one, as the words of a ``passage``, and those ``before`` it.
+
+    A passage is the end of the line and what follows, across as many lines as a notice could reach;
+    each further line in it begins with a line break. Lines are taken apart once and passages are short
+    texts, so time and memory grow with a document's length alone.
     """
-    lines = F.filter(
-        F.transform(F.split(F.coalesce("text", F.lit("")), "\n"), lambda line, i: F.struct(i.alias("paragraph"), line.alias("line"))),
-        lambda x: x["line"].rlike(r"\S"),
+    apart = F.transform(
+        F.split("text", "\n"),
+        lambda line, i: let(
+            paragraph_words(line),
+            lambda words: F.struct(
+                i.alias("paragraph"),
+                line.alias("text"),
+                F.array_join(F.slice(words, 1, WINDOW), " ").alias("head"),
+                F.array_join(F.slice(words, F.greatest(F.size(words) - WINDOW + 1, F.lit(1)), WINDOW), " ").alias("tail"),
+            ),
+        ),
     )
 
-    def with_neighbours(lines: Column) -> Column:
-        def neighbours(x: Column, i: Column) -> Column:
-            before = F.when(i > 0, F.get(lines["line"], i - 1)).otherwise("")
-            after = F.array_join(F.slice(lines["line"], i + 2, F.lit(12)), "\n")
-            return F.struct(
-                x["paragraph"].alias("paragraph"),
-                x["line"].alias("text"),
-                F.right(before, F.lit(REACH)).alias("before"),
-                F.left(after, F.lit(2 * REACH)).alias("after"),
+    def passages(lines: Column, heads: Column, tails: Column) -> Column:
+        def passage(line: Column, i: Column) -> Column:
+            after = F.substring_index(F.array_join(F.slice(heads, i + 2, F.lit(WINDOW)), " \n"), " ", WINDOW)
+            found = F.struct(
+                line["paragraph"].alias("paragraph"),
+                line["text"].alias("text"),
+                F.when(i > 0, F.get(tails, i - 1)).otherwise("").alias("before"),
+                F.concat(line["tail"], F.lit(" \n"), after).alias("passage"),
             )
+            return let(found, lambda x: F.when((i + 1 < F.size(heads)) & x["passage"].rlike(rf"\b(?:{legal})\b"), x))
 
-        return F.transform(lines, neighbours)
+        return F.array_compact(F.transform(lines, passage))
 
-    def terms_of(text: Column) -> Column:
-        return _ngrams(paragraph_words(text))
+    legal = "|".join(LEGAL_WORDS)
+    lines = F.filter(apart, lambda line: line["head"] != "")
+    rows = let(lines, lambda x: let(x["head"], lambda heads: let(x["tail"], lambda tails: passages(x, heads, tails))))
+    told = F.col("text").rlike(f"(?i){legal}") & F.col("text").contains("\n")
+    return docs.filter(told).select("doc_id", F.explode(rows).alias("row")).select("doc_id", "row.*")
 
-    notices = F.array(
-        *(
-            F.struct(F.lit(family).alias("family"), F.array_distinct(terms_of(F.lit(notice))).alias("terms"))
-            for family, own in NOTICES.items()
-            for notice in own
-        )
-    )
-    following = F.split("after", "\n")
+
+def wrapped_notices(docs: DataFrame, reported: Callable[[Column], Column], confirmed: float) -> DataFrame:
+    """Notices that begin in one line and end in a later one, at the line where they begin.
+
+    ``reported`` gives the classifier's verdict on words, as an array of one or none.
+    """
+
+    def words(text: Column) -> Column:
+        return F.filter(F.split(text, r"\s+"), lambda word: word != "")
+
+    here = F.col("passage")
     around = F.struct(
-        terms_of(_joined(F.col("before"), F.concat_ws("\n", "text", "after"))).alias("previous"),
-        terms_of(_joined(following[0], F.array_join(F.slice(following, 2, 12), "\n"))).alias("next"),
-        F.transform(F.concat(F.array("text"), following), terms_of).alias("lines"),
+        _ngrams(words(here)).alias("here"),
+        _ngrams(words(F.concat_ws(" ", "before", here))).alias("previous"),
+        _ngrams(words(F.regexp_replace(here, r"^[^\n]*", ""))).alias("next"),
+        F.transform(F.split(here, "\n"), lambda line: _ngrams(words(line))).alias("lines"),
     )
 
-    def begins(around: Column) -> Column:
-        def here(notice: Column) -> Column:
-            terms, share = notice["terms"], notice["agreement"]
+    def best(around: Column) -> Column:
+        def begins(notice: Column) -> Column:
+            share = _agreement(around["here"], notice)
             return (
-                (share > _agreement(around["next"], terms))
-                & (share >= _agreement(around["previous"], terms))
-                & ~F.exists(around["lines"], lambda line: _agreement(line, terms) >= confirmed)
+                (share >= confirmed)
+                & (share > _agreement(around["next"], notice))
+                & (share >= _agreement(around["previous"], notice))
+                & ~F.exists(around["lines"], lambda line: _agreement(line, notice) >= confirmed)
             )
 
-        return F.array_max(F.transform(F.filter("found", here), lambda x: F.struct(x["agreement"], x["family"])))
-
-    def agreeing(terms: Column) -> Column:
-        rated = F.transform(notices, lambda n: F.struct(n["family"], n["terms"], _agreement(terms, n["terms"]).alias("agreement")))
-        return F.filter(rated, lambda n: n["agreement"] >= confirmed)
+        own = _terms_of_family(F.col("verdict.family"))
+        # A line that holds a notice by itself is reported already.
+        alone = F.exists(own, lambda notice: _agreement(around["lines"][0], notice) >= confirmed)
+        begun = F.array_max(F.transform(F.filter(own, begins), lambda notice: _agreement(around["here"], notice)))
+        return F.when(~alone, begun)
 
-    telling = "(?i)licen[cs]|permi|redistribut|copyright|rights|reserved|software|source"
     return (
-        docs.select("doc_id", F.explode(let(lines, with_neighbours)).alias("row"))
-        .select("doc_id", "row.*")
-        .withColumn("joined", _joined(F.col("text"), F.col("after")))
-        .filter((F.col("after") != "") & F.col("joined").rlike(telling))
-        .withColumn("found", let(terms_of(F.col("joined")), agreeing))
-        .filter(F.size("found") > 0)
-        .withColumn("best", let(around, begins))
-        .filter("best is not null")
-        .select("doc_id", "paragraph", "best.family", F.lit(None).cast("double").alias("probability"), "best.agreement", "text")
+        wrapped_passages(docs)
+        .select("*", F.explode(reported(words(here))).alias("verdict"))
+        .withColumn("agreement", let(around, best))
+        .filter("agreement is not null")
+        .select("doc_id", "paragraph", "verdict.family", "verdict.probability", "agreement", "text")
     )
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    rows = [(family, notice) for family, notices in NOTICES.items() for notice in notices]
+    rows = [(family, notice) for family in NOTICES for notice in notices_of(family)]
     values = F.array(*(F.struct(F.lit(family).alias("family"), F.lit(notice).alias("notice")) for family, notice in rows))
     return spark.range(1).select(F.inline(values))
 
@@ -198,7 +273,8 @@ def _probabilities(scores: Column) -> Column:
 def fit_licences(background: DataFrame, max_rows: int = 4_000, false_alarms: float = 0.001, penalty: float = 0.001) -> LicenceModel:
     """Learn the families from ``NOTICES`` and "no licence" from ordinary paragraphs (``text``).
 
-    Notices are varied by leaving out words, so that shortened ones are known too. At most
+    Notices are varied by leaving out words and adding others around them, so that shortened and
+    wrapped ones are known too. At most
     about ``max_rows`` paragraphs serve as background, chosen by a hash of their text; those with
     words of licences are left out. Half of them train, and on the other half the cut-off
     is set so that at most the share ``false_alarms`` would be reported.
@@ -206,7 +282,7 @@ def fit_licences(background: DataFrame, max_rows: int = 4_000, false_alarms: flo
     spark = background.sparkSession
     templates = _templates(spark)
     words = paragraph_words(F.col("text"))
-    legal = F.array(*(F.lit(word) for word in ("license", "licence", "licensed", "copyright", "permission", "permitted", "redistribute", "rights", "reserved")))
+    legal = F.array(*map(F.lit, LEGAL_WORDS))
     hashed = F.xxhash64("text")
     share = min(1.0, max_rows / max(1, background.count()))
     plain = (
@@ -218,8 +294,13 @@ def fit_licences(background: DataFrame, max_rows: int = 4_000, false_alarms: flo
     )
     varied = templates.select("family", F.explode(F.sequence(F.lit(0), F.lit(39))).alias("draw"), paragraph_words(F.col("notice")).alias("words"))
     left = F.filter("words", lambda word, i: (F.col("draw") == 0) | (F.pmod(F.xxhash64(word, i, "draw"), F.lit(10)) > 0))
+    # Every other variant stands inside an ordinary paragraph, as wrapped notices do.
+    around = plain.filter("half = 0").groupBy((F.pmod(F.xxhash64("words"), F.lit(20)) * 2 + 1).alias("draw")).agg(F.min("words").alias("around"))
+    placed = F.when(
+        F.col("around").isNotNull(), F.concat(F.slice("around", 1, 12), left, F.slice("around", 13, 12))
+    ).otherwise(left)
     rows = stored(
-        varied.select("family", left.alias("words"), F.lit(0).alias("half")).union(
+        varied.join(around, "draw", "left").select("family", placed.alias("words"), F.lit(0).alias("half")).union(
             plain.select(F.lit(UNKNOWN), "words", F.col("half").cast("int"))
         ),
         "licence-sample",
@@ -247,7 +328,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, confirmed: float = 0.7)
     """``doc_id``, ``paragraph``, ``family``, ``probability``, ``agreement`` and ``text`` of every licence notice.
 
     Every non-blank line of ``docs`` (``doc_id``, ``text``) is scored. A notice wrapped over several
-    lines is reported at the line where it begins, with a null ``probability``.
+    lines, however many, is scored with the words around it and reported at the line where it begins.
     ``agreement`` is the share of a notice's distinct words that is found, for the best notice of
     the family; below ``confirmed`` nothing is reported. Null and empty texts have no notices, repeated
     rows are reported once each, and other columns are not read.
@@ -268,7 +349,6 @@ def find_licences(docs: DataFrame, model: LicenceModel, confirmed: float = 0.7)
         own = F.get(weights, (F.array_position(place, term) - 1).cast("int"))
         return F.zip_with(total, own, lambda a, b: a + b)
 
-    known = F.array_distinct(F.filter(_ngrams(paragraph_words(F.col("text"))), lambda term: term.isin(terms)))
     biases, families = F.array(*map(F.lit, model.biases)), F.array(*map(F.lit, model.families))
 
     def verdict(chances: Column) -> Column:
@@ -281,19 +361,20 @@ def find_licences(docs: DataFrame, model: LicenceModel, confirmed: float = 0.7)
     def judged(known: Column) -> Column:
         return F.when(F.size(known) > 0, let(_probabilities(F.aggregate(known, biases, add)), verdict))
 
-    # Exploding an array of one verdict or none computes it once and drops the other paragraphs.
-    reported = F.filter(
-        F.array(let(known, judged)),
-        lambda v: v.isNotNull() & (v["family"] != UNKNOWN) & (v["probability"] >= model.cutoff),
-    )
-    scored = (
+    def reported(words: Column) -> Column:
+        # Exploding an array of one verdict or none computes it once and drops the other paragraphs.
+        known = F.array_distinct(F.filter(_ngrams(words), lambda term: term.isin(terms)))
+        return F.filter(
+            F.array(let(known, judged)),
+            lambda v: v.isNotNull() & (v["family"] != UNKNOWN) & (v["probability"] >= model.cutoff),
+        )
+
+    alone = (
         paragraphs_of(docs)
-        .select("doc_id", "paragraph", "text", F.explode(reported).alias("verdict"))
+        .select("doc_id", "paragraph", "text", F.explode(reported(paragraph_words(F.col("text")))).alias("verdict"))
         .select("doc_id", "paragraph", "text", "verdict.*", _ngrams(paragraph_words(F.col("text"))).alias("terms"))
+        .withColumn("agreement", F.array_max(F.transform(_terms_of_family(F.col("family")), lambda notice: _agreement(F.col("terms"), notice))))
+        .filter(F.col("agreement") >= confirmed)
+        .select(*schema)
     )
-    agreement = F.lit(0.0)
-    for family, notices in NOTICES.items():
-        shares = [_agreement(F.col("terms"), _notice_terms(notice)) for notice in notices]
-        agreement = F.when(F.col("family") == family, F.greatest(*shares)).otherwise(agreement)
-    alone = scored.withColumn("agreement", agreement).filter(F.col("agreement") >= confirmed).select(*schema)
-    return alone.union(wrapped_notices(docs, confirmed))
+    return alone.union(wrapped_notices(docs, reported, confirmed))

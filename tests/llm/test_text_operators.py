@@ -5,6 +5,7 @@ import json
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -167,3 +168,43 @@ and associated documentation files"""
     found = licences.find_licences(docs, licences.fit_licences(licences.paragraphs_of(docs))).collect()
     expected = [(3, 1, "mit"), (5, 1, "bsd"), (8, 1, "gpl"), (8, 2, "gpl"), (9, 1, "mit"), (12, 1, "reserved")]
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == expected
+
+
+def test_titles_tags_and_narrow_notices_are_found_in_linear_time(documents):
+    rng = random.Random(8)
+    words = "the of and a to in is it was for on this work under terms use".split() + [f"w{i}" for i in range(80)]
+    prose = lambda: " ".join(rng.choice(words) for _ in range(12))
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted"
+    mit = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
+    notices = {
+        1: ("SPDX-License-Identifier: MIT", "mit"),
+        2: ("License: Apache-2.0", "apache"),
+        3: ("The MIT License (MIT)", "mit"),
+        4: ("GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007", "gpl"),
+        5: (isc, "isc"),
+        6: ("This is free and unencumbered software released into the public domain.", "unlicense"),
+        7: ("Eclipse Public License - v 2.0", "epl"),
+        8: (mit.replace(" ", "\n\n"), "mit"),
+    }
+    rows = [(i, "\n".join([prose(), *(notices[i][:1] if i in notices else []), prose()])) for i in range(300)]
+    about = [
+        "The committee asked which license the software should have and who holds the rights to it",
+        "Drivers must show their licence and ask for permission before they enter",
+        "They reserved all seats; copyright was discussed\nat length, and nobody had rights",
+    ]
+    docs = documents([*rows, *((400 + i, text) for i, text in enumerate(about))])
+    model = licences.fit_licences(licences.paragraphs_of(docs))
+    found = licences.find_licences(docs, model).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(i, 1, family) for i, (_, family) in notices.items()}
+    assert all(r.probability >= model.cutoff for r in found)
+    long = "\n".join([*("a line about some rights" for _ in range(100_000)), mit.replace(" ", "\n")])
+    begun = time.monotonic()
+    assert [(r.paragraph, r.family) for r in licences.find_licences(documents([(1, long)]), model).collect()] == [(100_000, "mit")]
+    assert time.monotonic() - begun < 60
+    assert licences.find_licences(documents([]), model).count() == 0
+
+
+def test_every_notice_has_a_legal_word():
+    for family in licences.NOTICES:
+        for notice in licences.notices_of(family):
+            assert set(licences.LEGAL_WORDS) & set(re.findall(r"\w+", notice.lower()))
