@@ -24,7 +24,7 @@ from quayside.llm.common import stored
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|button)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|title|iframe|svg|select|button)\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>.*?(?:</(?P=raw)\s*>|(?=<(?:button|select)\b)(?=<(?P=raw)\b)|\Z)"
     r"|<(?P<close>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!/?a-zA-Z][^>]*(?:>|\Z)"
     r"|(?P<text>[^<]+|<)",
@@ -40,8 +40,21 @@ INLINE = frozenset(
 #: Elements that an open paragraph can't hold; they end it.
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr"
-    " main menu nav ol p pre section table ul".split()
+    " main menu nav ol p pre section table ul li dt dd".split()
 )
+#: Elements whose end tag may be missing: each ends those of its kind that are still open.
+ENDS_ALIKE = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "option": ("option",),
+    "tr": ("tr",),
+    "thead": ("tr", "thead", "tbody", "tfoot"),
+    "tbody": ("tr", "thead", "tbody", "tfoot"),
+    "tfoot": ("tr", "thead", "tbody", "tfoot"),
+}
+#: Elements nested deeper share the branch of the one at this depth, so that a branch's name stays short.
+MAX_DEPTH = 512
 NOISE_TAGS = frozenset("head nav footer aside form menu dialog".split())
 NOISE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie"
@@ -74,6 +87,14 @@ class Block:
         self.path, self.text, self.declared_noise, self.main = path, text, declared_noise, main
 
 
+def _without_open_ends(page: str) -> str:
+    """The page with controls and drawings that never end turned into plain text, so that they don't hide what follows."""
+    for tag in ("button", "select", "svg", "noscript", "template"):
+        last = max((found.start() for found in re.finditer(f"</{tag}", page, re.IGNORECASE)), default=0)
+        page = page[:last] + re.sub(rf"<{tag}\b", " <b", page[last:], flags=re.IGNORECASE)
+    return page
+
+
 def read_page(page: str | None) -> tuple[list[Block], dict[str, list[str]]]:
     """Text blocks of a page in order, and for each branch the sequence of elements it holds."""
     blocks: list[Block] = []
@@ -96,7 +117,7 @@ def read_page(page: str | None) -> tuple[list[Block], dict[str, list[str]]]:
         flush()
         del open_tags[at:]
 
-    for token in _TOKEN.finditer(page or ""):
+    for token in _TOKEN.finditer(_without_open_ends(page or "")):
         if (text := token["text"]) is not None:
             parts.append(text)
             continue
@@ -115,12 +136,13 @@ def read_page(page: str | None) -> tuple[list[Block], dict[str, list[str]]]:
         if tag in INLINE:
             if tag in ("br", "td", "th"):
                 parts.append(" ")
-            if tag in VOID or "=" not in attributes or not _name(tag, attributes)[1]:
-                continue
+            continue
         flush()
         if tag in VOID:
             continue
-        if tag in ENDS_PARAGRAPH and open_tags[-1][0] == "p" or tag == open_tags[-1][0] == "li":
+        if tag in ENDS_PARAGRAPH and open_tags[-1][0] == "p":
+            close(len(open_tags) - 1)
+        while open_tags[-1][0] in ENDS_ALIKE.get(tag, ()):
             close(len(open_tags) - 1)
         name, noise = _name(tag, attributes)
         _, path, noise_above, main = open_tags[-1]
@@ -128,8 +150,11 @@ def read_page(page: str | None) -> tuple[list[Block], dict[str, list[str]]]:
             noise = True
         layout.setdefault(path, []).append(name)
         landmark = not LANDMARKS.isdisjoint(name.split("."))
-        path = f"{path}/{name}"
-        noise_here = (*noise_above, path) if noise else noise_above
+        if len(open_tags) <= MAX_DEPTH:
+            path = f"{path}/{name}"
+            noise_here = (*noise_above, path) if noise else noise_above
+        else:
+            noise_here = noise_above or ((path,) if noise else ())
         if landmark:
             landmarks.append(noise_here)
         open_tags.append((tag, path, noise_here, main or landmark))

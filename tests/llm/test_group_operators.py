@@ -2,6 +2,7 @@
 
 import collections
 import random
+import tracemalloc
 
 import numpy as np
 import xxhash
@@ -170,3 +171,26 @@ def test_notices_repeated_inside_articles_are_cut(spark):
     got = {r.page_id: r.text for r in site_style.extract_text(pages).collect()}
     assert all(got[i] == f"Story {i} is told here at some length, unlike all others" for i in range(30)), got[0]
     assert all(got[100 + i] == "One article\nthat all pages copy" for i in range(30))
+
+
+def test_unclosed_elements_and_links_lose_no_text():
+    def text(page):
+        return site_style.main_text(site_style.read_page(page)[0], set())
+
+    assert text("<p>One<button>Go<p>Two") == "One Go\nTwo"
+    assert text("<p>One<button>Go<p>Hidden<button>x</button><p>Two") == "One\nTwo"
+    assert text("<p>One<svg><text>x</text></svg> and <select><option>y</select>two") == "One and two"
+    assert text('<article><p>See <a class="related-link" href=x>this page</a> for more</p></article>') == "See this page for more"
+    assert text("<ul><li><p>a<li>b</ul><dl><dt>c<dd>d<dt>e</dl>") == "a\nb\nc\nd\ne"
+    assert text("<table><tr><td>f<td>g<tr><td>h<tbody><tr><td>i</table>") == "f g\nh\ni"
+
+
+def test_long_and_deep_pages_need_little_memory():
+    rows = "<article><table>" + "<tr><td>one<td>two" * 50_000 + "</table></article>"
+    deep = "<article>" + "<div>x" * 20_000 + "</div>" * 20_000 + "<p>last</p></article>"
+    for page, blocks in ((rows, 50_000), (deep, 20_001), ("<button>a" * 20_000, 1)):
+        tracemalloc.start()
+        found, _ = site_style.read_page(page)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert len(found) == blocks and peak < 50_000_000
