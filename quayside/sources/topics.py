@@ -189,6 +189,15 @@ def write_records(records: DataFrame, sink: Sink, mode: str = "append") -> None:
         records.write.format("kafka").options(**sink).save()
 
 
+def in_written_order(sink: DataFrame) -> DataFrame:
+    """Records of a topic folder sorted as they were written: by round, then file, then place in the file.
+
+    ``sink`` must come straight from ``spark.read``. Only folders written with a chosen task count have rounds.
+    """
+    rounds = [F.col("batch")] if "batch" in sink.columns else []
+    return sink.orderBy(*rounds, F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+
+
 # ---------------------------------------------------------------- sink records
 
 

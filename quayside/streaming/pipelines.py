@@ -43,7 +43,7 @@ class EnrichmentSettings:
     drop_errors: bool = False  # the textual filter: drop outputs containing "error"
     objects_only: bool = False  # the status filter: drop records that failed to parse
     extra_fields: Mapping[str, Column] = field(default_factory=dict)
-    parallelism: int | None = None  # task count; keeps offset order per source partition
+    parallelism: int | None = None  # task count; the sink keeps offset order per source partition
     keep: Column | None = None  # a caller's own filter on the outputs (status, message, ...)
     transform: Callable[[DataFrame], DataFrame] | None = None  # a caller's own step before the sink
     processing_clock: bool = False  # stamp with current_timestamp() instead of the record time
@@ -92,9 +92,18 @@ def start_enrichment(
     Records of a stored dump are kept once per position. With ``from_kafka`` that step and its
     shuffle are left out, since Kafka's source reads each offset once. A Kafka sink may receive a
     round's messages again after a failure; a folder holds each once.
+
+    With ``parallelism``, records are dealt to that many tasks before they are enriched. For a folder
+    each task takes a range of positions, so a partition that holds most records is shared by many
+    tasks; :func:`quayside.sources.topics.in_written_order` reads them back in order. Kafka has no
+    order between tasks, so there a source partition stays whole.
     """
-    once = positions.first_reads if settings.position_ranges else topics.distinct_records_in_stream
-    outputs = enrichment_outputs(records if from_kafka else once(records), settings)
+    if not from_kafka:
+        records = (positions.first_reads if settings.position_ranges else topics.distinct_records_in_stream)(records)
+    if settings.parallelism:
+        deal = records.repartitionByRange if isinstance(sink, str) else records.repartition
+        records = deal(settings.parallelism, "partition", *(["offset"] if isinstance(sink, str) else []))
+    outputs = enrichment_outputs(records, settings)
     if settings.parallelism:
         writer = outputs.writeStream.foreachBatch(_ordered_batch_writer(settings, sink))
     else:
@@ -114,13 +123,11 @@ def start_enrichment(
 
 
 def _ordered_batch_writer(settings: EnrichmentSettings, sink: topics.Sink):
-    """Write each micro-batch with ``parallelism`` tasks, each source partition whole in one task
-    and in offset order. A replayed batch overwrites its own folder, so the sink stays exactly-once."""
+    """Write each micro-batch as its tasks hold it, in offset order. A replayed batch overwrites its
+    own folder, so a folder sink stays exactly-once."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        ordered = batch.repartition(settings.parallelism, "partition").sortWithinPartitions(
-            "partition", "offset"
-        )
+        ordered = batch.sortWithinPartitions("partition", "offset")
         target = f"{sink}/batch={batch_id}" if isinstance(sink, str) else sink
         topics.write_records(topics.as_sink_records(ordered, settings.sink_topic), target, mode="overwrite")
 

@@ -106,6 +106,21 @@ def test_filters_and_parallel_order(spark, scratch):
             assert offsets == sorted(offsets)
 
 
+def test_one_hot_partition_is_shared_by_all_tasks_and_reads_back_in_order(spark, scratch):
+    topic_dir, sink = os.path.join(scratch, "topic"), os.path.join(scratch, "sink")
+    settings = sp.EnrichmentSettings(source_topic="a", parallelism=4)
+    for start in (0, 400):  # two runs, the second after more records arrived
+        offsets = list(range(start, start + 400))
+        _land(spark, topic_dir, [_row("a", 5, o, '{"n":%d}' % o, o) for o in reversed(offsets)])
+        records = topics.read_topic_stream(spark, topic_dir, topic="a")
+        sp.run_to_end(sp.start_enrichment(records, settings, sink, f"{scratch}/ckpt"))
+    written = spark.read.parquet(sink)
+    shares = written.groupBy("batch", F.col("_metadata.file_name")).count().collect()
+    assert len(shares) == 8 and max(r["count"] for r in shares) < 200
+    ordered = topics.in_written_order(written).select(topics.header_value("source_offset").cast("long").alias("o"))
+    assert [r.o for r in ordered.collect()] == list(range(800))
+
+
 def test_counters_survive_many_batches_and_a_restart(spark, scratch):
     topic_dir = os.path.join(scratch, "topic")
     texts = ['{"action":"error"}', '{"ok":1}', "[1]", None, "nope"]
