@@ -8,6 +8,8 @@ reports rank inside hash buckets first, so no topic's keys meet in one task.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -294,14 +296,20 @@ def largest_messages(spark: SparkSession, folder: str, k: int = 20) -> DataFrame
 def heavy_keys_approx(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of their topic's records (null keys count in the total).
 
-    Counts are exact: a grouped count with map-side combining keeps one row per
-    key per task, which bounds memory by distinct keys, not by records.
+    Each task keeps a fixed number of counters per topic, merged afterwards, so memory doesn't grow
+    with the number of keys. Counts are never too low, and too high by less than a twentieth of
+    ``share`` of the topic's records: no heavy key is missed.
     """
-    counts, totals = _key_counts(spark, folder, "est_records")
+    counters = 1 << math.ceil(math.log2(70 / share))  # the sketch errs by at most 3.5 / counters
+    records = _records(spark, folder, ["topic", "partition", "offset", "key"])
+    sketched = records.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("topic_records"),
+        F.expr(f"approx_top_k(hex(key), {math.ceil(2 / share)}, {counters}) FILTER (WHERE key IS NOT NULL)").alias("keys"),
+    )
     return (
-        counts.join(totals, "topic")
-        .where(F.col("est_records") >= F.lit(share) * F.col("topic_records"))
-        .select("topic", "key", "est_records")
+        sketched.select("topic", "topic_records", F.inline("keys"))
+        .where(F.col("count") >= F.lit(share) * F.col("topic_records"))
+        .select("topic", F.unhex("item").alias("key"), F.col("count").alias("est_records"))
     )
 
 

@@ -56,11 +56,9 @@ def read_records(spark: SparkSession, path: str, topic: str | None = None) -> Da
 def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per (topic, partition, offset): rows at one position are copies of one record.
 
-    Copies are equal in every column, so a hash ``distinct`` over the columns a
-    job needs removes them: map-side partial aggregation drops copies read by
-    the same task before the shuffle, and the shuffle hashes whole rows, so no
-    key can be hot however skewed the message keys are. ``headers`` (an array)
-    is left out unless asked for.
+    Which copy stays is left open; copies that differ, as when an overlapping read gives another
+    time, count once all the same. Rows are shuffled by position, so no key can be hot however
+    skewed the message keys are. ``headers`` is left out unless asked for.
     """
     if columns is None:
         columns = [c for c in df.columns if c != "headers"]
@@ -70,7 +68,7 @@ def distinct_records(df: DataFrame, columns: list[str] | None = None) -> DataFra
     )
     # An explicit count: the rows after this shuffle carry the per-record JSON work, which
     # is CPU-bound, so they must not be coalesced by size into fewer tasks than cores.
-    return df.select(*columns).repartition(partitions, *POSITION).distinct()
+    return df.select(*columns).repartition(partitions, *POSITION).dropDuplicates(POSITION)
 
 
 def distinct_records_in_stream(df: DataFrame) -> DataFrame:
