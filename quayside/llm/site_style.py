@@ -1,7 +1,7 @@
 """Main text of web pages, found with a style tree for each site.
 
-The pages of a host are merged into one tree of their elements (tag, class and id, without
-positions). What an element holds on a site tells what it is for: menus, notices and footers
+The pages of a host are merged into one tree of their elements (tag, class and id; containers
+without either are told apart by their place among the like). What an element holds on a site tells what it is for: menus, notices and footers
 repeat their layout and their text from page to page, articles don't. Both are measured as
 entropy over the host's pages, and branches of low importance are cut from every page.
 
@@ -55,6 +55,10 @@ ENDS_ALIKE = {
 }
 #: Elements nested deeper share the branch of the one at this depth, so that a branch's name stays short.
 MAX_DEPTH = 512
+#: Elements that pages use for layout. Without class and id, the first of them in their parent are branches of their own.
+CONTAINERS = frozenset("div section table ul ol dl".split())
+PLACES = 8
+_PLACE = re.compile(r"~\d+(?=/|$)")
 NOISE_TAGS = frozenset("head nav footer aside form menu dialog".split())
 NOISE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments consent cookie"
@@ -104,6 +108,7 @@ def read_page(page: str | None) -> tuple[list[Block], dict[str, list[str]]]:
     noise_of: list[tuple[str, ...]] = []
     landmarks: list[tuple[str, ...]] = []
     parts: list[str] = []
+    places: list[dict[str, int]] = [{}]  # for each open element, how many plain containers of each kind it holds so far
 
     def flush() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -115,7 +120,7 @@ def read_page(page: str | None) -> tuple[list[Block], dict[str, list[str]]]:
 
     def close(at: int) -> None:
         flush()
-        del open_tags[at:]
+        del open_tags[at:], places[at:]
 
     for token in _TOKEN.finditer(_without_open_ends(page or "")):
         if (text := token["text"]) is not None:
@@ -150,6 +155,10 @@ def read_page(page: str | None) -> tuple[list[Block], dict[str, list[str]]]:
             noise = True
         layout.setdefault(path, []).append(name)
         landmark = not LANDMARKS.isdisjoint(name.split("."))
+        if name in CONTAINERS:
+            places[-1][name] = place = min(places[-1].get(name, 0) + 1, PLACES)
+            name = f"{name}~{place}"
+        places.append({})
         if len(open_tags) <= MAX_DEPTH:
             path = f"{path}/{name}"
             noise_here = (*noise_above, path) if noise else noise_above
@@ -247,9 +256,13 @@ def low_importance(pages: DataFrame, threshold: float) -> DataFrame:
     texts, layouts = (F.coalesce(F.col(f"spread_{k}") / F.col(f"features_{k}"), F.lit(0.0)) / even for k in (1, 0))
     rated = branches.select("host", "path", (1 - 0.9 * texts - 0.1 * layouts).alias("importance"))
     site = rated.filter("path = ''").select("host", F.col("importance").alias("site"))
-    # A single text is a leaf of its branch; most pages must show it, so that copied articles stay.
+    # A single text is a leaf of its branch, wherever that lies among its like; most pages must show
+    # it, so that copied articles stay.
     repeated = (
-        seen.filter("kind = 1 and count > 4")
+        seen.filter("kind = 1")
+        .groupBy("host", F.regexp_replace("path", _PLACE.pattern, "").alias("path"), "feature")
+        .agg(F.sum("count").alias("count"))
+        .filter("count > 4")
         .join(sizes, "host")
         .filter(F.col("count") > (F.col("host_pages") + 8) / 2)
         .select("host", F.concat_ws("#", "path", "feature").alias("path"))
@@ -265,7 +278,7 @@ def low_importance(pages: DataFrame, threshold: float) -> DataFrame:
 
 
 def _leaf(block: Block) -> str:
-    return f"{block.path}#{xxhash.xxh3_64_intdigest(block.text) >> 1}"
+    return f"{_PLACE.sub('', block.path)}#{xxhash.xxh3_64_intdigest(block.text) >> 1}"
 
 
 def main_text(blocks: list[Block], cut: set[str]) -> str:
