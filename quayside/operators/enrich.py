@@ -92,6 +92,7 @@ def enrich_records(
     node: str | Column = DEFAULT_NODE,
     version: str | Column = ENRICHMENT_VERSION,
     extra_fields: Mapping[str, Column] | None = None,
+    json_fields: Mapping[str, Column] | None = None,
     value_col: str = "value",
     id_with_position: bool = False,
 ) -> DataFrame:
@@ -100,14 +101,15 @@ def enrich_records(
     ``records`` needs a ``value`` column (binary or string) and, unless given
     explicitly, ``topic`` (the source topic) and ``timestamp`` (the clock).
     ``extra_fields`` are appended to enriched messages after processing_node;
-    they do not count in the sizes. Null rows of ``node`` or ``version`` fall back
+    they do not count in the sizes. ``json_fields`` come after them, each column holding the member's
+    value as JSON text; null leaves it out. Null rows of ``node`` or ``version`` fall back
     to the defaults. Generated ids are ``msg_<milliseconds>``, which repeat within a
     millisecond; ``id_with_position`` appends ``_<partition>_<offset>`` to make them unique.
     """
     source = F.col("topic") if source_topic is None else _lit(source_topic)
     clock_col = F.col("timestamp") if clock is None else clock
-    extra = dict(extra_fields or {})
-    overwrite_names = list(OVERWRITTEN_FIELDS) + [n for n in extra if n not in OVERWRITTEN_FIELDS]
+    extra, texts = dict(extra_fields or {}), dict(json_fields or {})
+    overwrite_names = list(OVERWRITTEN_FIELDS) + [n for n in (*extra, *texts) if n not in OVERWRITTEN_FIELDS]
     node_col = F.coalesce(F.nullif(_lit(node), F.lit("")), F.lit(DEFAULT_NODE))
     version_col = F.coalesce(_lit(version), F.lit(ENRICHMENT_VERSION))
 
@@ -140,7 +142,7 @@ def enrich_records(
     repeated = F.size(keys) != F.size(F.array_distinct(keys))
     collides = F.arrays_overlap(keys, F.array(*[F.lit(n) for n in overwrite_names]))
     # Cheapest tests first: the conditions short-circuit, and the nested-key check re-serialises.
-    replaces_metadata = F.lit(not set(ENRICHMENT_FIELDS).isdisjoint(extra))
+    replaces_metadata = F.lit(not set(ENRICHMENT_FIELDS).isdisjoint((*extra, *texts)))
     needs_exact = (
         replaces_metadata
         | repeated
@@ -178,7 +180,7 @@ def enrich_records(
     payload_of = F.when(F.col("_exact"), F.try_variant_get(F.col("_wrapped"), "$[0]", "variant"))
     # Fenced, so that later filters on the message don't repeat the work below it.
     df = df.withColumns(
-        {"_exact_out": jt.fenced(rewrite.rewritten(exact_text, payload_of, stamps, json_string(F.col("processing_node")), extra))}
+        {"_exact_out": jt.fenced(rewrite.rewritten(exact_text, payload_of, stamps, json_string(F.col("processing_node")), extra, texts))}
     )
     exact_row = F.col("_exact")
     df = df.withColumns(
@@ -218,7 +220,7 @@ def enrich_records(
     spliced = F.concat(
         F.substring(trimmed, F.lit(1), F.length(trimmed) - 1),
         F.when(jt.is_empty_object(F.col("_structure")), F.lit("")).otherwise(F.lit(", ")),
-        _metadata_members(generated_id, extra),
+        _metadata_members(generated_id, extra, texts),
         F.lit("}"),
     )
     message = F.when(~is_object, error_record(F.col("error_details"))).when(exact_row, F.col("_exact_out.value")).otherwise(spliced)
@@ -231,7 +233,7 @@ def _quoted(s: Column) -> Column:
     return F.substring(arr, F.lit(2), F.length(arr) - 2)
 
 
-def _metadata_members(generated_id: Column, extra: Mapping[str, Column]) -> Column:
+def _metadata_members(generated_id: Column, extra: Mapping[str, Column], texts: Mapping[str, Column]) -> Column:
     """The metadata members as JSON text (``"name": value`` pairs joined by ', ').
 
     Clock fields, ids and sizes are digits and ASCII letters, so they are quoted
@@ -259,6 +261,8 @@ def _metadata_members(generated_id: Column, extra: Mapping[str, Column]) -> Colu
         extra_json = F.to_json(F.struct(*[c.alias(name) for name, c in extra.items()]))
         members = F.substring(extra_json, F.lit(2), F.length(extra_json) - 2)
         parts.append(F.when(F.length(members) > 0, F.concat(F.lit(", "), members)).otherwise(F.lit("")))
+    for name, text in texts.items():
+        parts.append(F.coalesce(F.concat(F.lit(", "), _quoted(F.lit(name)), F.lit(": "), text), F.lit("")))
     return F.concat(*parts)
 
 

@@ -90,11 +90,18 @@ def _fields(values: Mapping[str, Column]) -> Column:
     return F.create_map(*(c for name, value in values.items() for c in (F.lit(name), F.coalesce(value, F.lit("null")))))
 
 
-def rewritten(text: Column, payload: Column, stamps: Mapping[str, Column], node: Column, extra: Mapping[str, Column]) -> Column:
+def rewritten(
+    text: Column,
+    payload: Column,
+    stamps: Mapping[str, Column],
+    node: Column,
+    extra: Mapping[str, Column],
+    texts: Mapping[str, Column],
+) -> Column:
     """Struct(value, original_size, enriched_size) of the message with ``stamps`` set; null for a null ``text``.
 
     ``stamps`` maps the fields up to ``enrichment_type`` to JSON texts, in order; a ``message_id`` of the
-    message's own is kept. ``extra`` members come last; those that are null are left out.
+    message's own is kept. ``extra`` members come last, then ``texts``, which are JSON already; those that are null are left out.
     """
     size = lambda n: n.cast("string")
 
@@ -110,10 +117,10 @@ def rewritten(text: Column, payload: Column, stamps: Mapping[str, Column], node:
             enriched = sizes[1] + F.length(size(original)) - 1
             last = {"original_message_size": size(original), "enriched_message_size": size(enriched), "processing_node": node}
             parts = [own, _fields({**kept, **last})]
-            if extra:
-                bracketed = [F.when(c.isNotNull(), F.to_json(F.array(c))) for c in extra.values()]
-                texts = [F.substring(b, F.lit(2), F.length(b) - 2) for b in bracketed]
-                more = F.create_map(*(c for pair in zip(map(F.lit, extra), texts, strict=True) for c in pair))
+            if extra or texts:
+                bracketed = {name: F.when(c.isNotNull(), F.to_json(F.array(c))) for name, c in extra.items()}
+                added = {name: F.substring(b, F.lit(2), F.length(b) - 2) for name, b in bracketed.items()} | dict(texts)
+                more = F.create_map(*(c for name, value in added.items() for c in (F.lit(name), value)))
                 parts.append(F.map_filter(more, lambda _, value: value.isNotNull()))
             return F.struct(
                 object_text(F.map_concat(*parts)).alias("value"),
