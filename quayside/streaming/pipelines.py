@@ -15,8 +15,9 @@ sink topic back.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 from quayside.functions import json_text as jt
 from quayside.operators import enrich as en
 from quayside.operators import user_functions
-from quayside.session import configure, run_folder
+from quayside.session import configure, run_folder, session_settings
 from quayside.sources import tables, topics
 from quayside.streaming import metrics, positions
 
@@ -271,7 +272,7 @@ def parallel_enrich(
 
 
 def drain_topic(
-    spark: SparkSession, topic_folder: str, source_topic: str, cap: int, sink_folder: str, checkpoint: str
+    spark: SparkSession, topic_folder: str | Sequence[str], source_topic: str, cap: int, sink_folder: str, checkpoint: str
 ) -> DataFrame:
     """Catch up on a Parquet-backed topic's backlog in rounds of at most ``cap`` records.
 
@@ -279,15 +280,27 @@ def drain_topic(
     hold at most ``cap`` records; with Kafka, ``maxOffsetsPerTrigger`` plays this
     role) and commits to the checkpoint before the next; the query stops when
     nothing is left unread. Raises before reading if a file holds more than the cap.
+
+    A topic may be shared out among several folders, as long as all copies of a record lie in
+    one of them. Each folder is then drained by a stream of its own, all at the same time, with
+    its part of the sink and the checkpoint; give the folders in the same order at a restart.
     """
     configure(spark)
-    records = topics.read_topic_stream(spark, topic_folder, topic=source_topic, max_files_per_trigger=1)
-    waiting = spark.read.schema(topics.RECORD_SCHEMA).parquet(topic_folder)
+    shares = {"": topic_folder} if isinstance(topic_folder, str) else {f"/share={i}": f for i, f in enumerate(topic_folder)}
+    waiting = spark.read.schema(topics.RECORD_SCHEMA).parquet(*shares.values())
     largest = waiting.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] or 0
     if largest > cap:
         raise ValueError(f"a round would read {largest} records, more than the cap of {cap}")
-    run_to_end(start_enrichment(records, EnrichmentSettings(source_topic=source_topic), sink_folder, checkpoint))
-    return sink_contents(spark, sink_folder)
+    # Short rounds need few tasks, and a state that isn't copied in each of them.
+    tasks = max(1, spark.sparkContext.defaultParallelism // len(shares))
+    settings, running = EnrichmentSettings(source_topic=source_topic), []
+    with session_settings(spark, {**positions.SMALL_COMMITS, "spark.sql.shuffle.partitions": str(tasks)}):
+        for share, folder in shares.items():
+            records = topics.read_topic_stream(spark, folder, topic=source_topic, max_files_per_trigger=1)
+            running.append(start_enrichment(records, settings, f"{sink_folder}{share}", f"{checkpoint}{share}"))
+    for query in running:
+        run_to_end(query)
+    return reduce(DataFrame.unionByName, (sink_contents(spark, f"{sink_folder}{share}") for share in shares))
 
 
 class _RoundTimes(StreamingQueryListener):

@@ -80,6 +80,23 @@ def test_drain_in_capped_rounds(spark, scratch):
     assert out.count() == 95
 
 
+def test_shares_of_a_backlog_are_drained_side_by_side(spark, scratch):
+    shares = [os.path.join(scratch, f"topic/{name}") for name in ("even", "odd", "none")]
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+    def drain(first, last):
+        for rest, folder in enumerate(shares):
+            rows = [_row("a", 0, o, '{"n": %d}' % o, o) for o in range(first, last) if o % 2 == rest]
+            copies = spark.createDataFrame(rows + rows[:5], SCHEMA).coalesce(1)
+            copies.write.mode("append").option("maxRecordsPerFile", 20).parquet(folder)
+        out = sp.drain_topic(spark, shares, "a", 20, f"{scratch}/sink", f"{scratch}/ckpt").collect()
+        assert sorted(r.source_offset for r in out) == list(range(last))
+
+    drain(0, 95)
+    drain(90, 130)  # a restart, with some records read again
+    assert before == (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.streaming.stateStore.providerClass"))
+
+
 def test_filters_and_parallel_order(spark, scratch):
     topic_dir = os.path.join(scratch, "topic")
     texts = ['{"action":"error"}', '{"action":"Error"}', "[1]", None, '{"a":{"error":1}}', '{"ok":true}']
