@@ -14,11 +14,13 @@ sink topic back.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
@@ -96,8 +98,9 @@ def start_enrichment(
 
     With ``parallelism``, records are dealt to that many tasks before they are enriched. For a folder
     each task takes a range of positions, so a partition that holds most records is shared by many
-    tasks; :func:`quayside.sources.topics.in_written_order` reads them back in order. Kafka has no
-    order between tasks, so there a source partition stays whole.
+    tasks; :func:`quayside.sources.topics.in_written_order` reads them back in order. Large rounds are
+    put in order in more, shorter ranges, a file each, so that no task sorts more than a bounded share.
+    Kafka has no order between tasks, so there a source partition stays whole.
     """
     if not from_kafka:
         records = (positions.first_reads if settings.position_ranges else topics.distinct_records_in_stream)(records)
@@ -123,15 +126,32 @@ def start_enrichment(
     return writer.start()
 
 
+#: Message bytes that one task puts in order, about.
+SORTED_BYTES = 64 << 20
+
+
 def _ordered_batch_writer(settings: EnrichmentSettings, sink: topics.Sink):
-    """Write each micro-batch as its tasks hold it, in offset order. A replayed batch overwrites its
-    own folder, so a folder sink stays exactly-once."""
+    """Write each micro-batch in offset order. A replayed batch overwrites its own folder, so a
+    folder sink stays exactly-once."""
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def put(batch: DataFrame, target: topics.Sink) -> None:
         ordered = batch.sortWithinPartitions("partition", "offset")
-        target = f"{sink}/batch={batch_id}" if isinstance(sink, str) else sink
         topics.write_records(topics.as_sink_records(ordered, settings.sink_topic), target, mode="overwrite")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not isinstance(sink, str):
+            put(batch, sink)
+            return
+        outputs = batch.select("topic", "partition", "offset", "status", "message")
+        # Spread first, so that measuring and dealing don't wait for the few tasks that enrich.
+        enriched = outputs.repartition("partition", "offset").persist(StorageLevel.DISK_ONLY)
+        try:
+            held = enriched.agg(F.sum(F.octet_length("message"))).first()[0] or 0
+            ranges = settings.parallelism * max(1, math.ceil(held / SORTED_BYTES / settings.parallelism))
+            put(enriched.repartitionByRange(ranges, "partition", "offset"), f"{sink}/batch={batch_id}")
+        finally:
+            enriched.unpersist()
+
     return write
 
 

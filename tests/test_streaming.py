@@ -138,6 +138,20 @@ def test_one_hot_partition_is_shared_by_all_tasks_and_reads_back_in_order(spark,
     assert [r.o for r in ordered.collect()] == list(range(800))
 
 
+def test_one_task_does_not_sort_a_whole_round(spark, scratch, monkeypatch):
+    topic_dir, sink = os.path.join(scratch, "topic"), os.path.join(scratch, "sink")
+    monkeypatch.setattr(sp, "SORTED_BYTES", 50_000)
+    _land(spark, topic_dir, [_row("a", o % 2, o, '{"n":%d}' % o, o) for o in reversed(range(1000))])
+    records = topics.read_topic_stream(spark, topic_dir, topic="a")
+    sp.run_to_end(sp.start_enrichment(records, sp.EnrichmentSettings(source_topic="a", parallelism=1), sink, f"{scratch}/ckpt"))
+    written = spark.read.parquet(sink)
+    sizes = written.groupBy(F.col("_metadata.file_name")).agg(F.sum(F.octet_length("value"))).collect()
+    assert len(sizes) > 4 and max(size for _, size in sizes) < 100_000
+    offset = topics.header_value("source_offset").cast("long")
+    in_order = [r.o for r in topics.in_written_order(written).select(offset.alias("o")).collect()]
+    assert in_order == [*range(0, 1000, 2), *range(1, 1000, 2)]
+
+
 def test_counters_survive_many_batches_and_a_restart(spark, scratch):
     topic_dir = os.path.join(scratch, "topic")
     texts = ['{"action":"error"}', '{"ok":1}', "[1]", None, "nope"]
