@@ -8,6 +8,8 @@ import math
 import pyarrow.parquet as pq
 
 from quayside.plans import actions, jobs, records, sink
+from quayside.sources import topics
+from quayside.streaming import pipelines
 
 
 def _rows(folder, table):
@@ -300,6 +302,22 @@ def test_filter_false_drops_reasons(spark, sf001):
     assert got == expected
 
 
+def test_routes_with_one_task_do_not_sort_a_whole_topic(spark, tmp_path, monkeypatch):
+    # A route and records made up for the test.
+    monkeypatch.setattr(pipelines, "SORTED_BYTES", 50_000)
+    ts = dt.datetime(2026, 1, 1)
+    spark.createDataFrame(
+        [(1, "a", "b", "g", False, 1, "1.0", "n", True, ts)],
+        "route_id long, source_topic string, sink_topic string, consumer_group string, drop_errors boolean, "
+        "parallelism int, enrichment_version string, processing_node string, enabled boolean, updated_at timestamp_ntz",
+    ).write.parquet(str(tmp_path / "topic_routes.parquet"))
+    rows = [(None, b'{"n":1}', "a", 0, offset, ts, 0, None) for offset in range(1000)]
+    spark.createDataFrame(rows, topics.RECORD_SCHEMA).write.parquet(str(tmp_path / "topic_records.parquet"))
+    out = jobs.routed_enrich(spark, str(tmp_path))
+    assert len(out.inputFiles()) > 4
+    assert sorted(r.source_offset for r in out.collect()) == list(range(1000))
+
+
 def test_routed_enrich_follows_each_route(spark, sf001):
     import model
 
