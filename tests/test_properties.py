@@ -50,6 +50,12 @@ def test_members_survive_and_sizes_are_canonical(spark, batch):
         assert list(message)[: len(obj)] == list(obj)
 
 
+def test_numbers_next_to_zero_have_their_shortest_size(spark):
+    texts = [json.dumps({"n": [k * 5e-324, -k * 5e-324]}) for k in range(1, 200)]
+    df = spark.createDataFrame([(i, t, "topic-a", CLOCK) for i, t in enumerate(texts)], "offset long, value string, topic string, timestamp timestamp_ntz")
+    assert {r.offset: r.original_message_size for r in en.enrich_records(df).collect()} == {i: len(t) for i, t in enumerate(texts)}
+
+
 collisions = st.lists(st.tuples(st.sampled_from([*sorted(NAMES), "a", "b"]), values), min_size=1, max_size=6)
 
 
