@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from quayside.session import session_settings
 from quayside.sources import topics
 from quayside.streaming import metrics, positions
 from quayside.streaming import pipelines as sp
@@ -152,6 +153,22 @@ def test_one_task_does_not_sort_a_whole_round(spark, scratch, monkeypatch):
     assert in_order == [*range(0, 1000, 2), *range(1, 1000, 2)]
 
 
+def test_enriching_tasks_hand_messages_on_without_gathering_them(spark, scratch):
+    # To more than 200 partitions, a task deals rows only once it holds them all.
+    topic_dir = os.path.join(scratch, "topic")
+    _land(spark, topic_dir, [_row("a", 0, o, '{"n":%d}' % o, o) for o in range(100)])
+    records = topics.read_topic_stream(spark, topic_dir, topic="a")
+    settings = sp.EnrichmentSettings(source_topic="a", parallelism=1)
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "230"}):
+        # Each record is read once, so that only the steps after enrichment deal rows by this setting.
+        query = sp.start_enrichment(records, settings, f"{scratch}/sink", f"{scratch}/ckpt", from_kafka=True)
+    sp.run_to_end(query)
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds}
+    assert 1 < max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 200
+    assert sp.sink_contents(spark, f"{scratch}/sink").count() == 100
+
+
 def test_counters_survive_many_batches_and_a_restart(spark, scratch):
     topic_dir = os.path.join(scratch, "topic")
     texts = ['{"action":"error"}', '{"ok":1}', "[1]", None, "nope"]
