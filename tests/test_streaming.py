@@ -165,7 +165,8 @@ def test_enriching_tasks_hand_messages_on_without_gathering_them(spark, scratch)
     sp.run_to_end(query)
     tracker = spark.sparkContext.statusTracker()
     stages = {stage for job in tracker.getJobIdsForGroup(str(query.runId)) for stage in tracker.getJobInfo(job).stageIds}
-    assert 1 < max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 200
+    known = [info for stage in stages if (info := tracker.getStageInfo(stage))]  # a busy session forgets skipped stages
+    assert 1 < max(info.numTasks for info in known) <= 200
     assert sp.sink_contents(spark, f"{scratch}/sink").count() == 100
 
 
